@@ -1,5 +1,7 @@
 """The base grid: the released panel with everything that is known about a day in advance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from shelfcast.sources.retail import RetailData
 NOT_INPUTS = [*DAY_KEY, *HIERARCHY, "sales", "wm_yr_wk", "date"]
 
 
-def known_inputs(grid: DataFrame, by: list[str] | None = None) -> list[str]:
-    """The grid's model inputs, leaving out any columns that models are kept ``by``."""
-    return [name for name in grid.columns if name not in NOT_INPUTS + (by or [])]
+def input_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """The model inputs among the columns of a grid or feature table."""
+    return [name for name in df.columns if name not in NOT_INPUTS and name not in exclude]
 
 
 def rebase(df: DataFrame, column: str) -> DataFrame:
@@ -73,7 +75,7 @@ def _grid_rows(series: DataFrame, data: RetailData) -> DataFrame:
         *NOT_INPUTS,
         (F.col("release_week") - first_week).alias("release"),
         *PRICE_COLUMNS,
-        *known_inputs(calendar),
+        *input_columns(calendar),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY_KEY, EVENTS, PRICE_COLUMNS, PROMOTION_FLAGS, SEGMENTATIONS
 from shelfcast.functions.days import day_role, forecast_step
 from shelfcast.functions.flags import all_present
-from shelfcast.operators.grid import known_inputs
+from shelfcast.operators.grid import input_columns
 from shelfcast.operators.history import HISTORY_FEATURES, RECURSIVE_FEATURES, drop_warmup
 from shelfcast.operators.levels import ITEM_FEATURES, item_rolling_means
 from shelfcast.operators.panel import released_panel
@@ -27,6 +27,8 @@ RECURSIVE_BLOCK = 14
 # Days of history, ending on the last observed one, that the recursive model learns from.
 RECURSIVE_HISTORY = 242
 
+SEGMENT_KEY = ["segmentation", "store_id", "group_id"]
+
 
 def delay(features: DataFrame, days: int) -> DataFrame:
     """Re-key a feature table so that each day holds the values of ``days`` days earlier."""
@@ -40,6 +42,18 @@ def assemble(grid: DataFrame, *features: DataFrame) -> DataFrame:
     return grid
 
 
+def per_segmentation(rows: DataFrame) -> DataFrame:
+    """Repeat each row for each segmentation, with its department, category or ``all`` as group."""
+    segments = [
+        F.struct(
+            F.lit(name).alias("segmentation"),
+            (F.col(by[1]) if len(by) > 1 else F.lit("all")).alias("group_id"),
+        )
+        for name, by in SEGMENTATIONS.items()
+    ]
+    return rows.select("*", F.inline(F.array(*segments)))
+
+
 def direct_training_table(
     grid: DataFrame,
     features: Sequence[DataFrame],
@@ -51,7 +65,7 @@ def direct_training_table(
     rows = assemble(grid, *(delay(table, step) for table in features))
     ahead = F.col("d") - timeline.last_day
     rows = rows.where((ahead <= 0) | (forecast_step(ahead, block_days) == step))
-    is_complete = all_present(["sales", *known_inputs(rows)])
+    is_complete = all_present(["sales", *input_columns(rows)])
     return drop_warmup(rows, timeline.last_day, is_complete).withColumn("role", day_role(timeline))
 
 
@@ -96,20 +110,10 @@ def direct_training_plan(
             count_if(predicted_at = {step}) AS n_predict)""")
         for step in steps
     ]
-    segments = [
-        F.struct(
-            F.lit(name).alias("segmentation"),
-            (F.col(by[1]) if len(by) > 1 else F.lit("all")).alias("group_id"),
-        )
-        for name, by in SEGMENTATIONS.items()
-    ]
+    per_series = with_rolling(days, warm).groupBy("id", *keys).agg(F.array(*counts).alias("counts"))
     return (
-        with_rolling(days, warm)
-        .groupBy("id", *keys)
-        .agg(F.array(*counts).alias("counts"))
-        .select(*keys, F.inline("counts"))
-        .select("*", F.inline(F.array(*segments)))
-        .groupBy("segmentation", "store_id", "group_id", "step")
+        per_segmentation(per_series.select(*keys, F.inline("counts")))
+        .groupBy(*SEGMENT_KEY, "step")
         .agg(
             F.count("*").alias("n_series"),
             *[F.sum(name).alias(name) for name in ("n_train", "n_valid", "n_predict")],
@@ -159,7 +163,7 @@ def recursive_training_table(
     rows = recursive_inputs(grid, timeline, keys, block_days).where(
         F.col("d").between(first_day, timeline.last_day + block_days)
     )
-    is_complete = all_present(["sales", *known_inputs(grid)]) & complete(RECURSIVE_FEATURES)
+    is_complete = all_present(["sales", *input_columns(grid)]) & complete(RECURSIVE_FEATURES)
     return drop_warmup(rows, timeline.last_day, is_complete).withColumn("role", day_role(timeline))
 
 

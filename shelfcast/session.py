@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+MAX_BROADCAST_ROWS = 100_000
 
 
 def session_builder() -> SparkSession.Builder:
@@ -17,11 +19,22 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("shelfcast")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM won't compile, unless told otherwise.
+
+    With fifty or more columns a stage's method passes 8,000 bytes, beyond which it is only
+    interpreted and runs about ten times slower. The setting doesn't change any result.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
@@ -57,3 +70,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     The explicit count stops adaptive execution from merging the partitions again.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of short rows if it was counted to be small; else leave it to a shuffle."""
+    return df.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PRICE_KEY, SERIES_COLUMNS
+from shelfcast.session import prepare_for_wide_rows
 from shelfcast.sources import csv_files
 from shelfcast.sources.calendar import checked_calendar
 from shelfcast.sources.schemas import PRICES, SALES_KEYS, SOURCE_TABLES, day_columns, require_schema
@@ -28,6 +29,14 @@ def read_source(
     return require_schema(df, SOURCE_TABLES[table], table)
 
 
+def sales_timeline(sales: DataFrame, horizon: int = HORIZON) -> Timeline:
+    """History ends on the greatest day for which the wide sales table has a column."""
+    days = day_columns(sales.columns)
+    if not days:
+        raise ValueError("sales: there is no d_<n> column")
+    return Timeline(last_day=max(days), horizon=horizon)
+
+
 @dataclass(frozen=True)
 class RetailData:
     """Wide sales, weekly prices and a calendar that covers the horizon, checked together."""
@@ -41,13 +50,11 @@ class RetailData:
     def checked(
         cls, sales: DataFrame, prices: DataFrame, calendar: DataFrame, horizon: int = HORIZON
     ) -> "RetailData":
-        """History ends on the greatest day for which ``sales`` has a column."""
-        days = day_columns(sales.columns)
-        if not days:
-            raise ValueError("sales: there is no d_<n> column")
-        require_schema(sales, {**SALES_KEYS, **dict.fromkeys(days.values(), "int")}, "sales")
+        prepare_for_wide_rows(sales.sparkSession)
+        counts = dict.fromkeys(day_columns(sales.columns).values(), "int")
+        require_schema(sales, SALES_KEYS | counts, "sales")
         require_schema(prices, PRICES, "prices")
-        timeline = Timeline(last_day=max(days), horizon=horizon)
+        timeline = sales_timeline(sales, horizon)
         price = F.nanvl("sell_price", F.lit(None)).alias("sell_price")
         return cls(
             sales,

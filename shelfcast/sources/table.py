@@ -86,10 +86,13 @@ class Table:
         self._commit(build(), kept={})
         return True
 
-    def partitions_of(self, df: DataFrame) -> list[int]:
-        """The partitions in which the rows of ``df`` belong."""
-        values = self.partitioning.assign(df).select(self.partitioning.column).distinct()
-        return sorted(row[0] for row in values.collect())
+    def partitions_of(self, df: DataFrame, stored_only: bool = False) -> list[int]:
+        """The partitions in which the rows of ``df`` belong, or those of them that exist."""
+        values = self.partitioning.assign(df).select(F.col(self.partitioning.column).alias("value"))
+        if stored_only:
+            stored = [int(name.split("=")[1]) for name in self._current()["folders"]]
+            values = values.where(F.col("value").isin(stored))
+        return sorted(row.value for row in values.distinct().collect())
 
     def replace(self, partitions: Iterable[int], df: DataFrame) -> None:
         """Make ``df``, whose rows must all belong there, the content of these partitions."""
@@ -110,9 +113,15 @@ class Table:
             self.replace(touched, combine(self.read(touched)))
         return touched
 
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        """Replace the stored rows that have the keys of ``rows``, and add the others."""
-        self.merge(rows, lambda stored: rows.unionByName(stored.join(rows, keys, "left_anti")))
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that have these keys; some may get none.
+
+        The columns of ``keys`` must determine the partition.
+        """
+        if not self.write_if_absent(lambda: rows):
+            touched = self.partitions_of(keys)
+            kept = self.read(touched).join(keys.distinct(), keys.columns, "left_anti")
+            self.replace(touched, kept.unionByName(rows))
 
     def _commit(self, df: DataFrame, kept: dict[str, str]) -> None:
         version = f"version={max(self._versions(), default=0) + 1}"
