@@ -1,5 +1,6 @@
 """The arithmetic of boosting inside a task: a block's gradient sums, and splits from their total."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -41,10 +42,15 @@ def start_scores(levels: np.ndarray) -> np.ndarray:
 
 
 def sampled_inputs(spec: ModelSpec, tree_no: int) -> np.ndarray:
-    """Positions of the inputs that a tree may split on; the same in every task."""
+    """Positions of the inputs that a tree may split on; the same in every task.
+
+    Consecutive trees are dealt from one shuffle, so even a short model sees every input.
+    """
     n_inputs = len(spec.all_inputs)
-    random = np.random.default_rng([spec.settings.seed, spec.delay, tree_no])
-    return np.sort(random.permutation(n_inputs)[: int(np.ceil(n_inputs * spec.settings.input_fraction))])
+    per_tree = math.ceil(n_inputs * spec.settings.input_fraction)
+    shuffle_no, turn = divmod(tree_no - 1, math.ceil(n_inputs / per_tree))
+    random = np.random.default_rng([spec.settings.seed, spec.delay, shuffle_no])
+    return np.sort(np.roll(random.permutation(n_inputs), -turn * per_tree)[:per_tree])
 
 
 class BlockView:

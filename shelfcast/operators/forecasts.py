@@ -74,12 +74,16 @@ def template_days(template: DataFrame) -> list[str]:
     return [name for name in template.columns if name != "id"]
 
 
+def conform(wide: DataFrame, template: DataFrame) -> DataFrame:
+    """A wide forecast with exactly the template's ids and columns."""
+    return template.select("id").join(wide, "id", "left").select(*template.columns)
+
+
 def export_table(
     forecast: DataFrame, template: DataFrame, origin: int, fill: float = FILL_VALUE
 ) -> DataFrame:
-    """A long forecast with exactly the template's ids and columns, and ``fill`` in every gap."""
-    wide = to_wide(forecast, origin, template_days(template))
-    return template.select("id").join(wide, "id", "left").fillna(fill).select(*template.columns)
+    """A long forecast in the template's shape, with ``fill`` in every gap."""
+    return conform(to_wide(forecast, origin, template_days(template)), template).fillna(fill)
 
 
 def export_by_forecaster(

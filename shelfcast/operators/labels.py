@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, shuffle_partitions
 
 
 def distinct_labels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -11,7 +11,7 @@ def distinct_labels(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns).unpivot([], columns, "column_name", "label").distinct()
 
 
-def number_labels(labels: DataFrame) -> DataFrame:
+def number_labels(labels: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """Give each distinct label its ``code`` within its column.
 
     A column such as the item grows with the data, so no task sorts one whole. Labels are cut
@@ -19,11 +19,9 @@ def number_labels(labels: DataFrame) -> DataFrame:
     The checkpoint pins the ranges, which Spark draws from a sample.
     """
     in_order = F.col("label").asc_nulls_last()
-    ranges = checkpoint(
-        labels.repartitionByRange("column_name", in_order).withColumn(
-            "range_no", F.spark_partition_id()
-        )
-    )
+    n_ranges = n_ranges or shuffle_partitions(labels.sparkSession)
+    ranged = labels.repartitionByRange(n_ranges, "column_name", in_order)
+    ranges = checkpoint(ranged.withColumn("range_no", F.spark_partition_id()))
     ranges_so_far = Window.partitionBy("column_name").orderBy("range_no")
     offsets = (
         ranges.groupBy("column_name", "range_no")

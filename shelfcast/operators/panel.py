@@ -135,9 +135,6 @@ def write_back(
 
     ``updates`` has at most one row per key. No row is added or removed.
     """
-    update = F.col("update")
-    matched = rows.join(updates.select(*keys, F.struct(*columns).alias("update")), keys, "left")
-    overwritten = {
-        name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in columns
-    }
+    matched = rows.join(updates.select(*keys, F.struct(*columns).alias("fresh")), keys, "left")
+    overwritten = {name: F.expr(f"IF(fresh IS NULL, {name}, fresh.{name})") for name in columns}
     return matched.withColumns(overwritten).select(*rows.columns)

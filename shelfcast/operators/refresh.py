@@ -4,12 +4,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
 from shelfcast.operators.history import WINDOWS, rolling
 from shelfcast.operators.panel import write_back
 from shelfcast.operators.rolling import Rolling, delayed, names, reach, with_rolling
+from shelfcast.operators.selection import day_range
 
 
 def partial_diff_means(windows: Iterable[int] = WINDOWS, min_changes: int = 4) -> list[Rolling]:
@@ -32,8 +32,6 @@ def refresh_block(
     """
     features = delayed(features, shift)
     first_day = end_day - shift + 1
-    needed = panel.select(*DAY_KEY, "sales").where(
-        F.col("d").between(first_day - reach(features), end_day)
-    )
-    block = with_rolling(needed, features).where(F.col("d") >= first_day)
+    needed = day_range(panel.select(*DAY_KEY, "sales"), first_day - reach(features), end_day)
+    block = day_range(with_rolling(needed, features), first_day)
     return write_back(table, block, DAY_KEY, names(features))

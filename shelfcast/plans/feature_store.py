@@ -1,11 +1,13 @@
 """From the raw inputs to the stored tables that the forecasters draw on."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import DAY_KEY, HIERARCHY
 from shelfcast.operators import encodings, grid, history, labels, levels, prices
+from shelfcast.session import run_together
 from shelfcast.sources.retail import RetailData
 from shelfcast.sources.table import BY_STORE, Table
 
@@ -27,6 +29,7 @@ class FeatureStore:
     """
 
     def __init__(self, data: RetailData, root: str):
+        self.spark = data.sales.sparkSession
         self.data = data
         self.root = root
         self._builders: dict[str, Callable[[], DataFrame]] = {
@@ -42,18 +45,23 @@ class FeatureStore:
                 self.get("price_statistics"), data.series, data.calendar
             ),
         }
+        self._locks = {name: threading.Lock() for name in self._builders}
 
     def table(self, name: str) -> Table:
         partitioning = BY_STORE if name == "base_grid" else None
-        return Table(self.data.sales.sparkSession, f"{self.root}/{name}", partitioning)
+        return Table(self.spark, f"{self.root}/{name}", partitioning)
 
-    def build(self, names: Iterable[str] = FEATURE_TABLES) -> dict[str, bool]:
+    def build(self, names: Sequence[str] = FEATURE_TABLES) -> dict[str, bool]:
         """Make sure the tables are stored. Tells for each whether it had to be built."""
-        return {name: self.table(name).write_if_absent(self._builders[name]) for name in names}
+        missing = [name for name in names if not self.table(name).exists()]
+        run_together(self.spark, self.get, missing)
+        return {name: name in missing for name in names}
 
     def get(self, name: str) -> DataFrame:
-        self.build([name])
-        return self.table(name).read()
+        table = self.table(name)
+        with self._locks[name]:
+            table.write_if_absent(self._builders[name])
+        return table.read()
 
     def grid_with_labels(self, columns: list[str]) -> DataFrame:
         """The grid with some codes turned back into text, which stays valid across rebuilds."""

@@ -15,6 +15,7 @@ from shelfcast.learning.stopping import best_trees
 from shelfcast.operators.forecasts import export_table
 from shelfcast.operators.grid import input_columns
 from shelfcast.operators.panel import write_back
+from shelfcast.operators.selection import day_range
 from shelfcast.operators.training_tables import (
     RECURSIVE_BLOCK,
     first_day_for_scoring,
@@ -44,7 +45,7 @@ def fit_recursive(
     grid: DataFrame, timeline: Timeline, settings: BoostSettings, by: Sequence[str] = PER_STORE
 ) -> DataFrame:
     """Fit a model per segment to the grid's recent history."""
-    recent = grid.where(F.col("d").between(first_day_for_training(timeline), timeline.last_day))
+    recent = day_range(grid, first_day_for_training(timeline), timeline.last_day)
     table = checkpoint(recursive_training_table(recent, timeline, ["id", *by]))
     return fit_on_table(table, timeline, settings, by)
 
@@ -59,8 +60,8 @@ def forecast_block(
     """Forecast one block of the horizon from whatever sales the grid holds for earlier days."""
     last_day = timeline.last_day + block_no * RECURSIVE_BLOCK
     first_day = last_day - RECURSIVE_BLOCK + 1
-    needed = grid.where(F.col("d").between(first_day_for_scoring(first_day), last_day))
-    rows = recursive_inputs(needed, timeline, ["id", *by]).where(F.col("d") >= first_day)
+    needed = day_range(grid, first_day_for_scoring(first_day), last_day)
+    rows = day_range(recursive_inputs(needed, timeline, ["id", *by]), first_day)
     return predict(rows, models, by, [*DAY_KEY, *by]).select(
         *DAY_KEY, *by, F.lit(block_no).alias("block_no"), F.col("forecast").alias("sales")
     )
@@ -74,7 +75,7 @@ def forecast_recursively(
     All series advance together, and only the days that the features reach are carried along.
     Sales are null where the segment has no model.
     """
-    known = checkpoint(grid.where(F.col("d") >= first_day_for_scoring(timeline.last_day + 1)))
+    known = checkpoint(day_range(grid, first_day_for_scoring(timeline.last_day + 1)))
     blocks = []
     for block_no, _ in enumerate(timeline.steps(RECURSIVE_BLOCK), start=1):
         blocks.append(checkpoint(forecast_block(known, models, timeline, block_no, by)))
@@ -114,7 +115,7 @@ def run_recursive(
     output: str,
     settings: BoostSettings,
     file_format: str = "parquet",
-) -> DataFrame:
+) -> Table:
     """From the source tables in ``inputs`` to the CSV export under ``output``.
 
     Every stage is stored, and a restart skips those that are finished.
@@ -128,4 +129,4 @@ def run_recursive(
     models.write_if_absent(lambda: fit_recursive(grid, timeline, settings))
     forecast.write_if_absent(lambda: forecast_recursively(grid, best_trees(models.read()), timeline))
     export.write_if_absent(lambda: export_table(forecast.read(), template, timeline.last_day))
-    return export.read()
+    return export

@@ -81,12 +81,12 @@ def direct_by_store_cat(spark: SparkSession, sf_dir: str, settings: BoostSetting
 def direct_end_to_end(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
     """From the four CSV inputs to the exported blend of the three direct forecasts."""
     inputs = as_csv(spark, sf_dir, *CSV_READERS)
-    return run_direct(spark, inputs, new_folder(spark, "direct"), settings, "csv")
+    return run_direct(spark, inputs, new_folder(spark, "direct"), settings, "csv").read()
 
 
 def recursive_end_to_end(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
     """From the inputs to the exported recursive forecast, with newly fitted store models."""
-    return recursive.run_recursive(spark, sf_dir, new_folder(spark, "recursive"), settings)
+    return recursive.run_recursive(spark, sf_dir, new_folder(spark, "recursive"), settings).read()
 
 
 def recursive_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 MAX_BROADCAST_ROWS = 100_000
 
+Result = TypeVar("Result")
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; the cluster supplies the rest.
@@ -19,6 +25,7 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("shelfcast")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -75,3 +82,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of short rows if it was counted to be small; else leave it to a shuffle."""
     return df.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else df
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[str], Result], names: Sequence[str]
+) -> dict[str, Result]:
+    """Run independent jobs at once, so that each uses the cores the others leave idle."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: future.result() for name, future in running.items()}

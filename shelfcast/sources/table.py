@@ -26,18 +26,21 @@ PERIOD_DAYS = 128
 class Partitioning:
     """Folders by one of the table's columns, or by an integer SQL ``expression`` over them.
 
-    The values become folder names, so they must be few however large the table grows.
+    The values become folder names, so they must be few however large the table grows. Rows are
+    shuffled into well-sized files per folder unless ``rebalance`` is off.
     """
 
     column: str
     expression: str | None = None
+    rebalance: bool = True
 
     def assign(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.column, F.expr(self.expression)) if self.expression else df
 
 
-BY_STORE = Partitioning("store_id")
-BY_PERIOD = Partitioning("period", f"d DIV {PERIOD_DAYS}")
+# Daily tables are large enough to give every task good files without another shuffle.
+BY_STORE = Partitioning("store_id", rebalance=False)
+BY_PERIOD = Partitioning("period", f"d DIV {PERIOD_DAYS}", rebalance=False)
 
 
 class Table:
@@ -130,9 +133,10 @@ class Table:
             df.write.save(path, self.file_format, **self._options)
             written = {"all": version}
         else:
-            column = self.partitioning.column
-            writer = self.partitioning.assign(df).write.partitionBy(column)
-            writer.save(path, self.file_format, **self._options)
+            column, rows = self.partitioning.column, self.partitioning.assign(df)
+            if self.partitioning.rebalance:
+                rows = rows.hint("rebalance", column)
+            rows.write.save(path, self.file_format, partitionBy=column, **self._options)
             names = [name for name in self.folder.list(version) if name.startswith(f"{column}=")]
             written = {name: f"{version}/{name}" for name in names}
         manifest = {"schema": df.schema.jsonValue(), "folders": kept | written}

@@ -15,8 +15,9 @@ from shelfcast.columns import DAY_KEY, RUN_KEY
 from shelfcast.functions.metrics import rmse
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.history import HISTORY_FEATURES, newest_features
-from shelfcast.operators.reports import latest_reports
+from shelfcast.operators.reports import REPORT_ORDER, latest_reports
 from shelfcast.operators.rolling import Rolling
+from shelfcast.operators.selection import restrict_to
 from shelfcast.plans.updates import merge_reports
 from shelfcast.session import checkpoint
 from shelfcast.sources.table import Partitioning, Table
@@ -33,7 +34,8 @@ def latest_sales(reports: DataFrame, root: str) -> tuple[DataStreamWriter, Table
     Counting must not see a report twice, so here the stream's own state remembers the reports.
     """
     result = Table(reports.sparkSession, f"{root}/latest_sales", BY_FORTNIGHT)
-    current = latest_reports(reports.dropDuplicates(["report_id"]), F.count("*").alias("n_reports"))
+    once = reports.select(*DAY_KEY, *REPORT_ORDER, "store_id", "sales").dropDuplicates(["report_id"])
+    current = latest_reports(once, F.count("*").alias("n_reports"))
 
     def update(changed: DataFrame) -> None:
         result.replace_keys(changed.select(*DAY_KEY), changed)
@@ -98,8 +100,7 @@ def scoring_features(
 
     def update(batch: DataFrame) -> None:
         touched = merge_reports(panel, batch).select("id").distinct()
-        history = panel.read().join(touched, "id", "left_semi")
-        result.replace_keys(touched, newest_features(history, features))
+        result.replace_keys(touched, newest_features(restrict_to(panel.read(), touched), features))
 
     return for_each_batch(reports, f"{root}/progress", update), result
 

@@ -1,13 +1,15 @@
 """Test data locations, DuckDB over the source tables, and comparison of results."""
 
 import os
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.schemas import SOURCE_TABLES
+from shelfcast.sources.schemas import SOURCE_TABLES, as_ddl
 
 
 def data_folder(scale: str) -> str:
@@ -31,7 +33,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-9)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     with connect(folder) as database:
         assert_same_rows(actual, database.sql(sql).to_arrow_table())
 
@@ -42,6 +44,25 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in df.select(*columns).orderBy(*columns).collect()]
 
 
+def reports_of(spark: SparkSession, *reports: tuple[int, str, int, int | None, int]) -> DataFrame:
+    """Sales reports from tuples of report id, series, day, count and hour of issue."""
+    rows = [
+        (report_id, series, "NR_1", day, sales, datetime(2020, 1, 1, hour))
+        for report_id, series, day, sales, hour in reports
+    ]
+    return spark.createDataFrame(rows, as_ddl(SOURCE_TABLES["sales_reports"]))
+
+
+def files_under(*folders: str | Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    paths = [path for folder in folders for path in Path(folder).rglob("*") if path.is_file()]
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+def rmse(forecast: pd.Series, actual: pd.Series) -> float:
+    return float(((forecast - actual) ** 2).mean(skipna=False) ** 0.5)
+
+
 def _sorted(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
