@@ -10,7 +10,7 @@ from shelfcast.learning.settings import QUICK, BoostSettings
 from shelfcast.operators.audit import audit_inputs
 from shelfcast.plans import ingest
 from shelfcast.plans.direct import run_direct
-from shelfcast.plans.feature_store import FeatureStore
+from shelfcast.plans.feature_store import build_features
 from shelfcast.plans.recursive import run_recursive
 from shelfcast.session import session_builder
 from shelfcast.sources.retail import RetailData, read_source
@@ -71,8 +71,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = FeatureStore(RetailData.read(spark, args.inputs, args.format), args.output)
-    for name, built in store.build().items():
+    for name, built in build_features(spark, args.inputs, args.output, file_format=args.format).items():
         print(f"{name}: {'built' if built else 'reused'}")
 
 

@@ -1,11 +1,13 @@
 """Cutting segments into blocks, so that no task ever holds a whole store."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +63,16 @@ class Blocking:
         return df.repartition(self.n_partitions, *BLOCK_KEY)
 
 
+def input_array(columns: Iterable[str]) -> Column:
+    """The columns as the array ``inputs``, which reaches a task far faster than they would singly."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)}) AS inputs")
+
+
+def input_matrix(block: pa.Table) -> np.ndarray:
+    """A block's ``inputs`` with one row per input, and NaN for null."""
+    return pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), -1).T
+
+
 def map_packed(
     df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:

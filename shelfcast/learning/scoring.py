@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, NumericType, StructField, StructType
 
 from shelfcast.functions.metrics import pooled_rmse
-from shelfcast.learning.blocks import BLOCK_KEY, Blocking
+from shelfcast.learning.blocks import BLOCK_KEY, Blocking, input_array, input_matrix
 from shelfcast.learning.trees import start_scores
 from shelfcast.session import checkpoint
 
@@ -37,15 +37,16 @@ def predict(
 
     The forecast is null where the row's segment has no model.
     """
+    inputs = _numeric_columns(rows)
 
     def score(block: pa.Table, trees: pa.Table) -> pa.Table:
-        final = deque(_scores_by_round(block, trees), maxlen=1)
+        final = deque(_scores_by_round(block, inputs, trees), maxlen=1)
         forecast = pa.array(np.exp(final[0])) if final else pa.nulls(len(block), pa.float64())
         n_trees = pa.array(np.full(len(block), len(trees), "i4"))
         return block.select(keep).append_column("forecast", forecast).append_column("n_trees", n_trees)
 
     schema = StructType([*rows.select(*keep).schema, StructField("forecast", DoubleType())])
-    _, blocks = _with_trees(rows, models, by, rows_per_block)
+    _, blocks = _with_trees(rows, models, by, keep, rows_per_block)
     return blocks.applyInArrow(score, schema.add("n_trees", "integer"))
 
 
@@ -53,10 +54,12 @@ def validation_curve(
     rows: DataFrame, models: DataFrame, by: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Per segment and ``tree_no``, the RMSE against ``sales`` of the model cut off there."""
+    inputs = _numeric_columns(rows)
 
     def measure(block: pa.Table, trees: pa.Table) -> pa.Table:
         sales = block["sales"].to_numpy()
-        squares = [np.square(np.exp(scores) - sales).sum() for scores in _scores_by_round(block, trees)]
+        forecasts = map(np.exp, _scores_by_round(block, inputs, trees))
+        squares = [np.square(forecast - sales).sum() for forecast in forecasts]
         return (
             trees.select(["segment_no", "tree_no"])
             .sort_by("tree_no")
@@ -64,7 +67,7 @@ def validation_curve(
             .append_column("squares", pa.array(squares, pa.float64()))
         )
 
-    blocking, blocks = _with_trees(rows, models, by, rows_per_block)
+    blocking, blocks = _with_trees(rows, models, by, ["sales"], rows_per_block)
     return (
         blocks.applyInArrow(measure, "segment_no long, tree_no int, n_rows long, squares double")
         .join(blocking.segments, "segment_no")
@@ -94,10 +97,15 @@ def gain_shares(models: DataFrame, by: Sequence[str], inputs: Sequence[str]) ->
     )
 
 
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
+
+
 def _with_trees(
-    rows: DataFrame, models: DataFrame, by: Sequence[str], rows_per_block: int
+    rows: DataFrame, models: DataFrame, by: Sequence[str], keep: Sequence[str], rows_per_block: int
 ) -> tuple[Blocking, PandasCogroupedOps]:
-    rows = checkpoint(rows)
+    carried = dict.fromkeys(["id", *by, *keep])
+    rows = checkpoint(rows.select(*carried, input_array(_numeric_columns(rows))))
     blocking = Blocking.measure(rows, by, rows_per_block)
     if "start_inputs" not in models.columns:
         models = models.withColumn("start_inputs", F.array().cast("array<string>"))
@@ -108,32 +116,28 @@ def _with_trees(
     return blocking, blocks.groupBy(*BLOCK_KEY).cogroup(copies.groupBy(*BLOCK_KEY))
 
 
-def _scores_by_round(block: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]:
+def _scores_by_round(block: pa.Table, inputs: list[str], trees: pa.Table) -> Iterator[np.ndarray]:
     """The rows' scores after each tree in turn."""
     if len(trees) == 0:
         return
     trees = trees.sort_by("tree_no")
     nodes = pc.list_flatten(trees["nodes"]).combine_chunks()
-    features = nodes.field("feature").dictionary_encode()
-    position = features.indices.fill_null(-1).to_numpy()
+    if lacking := set(nodes.field("feature").unique().drop_null().to_pylist()) - set(inputs):
+        raise ValueError(f"the rows lack the model's inputs {sorted(lacking)}")
+    position = pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(-1).to_numpy()
     threshold, value = (nodes.field(name).fill_null(0.0).to_numpy() for name in ("threshold", "leaf_value"))
     left, right = (nodes.field(name).fill_null(0).to_numpy() for name in ("left_node", "right_node"))
     null_left = nodes.field("null_left").fill_null(False).to_numpy(zero_copy_only=False)
     sizes = pc.list_value_length(trees["nodes"]).to_numpy()
 
-    inputs = _matrix(block, features.dictionary.to_pylist())
-    scores = start_scores(_matrix(block, trees["start_inputs"][0].as_py()))
+    matrix = input_matrix(block)
+    scores = start_scores(matrix[[inputs.index(name) for name in trees["start_inputs"][0].as_py()]])
     for root in np.cumsum(sizes) - sizes:
         node = np.full(len(block), root)
         while (walking := np.flatnonzero(position[node] >= 0)).size:
             at = node[walking]
-            seen = inputs[position[at], walking]
+            seen = matrix[position[at], walking]
             goes_left = np.where(np.isnan(seen), null_left[at], seen <= threshold[at])
             node[walking] = root + np.where(goes_left, left[at], right[at])
         scores = scores + value[node]
         yield scores
-
-
-def _matrix(block: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    values = [block[name].cast(pa.float64()).to_numpy() for name in columns]
-    return np.reshape(values, (len(columns), len(block)))

@@ -22,9 +22,10 @@ def distinct_forecasts(forecasts: DataFrame, by: Sequence[str] = tuple(RUN_KEY))
     )
 
 
-def newest_origin(forecasts: DataFrame) -> int:
-    """The last day that the newest run knew; 0 if there is no run."""
-    return forecasts.agg(F.max("origin_d")).first()[0] or 0
+def newest_runs(forecasts: DataFrame) -> tuple[DataFrame, int]:
+    """The forecasts that knew the most days, and the last of those days."""
+    origin = forecasts.agg(F.max("origin_d")).first()[0] or 0
+    return forecasts.where(F.col("origin_d") == origin), origin
 
 
 def stack_forecasts(forecasts: Mapping[str, DataFrame]) -> DataFrame:

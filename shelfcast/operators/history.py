@@ -45,13 +45,13 @@ def shifted_means(
     ]
 
 
-HISTORY_FEATURES = [feature for statistic in PREFIXES for feature in rolling(statistic)] + lags()
-RECURSIVE_FEATURES = [
+HISTORY_FEATURES = (*(feature for statistic in PREFIXES for feature in rolling(statistic)), *lags())
+RECURSIVE_FEATURES = (
     *rolling("mean", RECURSIVE_WINDOWS),
     *rolling("diff_mean", RECURSIVE_WINDOWS),
     *[Rolling(f"rm_shifted_{days}", "mean", days, max(SHIFTS)) for days in RECURSIVE_WINDOWS],
     *lags(),
-]
+)
 
 
 def drop_warmup(df: DataFrame, last_day: int, is_complete: Column) -> DataFrame:
@@ -60,16 +60,14 @@ def drop_warmup(df: DataFrame, last_day: int, is_complete: Column) -> DataFrame:
 
 
 def feature_table(
-    panel: DataFrame, last_day: int, features: Sequence[Rolling] = tuple(HISTORY_FEATURES)
+    panel: DataFrame, last_day: int, features: Sequence[Rolling] = HISTORY_FEATURES
 ) -> DataFrame:
     """The features of each series and day, without incomplete history rows."""
     table = with_rolling(panel.select(*DAY_KEY, "sales"), features).drop("sales")
     return drop_warmup(table, last_day, complete(features))
 
 
-def newest_features(
-    panel: DataFrame, features: Sequence[Rolling] = tuple(HISTORY_FEATURES)
-) -> DataFrame:
+def newest_features(panel: DataFrame, features: Sequence[Rolling] = HISTORY_FEATURES) -> DataFrame:
     """Each series' features on its last day with a count; incomplete ones are null."""
     counted = panel.where(F.col("sales").isNotNull())
     newest = counted.groupBy("id").agg(F.max("d").alias("newest_day"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint, shuffle_partitions
+from shelfcast.session import broadcast_if_small, checkpoint, shuffle_partitions
 
 
 def distinct_labels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -47,11 +47,13 @@ def decode(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
 def _translate(
     df: DataFrame, codes: DataFrame, columns: list[str], source: str, target: str
 ) -> DataFrame:
-    """Spark broadcasts a column's mapping when it measures it to be small; none is forced."""
+    """Columns with few labels, whose joins would be the skewed ones, are mapped without a shuffle."""
+    n_labels = dict(codes.groupBy("column_name").count().collect())
     for name in columns:
         mapping = codes.where(F.col("column_name") == name).selectExpr(
             f"{source} AS mapped_from", f"{target} AS mapped_to"
         )
+        mapping = broadcast_if_small(mapping, n_labels.get(name, 0))
         df = (
             df.join(mapping, F.col(name).eqNullSafe(F.col("mapped_from")), "left")
             .withColumn(name, F.col("mapped_to"))

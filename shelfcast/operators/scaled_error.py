@@ -9,7 +9,7 @@ from shelfcast.columns import HIERARCHY, RUN_KEY
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.panel import join_on_pair, pack_days, pack_weeks, series_days
 from shelfcast.operators.prices import distinct_prices
-from shelfcast.session import checkpoint, spread
+from shelfcast.session import broadcast_if_small, checkpoint, spread
 from shelfcast.sources.retail import RetailData
 
 LEVELS = {
@@ -39,19 +39,19 @@ def weighted_scaled_error(forecasts: DataFrame, data: RetailData) -> DataFrame:
     """
     horizon = data.timeline.horizon
     runs = checkpoint(forecasts.select(*RUN_KEY).distinct())
+    n_runs = runs.count()
     origins = runs.select(F.collect_set("origin_d")).scalar()
     sold = _days_with_sales(data)
 
     history = _sum_by_level(sold, ["d"], ["sales", "revenue"]).withColumn("origins", origins)
-    groups = _scales_and_weights(history, horizon).join(runs, "origin_d")
+    groups = _scales_and_weights(history, horizon).join(broadcast_if_small(runs, n_runs), "origin_d")
 
     in_horizon = F.expr(f"d - origin_d BETWEEN 1 AND {horizon}")
     run_days = runs.withColumn("d", F.expr(f"explode(sequence(origin_d + 1, origin_d + {horizon}))"))
     cell = [*HIERARCHY, *RUN_KEY, "d"]
     predicted = distinct_forecasts(forecasts.where(in_horizon)).join(data.series.hint("merge"), "id")
-    misses = predicted.selectExpr(*cell, "sales AS miss").unionByName(
-        sold.join(run_days, "d").selectExpr(*cell, "-sales AS miss")
-    )
+    actual = sold.join(broadcast_if_small(run_days, n_runs * horizon), "d")
+    misses = predicted.selectExpr(*cell, "sales AS miss").union(actual.selectExpr(*cell, "-sales"))
     errors = (
         _sum_by_level(misses, [*RUN_KEY, "d"], ["miss"])
         .groupBy(*GROUP, *RUN_KEY)

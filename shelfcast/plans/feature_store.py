@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import DAY_KEY, HIERARCHY
 from shelfcast.operators import encodings, grid, history, labels, levels, prices
@@ -25,7 +25,8 @@ class FeatureStore:
     """The feature tables of one set of inputs, kept under ``root``.
 
     A table is built when it is first asked for, after the tables it derives from. Finished
-    tables are reused, so running a stopped job again resumes it. New inputs need a new root.
+    tables are reused, so running a stopped job again resumes it. New inputs or
+    settings need a new root.
     """
 
     def __init__(self, data: RetailData, root: str):
@@ -35,9 +36,7 @@ class FeatureStore:
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "price_statistics": lambda: prices.price_statistics(data.prices),
             "label_codes": lambda: grid.label_codes(data),
-            "base_grid": lambda: grid.base_grid(
-                data, self.get("price_statistics"), self.get("label_codes")
-            ),
+            "base_grid": lambda: grid.base_grid(data, *self.get_all(["price_statistics", "label_codes"])),
             "history_features": lambda: history.feature_table(self._panel(), data.timeline.last_day),
             "target_encodings": lambda: encodings.target_encodings(self._panel()),
             "item_level_features": lambda: levels.item_level_features(self._panel()),
@@ -54,7 +53,7 @@ class FeatureStore:
     def build(self, names: Sequence[str] = FEATURE_TABLES) -> dict[str, bool]:
         """Make sure the tables are stored. Tells for each whether it had to be built."""
         missing = [name for name in names if not self.table(name).exists()]
-        run_together(self.spark, self.get, missing)
+        self.get_all(missing)
         return {name: name in missing for name in names}
 
     def get(self, name: str) -> DataFrame:
@@ -63,9 +62,24 @@ class FeatureStore:
             table.write_if_absent(self._builders[name])
         return table.read()
 
+    def get_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several tables, of which the missing ones are built side by side."""
+        return list(run_together(self.spark, self.get, names).values())
+
     def grid_with_labels(self, columns: list[str]) -> DataFrame:
         """The grid with some codes turned back into text, which stays valid across rebuilds."""
         return labels.decode(self.get("base_grid"), self.get("label_codes"), columns)
 
     def _panel(self) -> DataFrame:
         return self.get("base_grid").select(*DAY_KEY, *HIERARCHY, "sales")
+
+
+def build_features(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    names: Sequence[str] = FEATURE_TABLES,
+    file_format: str = "parquet",
+) -> dict[str, bool]:
+    """From the source tables in ``inputs`` to feature tables under ``output``; which were built."""
+    return FeatureStore(RetailData.read(spark, inputs, file_format), output).build(names)

@@ -1,19 +1,12 @@
 """Blending stored forecasts, and exporting them in the template's shape."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import forecasts
+from shelfcast.plans import exports
 from shelfcast.session import new_folder
 from shelfcast.sources.retail import read_source
-from shelfcast.sources.table import Partitioning, Table, store
-
-
-def newest_runs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, int]:
-    """The stored forecasts of the newest origin, and that origin."""
-    stored = read_source(spark, sf_dir, "past_forecasts")
-    origin = forecasts.newest_origin(stored)
-    return stored.where(F.col("origin_d") == origin), origin
+from shelfcast.sources.table import store
 
 
 def ensemble_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,25 +16,21 @@ def ensemble_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export each forecaster's newest run as CSV in the template's shape, with 1 in the gaps."""
-    runs, origin = newest_runs(spark, sf_dir)
-    template = read_source(spark, sf_dir, "forecast_template")
-    exports = Table(spark, new_folder(spark, "exports"), Partitioning("forecaster"), "csv")
-    return exports.write(forecasts.export_by_forecaster(runs, template, origin))
+    return exports.export_each(*_forecasts_and_template(spark, sf_dir), new_folder(spark, "exports"))
 
 
 def ensemble_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Blend the newest direct forecasts and export the result as CSV in the template's shape."""
-    runs, origin = newest_runs(spark, sf_dir)
-    template = read_source(spark, sf_dir, "forecast_template")
-    export = Table(spark, new_folder(spark, "export"), file_format="csv")
-    return export.write(forecasts.export_table(forecasts.ensemble_mean(runs), template, origin))
+    return exports.export_blend(*_forecasts_and_template(spark, sf_dir), new_folder(spark, "export"))
 
 
 def forecast_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the template each stored run covers, and how many cells export would fill."""
-    return forecasts.template_coverage(
-        read_source(spark, sf_dir, "past_forecasts"), read_source(spark, sf_dir, "forecast_template")
-    )
+    return forecasts.template_coverage(*_forecasts_and_template(spark, sf_dir))
+
+
+def _forecasts_and_template(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_source(spark, sf_dir, "past_forecasts"), read_source(spark, sf_dir, "forecast_template")
 
 
 FORECASTS_SQL = "SELECT DISTINCT * FROM past_forecasts"

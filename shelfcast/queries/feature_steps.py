@@ -142,7 +142,7 @@ def horizon_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored grid beside its history features and encodings, before any delay."""
     store = new_feature_store(spark, sf_dir)
-    return training_tables.assemble(store.get("base_grid"), *map(store.get, SALES_FEATURES))
+    return training_tables.assemble(store.get("base_grid"), *store.get_all(SALES_FEATURES))
 
 
 def time_split(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfcast.operators.panel import released_panel
 from shelfcast.operators.reports import updated_panel
 from shelfcast.operators.training_tables import first_day_for_scoring, first_day_for_training
 from shelfcast.plans.recursive import PER_STORE, fit_recursive, forecast_block
-from shelfcast.queries.export import ENSEMBLE_MEAN_SQL, NEWEST_ORIGIN_SQL, newest_runs
+from shelfcast.queries.export import ENSEMBLE_MEAN_SQL, NEWEST_ORIGIN_SQL
 from shelfcast.queries.forecasting import (
     BASELINE_FORECAST_SQL,
     RECURSIVE_BASELINE_SQL,
@@ -71,7 +71,7 @@ def union_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pivot_horizon(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest blended forecast with a column per day; gaps are null."""
-    runs, origin = newest_runs(spark, sf_dir)
+    runs, origin = forecasts.newest_runs(read_source(spark, sf_dir, "past_forecasts"))
     columns = forecasts.template_days(read_source(spark, sf_dir, "forecast_template"))
     return forecasts.to_wide(forecasts.ensemble_mean(runs), origin, columns)
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import insights
-from shelfcast.operators.forecasts import ensemble_mean
+from shelfcast.operators.forecasts import ensemble_mean, newest_runs
 from shelfcast.operators.panel import released_panel
 from shelfcast.operators.prices import weekly_promotions
-from shelfcast.queries.export import ENSEMBLE_MEAN_SQL, NEWEST_ORIGIN_SQL, newest_runs
+from shelfcast.queries.export import ENSEMBLE_MEAN_SQL, NEWEST_ORIGIN_SQL
 from shelfcast.queries.features import FLAGGED_PRICES_SQL
 from shelfcast.queries.grid import CALENDAR_SQL, PANEL_SQL
-from shelfcast.sources.retail import RetailData
+from shelfcast.sources.retail import RetailData, read_source
 
 
 def demand_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def promotion_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly units and revenue that the newest blended forecast expects."""
-    runs, _ = newest_runs(spark, sf_dir)
+    runs, _ = newest_runs(read_source(spark, sf_dir, "past_forecasts"))
     return insights.forecast_revenue(ensemble_mean(runs), RetailData.read(spark, sf_dir))
 
 

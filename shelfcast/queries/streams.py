@@ -1,7 +1,6 @@
 """The streaming jobs, backfilled from the stored tables. Each gives its table's final state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import DAY_KEY
 from shelfcast.operators.panel import released_panel
@@ -10,15 +9,14 @@ from shelfcast.queries.features import FLAGGED_PRICES_SQL, HISTORY_COLUMNS_SQL,
 from shelfcast.queries.updates import LATEST_REPORTS_SQL, UPDATED_PANEL_SQL, stored_panel
 from shelfcast.session import new_folder
 from shelfcast.sources.retail import RetailData, read_source, sales_timeline
-from shelfcast.sources.table import Table
 from shelfcast.streaming import prices, sales
-from shelfcast.streaming.feeds import catch_up, replay
+from shelfcast.streaming.feeds import replay
 
 
 def stream_latest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current count of every series and day, as reports arrive late, twice or corrected."""
     reports, root = _backfill(spark, sf_dir, "sales_reports")
-    latest = _caught_up(*sales.latest_sales(reports, root))
+    latest = sales.latest_sales(reports, root).catch_up()
     return latest.select(*DAY_KEY, "report_id", "store_id", "sales", "n_reports")
 
 
@@ -26,26 +24,26 @@ def stream_item_daily_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's mean daily sales across stores, with corrected counts taken back."""
     reports, root = _backfill(spark, sf_dir, "sales_reports")
     series = read_source(spark, sf_dir, "unit_sales")
-    return _caught_up(*sales.item_daily_mean(reports, series, sales_timeline(series).end_day, root))
+    return sales.item_daily_mean(reports, series, sales_timeline(series).end_day, root).catch_up()
 
 
 def stream_feature_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' newest rolling and lag features, as reports arrive on top of its history."""
     reports, root = _backfill(spark, sf_dir, "sales_reports")
     panel = stored_panel(released_panel(RetailData.read(spark, sf_dir)), reports)
-    return _caught_up(*sales.scoring_features(reports, panel, root))
+    return sales.scoring_features(reports, panel, root).catch_up()
 
 
 def stream_forecast_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored run's daily RMSE per store, as the actual sales are reported."""
     reports, root = _backfill(spark, sf_dir, "sales_reports")
     forecasts = read_source(spark, sf_dir, "past_forecasts")
-    return _caught_up(*sales.forecast_error(reports, forecasts, root))
+    return sales.forecast_error(reports, forecasts, root).catch_up()
 
 
 def stream_price_promotions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store and item's current price statistics and promotion flags, as prices arrive."""
-    return _caught_up(*prices.current_promotions(*_backfill(spark, sf_dir, "sell_prices")))
+    return prices.current_promotions(*_backfill(spark, sf_dir, "sell_prices")).catch_up()
 
 
 def _backfill(spark: SparkSession, sf_dir: str, table: str) -> tuple[DataFrame, str]:
@@ -54,11 +52,6 @@ def _backfill(spark: SparkSession, sf_dir: str, table: str) -> tuple[DataFrame,
     return replay(read_source(spark, sf_dir, table), f"{root}/feed"), root
 
 
-def _caught_up(job: DataStreamWriter, result: Table) -> DataFrame:
-    catch_up(job)
-    return result.read()
-
-
 REPORTED_ITEM_MEANS_SQL = f"""
 SELECT item_id, d, count(sales) AS n_series, coalesce(sum(sales), 0)::BIGINT AS units,
     avg(sales) AS mean_sales

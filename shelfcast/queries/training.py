@@ -58,7 +58,7 @@ def recursive_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def direct_training_table(spark: SparkSession, sf_dir: str, step: int = 14) -> DataFrame:
     """The train, valid and predict rows of one step's direct models, with their 67 inputs."""
     features = new_feature_store(spark, sf_dir)
-    tables = [features.get(name) for name in SALES_FEATURES]
+    tables = features.get_all(SALES_FEATURES)
     grid, timeline = features.get("base_grid"), features.data.timeline
     return _model_view(training_tables.direct_training_table(grid, tables, timeline, step))
 
@@ -132,7 +132,7 @@ def validation_early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
     """The 67 inputs ranked by their share of split gain, in each store and step's direct model."""
     forecaster = DirectForecaster(new_feature_store(spark, sf_dir), "stores", settings)
-    grid, features = forecaster.inputs()
+    grid, features = forecaster.inputs
     inputs = [name for table in (grid, *features) for name in input_columns(table)]
     return scoring.gain_shares(best_trees(forecaster.models()), [*forecaster.by, "step"], inputs)
 

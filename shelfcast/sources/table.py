@@ -89,18 +89,19 @@ class Table:
         self._commit(build(), kept={})
         return True
 
-    def partitions_of(self, df: DataFrame, stored_only: bool = False) -> list[int]:
-        """The partitions in which the rows of ``df`` belong, or those of them that exist."""
-        values = self.partitioning.assign(df).select(F.col(self.partitioning.column).alias("value"))
-        if stored_only:
-            stored = [int(name.split("=")[1]) for name in self._current()["folders"]]
-            values = values.where(F.col("value").isin(stored))
-        return sorted(row.value for row in values.distinct().collect())
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows."""
+        return sorted(int(name.split("=")[1]) for name in self._current()["folders"])
+
+    def partitions_of(self, df: DataFrame) -> list[int]:
+        """The partitions in which the rows of ``df`` belong."""
+        values = self.partitioning.assign(df).select(self.partitioning.column).distinct()
+        return sorted(value for (value,) in values.collect())
 
     def replace(self, partitions: Iterable[int], df: DataFrame) -> None:
         """Make ``df``, whose rows must all belong there, the content of these partitions."""
         replaced = self._folder_names(partitions)
-        if replaced:
+        if not self.write_if_absent(lambda: df) and replaced:
             manifest = self._current()
             kept = {name: at for name, at in manifest["folders"].items() if name not in replaced}
             self._commit(df.select(*StructType.fromJson(manifest["schema"]).names), kept)
@@ -112,8 +113,7 @@ class Table:
         more than once, so checkpoint it if it is costly.
         """
         touched = self.partitions_of(changes)
-        if not self.write_if_absent(lambda: combine(changes.limit(0))):
-            self.replace(touched, combine(self.read(touched)))
+        self.replace(touched, combine(self.read(touched) if self.exists() else changes.limit(0)))
         return touched
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.session import checkpoint
+from shelfcast.sources.table import Table
 
 ROWS_PER_FILE = 2_000_000
 
@@ -27,18 +29,31 @@ def replay(table: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
     return read_feed(table.sparkSession, folder, table.schema, files_per_batch)
 
 
-def for_each_batch(
-    stream: DataFrame, progress_folder: str, update: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    """A job that hands each batch to ``update``, and resumes from ``progress_folder``.
+@dataclass(frozen=True)
+class StreamJob:
+    """Hands each batch of ``stream`` to ``update``, which keeps the table ``result`` current.
 
-    After a stop Spark delivers the unfinished batch again, so ``update`` must be safe to repeat.
-    The batch is checkpointed first, so reading it several times doesn't rerun the stream's state.
+    Progress is kept under ``root``. After a stop Spark delivers the unfinished batch again, so
+    ``update`` must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    return writer.foreachBatch(lambda batch, _batch_id: update(checkpoint(batch)))
 
-
-def catch_up(job: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. Use ``job.start()`` to keep running."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    stream: DataFrame
+    update: Callable[[DataFrame], None]
+    result: Table
+    root: str
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Run with a trigger such as ``processingTime="10 minutes"``."""
+        # An update reads its batch several times, and must not rerun the stream's state for that.
+        return (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.root}/progress")
+            .foreachBatch(lambda batch, _batch_id: self.update(checkpoint(batch)))
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and give the result as it then stands."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result.read()

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import PAIR_KEY
 from shelfcast.operators.prices import price_statistics, with_promotion_flags
 from shelfcast.sources.table import Partitioning, Table
-from shelfcast.streaming.feeds import for_each_batch
+from shelfcast.streaming.feeds import StreamJob
 
 BY_PAIR = Partitioning("pair_slot", "pmod(hash(store_id, item_id), 8)")
 
 
-def current_promotions(prices: DataFrame, root: str) -> tuple[DataStreamWriter, Table]:
+def current_promotions(prices: DataFrame, root: str) -> StreamJob:
     """Keep the statistics and promotion flags of each store and item's newest week.
 
     The stream's state is each pair's set of weekly prices, one entry per week. A set ignores
@@ -29,4 +28,4 @@ def current_promotions(prices: DataFrame, root: str) -> tuple[DataStreamWriter,
         newest = flagged.withColumn("next_week", next_week).where("next_week IS NULL")
         result.replace_keys(touched.select(*PAIR_KEY), newest.drop("next_week"))
 
-    return for_each_batch(histories, f"{root}/progress", update), result
+    return StreamJob(histories, update, result, root)

@@ -1,81 +1,72 @@
 """Tables that follow the stream of sales reports.
 
 No report is too late, so there are no watermarks. Each batch is merged by key, where the newer
-report wins, and whatever derives from the touched keys is recomputed rather than adjusted. That
+report wins, and whatever derives from the touched rows is recomputed rather than adjusted. That
 takes back corrected counts exactly, and makes a repeated batch harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import DAY_KEY, RUN_KEY
 from shelfcast.functions.metrics import rmse
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.history import HISTORY_FEATURES, newest_features
 from shelfcast.operators.reports import REPORT_ORDER, latest_reports
-from shelfcast.operators.rolling import Rolling
-from shelfcast.operators.selection import restrict_to
-from shelfcast.plans.updates import merge_reports
+from shelfcast.operators.rolling import Rolling, reach
+from shelfcast.operators.selection import day_range, restrict_to
+from shelfcast.plans.updates import merge_reports, read_since
 from shelfcast.session import checkpoint
 from shelfcast.sources.table import Partitioning, Table
-from shelfcast.streaming.feeds import for_each_batch
+from shelfcast.streaming.feeds import StreamJob
 
 # Current reports share a folder or two. Slots repeat, so stray day numbers can't add folders.
-BY_FORTNIGHT = Partitioning("fortnight_slot", "pmod(d DIV 14, 26)")
+BY_WEEK = Partitioning("week_slot", "pmod(d DIV 7, 32)")
 BY_SERIES = Partitioning("series_slot", "pmod(hash(id), 8)")
 
 
-def latest_sales(reports: DataFrame, root: str) -> tuple[DataStreamWriter, Table]:
+def latest_sales(reports: DataFrame, root: str) -> StreamJob:
     """Keep the count that holds for each series and day, and how many reports it has had.
 
     Counting must not see a report twice, so here the stream's own state remembers the reports.
     """
-    result = Table(reports.sparkSession, f"{root}/latest_sales", BY_FORTNIGHT)
+    result = Table(reports.sparkSession, f"{root}/latest_sales", BY_WEEK)
     once = reports.select(*DAY_KEY, *REPORT_ORDER, "store_id", "sales").dropDuplicates(["report_id"])
-    current = latest_reports(once, F.count("*").alias("n_reports"))
 
     def update(changed: DataFrame) -> None:
         result.replace_keys(changed.select(*DAY_KEY), changed)
 
-    return for_each_batch(current, f"{root}/progress", update), result
+    return StreamJob(latest_reports(once, F.count("*").alias("n_reports")), update, result, root)
 
 
-def item_daily_mean(
-    reports: DataFrame, series: DataFrame, end_day: int, root: str
-) -> tuple[DataStreamWriter, Table]:
+def item_daily_mean(reports: DataFrame, series: DataFrame, end_day: int, root: str) -> StreamJob:
     """Keep each item's reported units and mean sales per day, for known series and days."""
-    counts = Table(reports.sparkSession, f"{root}/counts", BY_FORTNIGHT)
-    result = Table(reports.sparkSession, f"{root}/item_daily_mean", BY_FORTNIGHT)
 
-    def update(batch: DataFrame) -> None:
-        means = (
-            _merge_counts(counts, batch)
-            .join(series.select("id", "item_id").hint("merge"), "id")
+    def means(counts: DataFrame, _weeks: list[int]) -> DataFrame:
+        return (
+            counts.join(series.select("id", "item_id").hint("merge"), "id")
             .groupBy("item_id", "d")
             .agg(F.count("sales").alias("n_series"), F.expr("nvl(sum(sales), 0) AS units"))
             .withColumn("mean_sales", F.try_divide("units", "n_series"))
         )
-        result.replace_keys(batch.select("d"), means)
 
-    in_calendar = reports.where(F.col("d").between(1, end_day))
-    return for_each_batch(in_calendar, f"{root}/progress", update), result
+    return _daily_summary(day_range(reports, 1, end_day), means, root, "item_daily_mean")
 
 
-def forecast_error(
-    reports: DataFrame, forecasts: DataFrame, root: str
-) -> tuple[DataStreamWriter, Table]:
-    """Keep each stored run's RMSE per store and day against the reported counts."""
-    counts = Table(reports.sparkSession, f"{root}/counts", BY_FORTNIGHT)
-    result = Table(reports.sparkSession, f"{root}/forecast_error", BY_FORTNIGHT)
-    predicted = checkpoint(distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales"))
+def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str) -> StreamJob:
+    """Keep each stored run's RMSE per store and day against the reported counts.
 
-    def update(batch: DataFrame) -> None:
-        actual = _merge_counts(counts, batch).select(*DAY_KEY, F.col("sales").alias("actual"))
-        errors = (
-            predicted.join(actual.dropna(), DAY_KEY)
+    The forecasts are copied by week when the job starts, so a batch reads only its own weeks.
+    """
+    predicted = Table(reports.sparkSession, f"{root}/forecasts", BY_WEEK)
+    predicted.write(distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales"))
+
+    def errors(counts: DataFrame, weeks: list[int]) -> DataFrame:
+        return (
+            predicted.read(weeks)
+            .join(counts.select(*DAY_KEY, F.col("sales").alias("actual")).dropna(), DAY_KEY)
             .groupBy(*RUN_KEY, "store_id", "d")
             .agg(
                 F.count("*").alias("n_pairs"),
@@ -83,30 +74,48 @@ def forecast_error(
                 rmse("sales", "actual").alias("rmse"),
             )
         )
-        result.replace_keys(batch.select("d"), errors)
 
-    return for_each_batch(reports, f"{root}/progress", update), result
+    return _daily_summary(reports, errors, root, "forecast_error")
 
 
 def scoring_features(
-    reports: DataFrame,
-    panel: Table,
-    root: str,
-    features: Sequence[Rolling] = tuple(HISTORY_FEATURES),
-) -> tuple[DataStreamWriter, Table]:
+    reports: DataFrame, panel: Table, root: str, features: Sequence[Rolling] = HISTORY_FEATURES
+) -> StreamJob:
     """Merge reports into the stored panel, and keep each series' newest features current."""
     result = Table(reports.sparkSession, f"{root}/scoring_features", BY_SERIES)
     result.write_if_absent(lambda: newest_features(panel.read(), features))
 
     def update(batch: DataFrame) -> None:
-        touched = merge_reports(panel, batch).select("id").distinct()
-        result.replace_keys(touched, newest_features(restrict_to(panel.read(), touched), features))
+        changed = merge_reports(panel, batch)
+        last_changed = changed.agg(F.max("d")).first()[0]
+        if last_changed is not None:
+            touched = changed.select("id").distinct()
+            result.replace_keys(touched, _newest_near(panel, touched, last_changed, features))
+
+    return StreamJob(reports, update, result, root)
 
-    return for_each_batch(reports, f"{root}/progress", update), result
 
+def _newest_near(panel: Table, series: DataFrame, day: int, features: Sequence[Rolling]) -> DataFrame:
+    """The series' newest features. Old history is read only for those last counted long before ``day``."""
+    recent_day = day - reach(features)
+    recent = restrict_to(read_since(panel, recent_day - reach(features)), series)
+    found = checkpoint(day_range(newest_features(recent, features), recent_day))
+    dormant = series.join(found, "id", "left_anti")
+    if dormant.isEmpty():
+        return found
+    return found.unionByName(newest_features(restrict_to(panel.read(), dormant), features))
+
+
+def _daily_summary(
+    reports: DataFrame, summarise: Callable[[DataFrame, list[int]], DataFrame], root: str, name: str
+) -> StreamJob:
+    """Keep a table of latest counts, and summarise anew each week of it that a batch touches."""
+    counts = Table(reports.sparkSession, f"{root}/counts", BY_WEEK)
+    result = Table(reports.sparkSession, f"{root}/{name}", BY_WEEK)
+
+    def update(batch: DataFrame) -> None:
+        arrived = latest_reports(batch)
+        weeks = counts.merge(arrived, lambda stored: latest_reports(stored.unionByName(arrived)))
+        result.replace(weeks, summarise(counts.read(weeks), weeks))
 
-def _merge_counts(counts: Table, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the table of latest reports; return all of those on the batch's days."""
-    arrived = latest_reports(batch)
-    touched = counts.merge(arrived, lambda stored: latest_reports(stored.unionByName(arrived)))
-    return counts.read(touched).join(batch.select("d").distinct(), "d", "left_semi")
+    return StreamJob(reports, update, result, root)

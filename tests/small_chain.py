@@ -22,6 +22,8 @@ ITEMS = {
     "SOAP": ("HOME_1", "HOME", 2.0),
     "MOP": ("HOME_1", "HOME", 4.0),
 }
+# Two more sizes of each item give every department enough weekend rows to fill a leaf.
+ITEMS |= {f"{item}_{size}": traits for size in ("S", "XL") for item, traits in ITEMS.items()}
 STORES = ("NR_1", "NR_10", "NR_2")
 
 NEVER_PRICED = "SALT_NR_2"

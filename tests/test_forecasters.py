@@ -70,7 +70,7 @@ def test_the_direct_export_from_csv_is_the_mean_of_the_three(spark, chain, direc
 
 def test_direct_models_see_exactly_the_rows_of_their_training_tables(data, tmp_path):
     forecaster = direct.DirectForecaster(FeatureStore(data, str(tmp_path)), "stores", QUICK)
-    grid, features = forecaster.inputs()
+    grid, features = forecaster.inputs
     counts = ["store_id", "step", "n_train", "n_valid"]
     plan = training_tables.direct_training_plan(text_grid(data), data.timeline)
     planned = plan.where("segmentation = 'stores' AND n_train > 0").select(*counts)

@@ -1,5 +1,7 @@
 """Each job is stopped and started anew between deliveries, and made to repeat a batch."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,36 +10,31 @@ from shelfcast.operators.reports import with_report_tracking
 from shelfcast.sources.schemas import PRICES, SOURCE_TABLES, as_ddl
 from shelfcast.sources.table import BY_PERIOD, Table
 from shelfcast.streaming import prices, sales
-from shelfcast.streaming.feeds import catch_up, read_feed
+from shelfcast.streaming.feeds import read_feed
 from tests.support import reports_of, rows_of
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
-    """Land rows in the feed, run the job on them and return its result table's rows.
+def deliver(spark, tmp_path):
+    """Land rows in the feed, run the job on them and return its result.
 
-    With ``crash`` the job first dies right after writing its result, before Spark has recorded
-    the batch as done, so the restart gets that batch a second time.
+    With ``crash`` the job first dies right after its update, before Spark has recorded the batch
+    as done, so the restart gets that batch a second time.
     """
-    replace_keys = Table.replace_keys
-
-    def write_then_die(table, keys, rows):
-        replace_keys(table, keys, rows)
-        raise RuntimeError("stopped")
 
     def run(make_job, rows, crash=False):
         rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = read_feed(spark, f"{tmp_path}/feed", rows.schema, files_per_batch=1)
+        if crash:
+            job = make_job(feed, str(tmp_path))
 
-        def start():
-            job, result = make_job(read_feed(spark, f"{tmp_path}/feed", rows.schema, 1), str(tmp_path))
-            catch_up(job)
-            return result.read()
+            def update_then_die(batch):
+                job.update(batch)
+                raise RuntimeError("stopped on purpose")
 
-        if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Table, "replace_keys", write_then_die)
-                start()
-        return start()
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                replace(job, update=update_then_die).catch_up()
+        return make_job(feed, str(tmp_path)).catch_up()
 
     return run
 
@@ -81,7 +78,7 @@ def test_a_withdrawn_count_removes_its_error_row(spark, deliver):
 
 
 def test_scoring_features_follow_the_newest_count(spark, tmp_path, deliver):
-    history = {"a": [1.0, 3.0, None], "b": [None, 8.0, None], "quiet": [2.0, 2.0, None]}
+    history = {"a": [1.0, 3.0, *[None] * 300], "b": [None, 8.0], "quiet": [2.0, 2.0]}
     days = [(name, *day) for name, values in history.items() for day in enumerate(values, 1)]
     first = reports_of(spark, (1, "a", 3, 7, 8))
     panel = Table(spark, f"{tmp_path}/panel", BY_PERIOD)
@@ -91,7 +88,7 @@ def test_scoring_features_follow_the_newest_count(spark, tmp_path, deliver):
         return sales.scoring_features(reports, panel, root, rolling("mean", [2]))
 
     assert rows_of(deliver(job, first)) == [("a", 3, 5.0), ("b", 2, None), ("quiet", 2, 2.0)]
-    withdrawals = reports_of(spark, (2, "a", 3, None, 9), (3, "b", 2, None, 9))
+    withdrawals = reports_of(spark, (2, "a", 3, None, 9), (3, "b", 2, None, 9), (4, "a", 300, None, 9))
     assert rows_of(deliver(job, withdrawals, crash=True)) == [("a", 2, 2.0), ("quiet", 2, 2.0)]
 
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
 from shelfcast.operators.encodings import target_encodings
@@ -68,7 +67,7 @@ def test_updated_features_equal_a_rebuild(observed, reports, stored):
     keys_before = set(rows_of(table.read(), *DAY_KEY))
     changed = updates.merge_reports(panel, reports)
     for _ in range(2):
-        updates.update_history_features(table, panel.read(), changed, LAST_DAY, features)
+        updates.update_history_features(table, panel, changed, LAST_DAY, features)
         assert_same_rows(table.read(), feature_table(panel.read(), LAST_DAY, features))
     keys_after = set(rows_of(table.read(), *DAY_KEY))
     assert keys_before - keys_after == {("MILK_NR_2", day) for day in range(380, 388)}
@@ -81,8 +80,9 @@ def test_encodings_continue_without_the_earlier_days(observed, reports, stored):
     totals = stored("totals", updates.period_totals(observed))
     reported = checkpoint(updated_panel(observed, reports))
     rebuilt = target_encodings(reported).toArrow()
+    recent = stored("panel", reported.where("d >= 256"))
     for _ in range(2):
-        updates.update_target_encodings(table, totals, reported.where(F.col("d") >= 256), first_day=380)
+        updates.update_target_encodings(table, totals, recent, first_day=380)
         assert_same_rows(table.read(), rebuilt)
     assert rewritten_periods(table) == [2, 3]
 
@@ -91,5 +91,5 @@ def test_reports_that_match_nothing_change_nothing(observed, reports, stored):
     panel = stored("panel", with_report_tracking(observed, reports))
     table = stored("features", feature_table(observed, LAST_DAY, lags([1])))
     changed = updates.merge_reports(panel, reports.where("report_id >= 7"))
-    updates.update_history_features(table, panel.read(), changed, LAST_DAY, lags([1]))
+    updates.update_history_features(table, panel, changed, LAST_DAY, lags([1]))
     assert rewritten_periods(panel) == rewritten_periods(table) == []
