@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from shelfcast.session import broadcast_if_small, checkpoint, shuffle_partitions
 
 BLOCK_KEY = ["segment_no", "block"]
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 2
 BYTES_PER_BATCH = 1 << 22
+ROWS_PER_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ def map_packed(
         pending, size = [], 0
         for row in function(row for batch in batches for row in batch.to_pylist()):
             pending.append(row)
-            size += sum(len(value) for value in row.values() if isinstance(value, bytes | list))
-            if size >= BYTES_PER_BATCH:
+            size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+            if size >= BYTES_PER_BATCH or len(pending) == ROWS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, size = [], 0
         if pending:

@@ -1,6 +1,7 @@
 """What a boosted model reads and how it is fitted."""
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 TWEEDIE_POWER = 1.1
@@ -74,3 +75,13 @@ class ModelSpec:
     @property
     def all_inputs(self) -> tuple[str, ...]:
         return self.inputs + self.delayed
+
+
+# The models that each segment gets, by a number of the caller's choice: their ``variant``.
+Specs = Mapping[int, ModelSpec]
+
+
+def input_positions(specs: Iterable[ModelSpec]) -> dict[str, int]:
+    """Where each input of any of the models lies in a block."""
+    inputs = dict.fromkeys(name for spec in specs for name in spec.all_inputs)
+    return {name: position for position, name in enumerate(inputs)}

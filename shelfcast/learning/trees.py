@@ -60,14 +60,15 @@ class BlockView:
     rows earlier. That lets the models of all forecast steps share one copy of the data.
     """
 
-    def __init__(self, block: dict, spec: ModelSpec, start: np.ndarray | None = None):
+    def __init__(self, block: dict, variant: int, spec: ModelSpec):
         self.block, self.spec = block, spec
         n_rows = len(block["sales"])
         columns = np.array([block["inputs"][name] for name in spec.all_inputs])
         delays = np.repeat([0, spec.delay], [len(spec.inputs), len(spec.delayed)])
         self.offsets = columns * n_rows - delays
         self.bins = block["bins"].ravel()
-        self.start = np.roll(block["start"], spec.delay) if start is None else start
+        folded = block["scores"]
+        self.scores = folded[variant] if variant in folded else np.roll(block["start"], spec.delay)
         usable = (
             block["complete"][spec.inputs]
             & np.roll(block["complete"][spec.delayed], spec.delay)
@@ -89,6 +90,9 @@ class BlockView:
             node = lefts.take(node) + (self.bins.take(offsets.take(node) + rows) > last_bins.take(node))
         return node
 
+    def leaf_values(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return tree["value"].take(self.leaves(tree, rows))
+
     def histogram(self, trees: list[np.ndarray], tree_no: int, depth: int) -> np.ndarray:
         """Gradient, hessian and row count by input, open leaf of the last tree, and bin."""
         *finished, growing = trees
@@ -97,17 +101,21 @@ class BlockView:
         leaf = self.leaves(growing, rows) - (len(growing) - n_open)
         rows, first_cell = rows[leaf >= 0], leaf[leaf >= 0] * n_bins
 
-        scores = self.start[rows]
+        scores = self.scores[rows]
         for tree in finished:
-            scores += tree["value"].take(self.leaves(tree, rows))
-        weights = (*_derivatives(self.block["sales"][rows], scores, self.spec.settings.power), None)
-
-        inputs = sampled_inputs(self.spec, tree_no)
-        sums = np.empty((len(weights), len(inputs), n_open * n_bins))
-        for at, offset in enumerate(self.offsets[inputs]):
+            scores += self.leaf_values(tree, rows)
+        gradient, hessian = _derivatives(self.block["sales"][rows], scores, self.spec.settings.power)
+
+        # As the two halves of a complex number, gradient and hessian are added in one sweep.
+        pairs = gradient + 1j * hessian
+        offsets = self.offsets[sampled_inputs(self.spec, tree_no)]
+        sums = np.zeros((len(offsets), n_open * n_bins), complex)
+        counts = np.zeros(sums.shape)
+        for at, offset in enumerate(offsets):
             cells = first_cell + self.bins.take(rows + offset)
-            sums[:, at] = [np.bincount(cells, weight, n_open * n_bins) for weight in weights]
-        return sums.reshape(len(weights), len(inputs), n_open, n_bins)
+            np.add.at(sums[at], cells, pairs)
+            counts[at] = np.bincount(cells, minlength=n_open * n_bins)
+        return np.stack([sums.real, sums.imag, counts]).reshape(3, len(offsets), n_open, n_bins)
 
 
 def grow(tree: np.ndarray, sums: np.ndarray, inputs: np.ndarray, settings: BoostSettings) -> np.ndarray:

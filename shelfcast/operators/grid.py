@@ -16,7 +16,7 @@ from shelfcast.operators.panel import (
     series_days,
 )
 from shelfcast.operators.prices import price_statistics
-from shelfcast.session import shuffle_partitions, spread
+from shelfcast.session import checkpoint, shuffle_partitions, spread
 from shelfcast.sources.retail import RetailData
 
 # Grid columns that identify or label a row. All the others are model inputs.
@@ -47,7 +47,7 @@ def panel_series(data: RetailData) -> DataFrame:
 
 def label_codes(data: RetailData) -> DataFrame:
     """Codes for the hierarchy and event values of the panel, found without building it."""
-    series = panel_series(data)
+    series = checkpoint(panel_series(data))
     days = data.calendar.where(F.col("wm_yr_wk") >= _first_week(series))
     return number_labels(
         distinct_labels(series, HIERARCHY).unionByName(distinct_labels(days, EVENTS))

@@ -142,9 +142,11 @@ QUALIFY d > 1941
 RECURSIVE_BASELINE_SQL = f"""
 WITH RECURSIVE panel AS ({PANEL_SQL}),
 days AS (
-    SELECT id, 1941 AS d, list(sales ORDER BY d) AS history FROM panel WHERE d BETWEEN 1912 AND 1941 GROUP BY id
+    SELECT id, 1941 AS d, list(sales ORDER BY d) AS history
+    FROM panel WHERE d BETWEEN 1912 AND 1941 GROUP BY id
     UNION ALL
-    SELECT id, d + 1, list_append(history, list_avg(history[-least(len(history), 30):])) FROM days WHERE d < 1969)
+    SELECT id, d + 1, list_append(history, list_avg(history[-least(len(history), 30):]))
+    FROM days WHERE d < 1969)
 SELECT id, d, history[-1] AS sales FROM panel LEFT JOIN days USING (id, d) WHERE d > 1941
 """
 

@@ -241,7 +241,9 @@ curve AS (
     SELECT store_id, tree_no AS round_no, count(*) AS n_rows, sqrt(avg((forecast - sales) ^ 2)) AS rmse
     FROM scored JOIN valid USING (id, d) GROUP BY ALL),
 tracked AS (
-    SELECT *, arg_min(round_no, (round(rmse, 12), round_no)) OVER (PARTITION BY store_id ORDER BY round_no) AS best
+    SELECT *,
+        arg_min(round_no, (round(rmse, 12), round_no)) OVER (PARTITION BY store_id ORDER BY round_no)
+            AS best
     FROM curve),
 kept AS (
     FROM tracked

@@ -107,7 +107,11 @@ def test_early_stopping_keeps_the_earlier_of_tied_rounds(spark):
     points = [(name, *point) for name, curve in curves.items() for point in enumerate(curve, 1)]
     curve = spark.createDataFrame(points, "model string, tree_no int, valid_rmse double")
     stopped = stop_early(curve, ["model"], patience=2).groupBy("model", "best_round", "stopped")
-    assert rows_of(stopped.count()) == [("blind", 4, False, 4), ("recovers", 3, False, 3), ("tie", 2, True, 4)]
+    assert rows_of(stopped.count()) == [
+        ("blind", 4, False, 4),
+        ("recovers", 3, False, 3),
+        ("tie", 2, True, 4),
+    ]
 
 
 def test_scoring_routes_ties_left_and_nulls_as_told(spark):

@@ -55,7 +55,9 @@ def test_item_means_take_back_corrected_counts(spark, deliver):
         return sales.item_daily_mean(reports, series, 100, root)
 
     first = reports_of(spark, (1, "a", 1, 10, 8), (2, "b", 1, 2, 8), (3, "a", 2, 7, 8), (4, "a", 3, 1, 8))
-    second = reports_of(spark, (5, "a", 1, -4, 9), (6, "a", 2, None, 9), (7, "x", 1, 5, 9), (8, "a", 101, 5, 9))
+    second = reports_of(
+        spark, (5, "a", 1, -4, 9), (6, "a", 2, None, 9), (7, "x", 1, 5, 9), (8, "a", 101, 5, 9)
+    )
     assert rows_of(deliver(job, first), "d", "mean_sales") == [(1, 6.0), (2, 7.0), (3, 1.0)]
     assert rows_of(deliver(job, second, crash=True)) == [
         ("tea", 1, 2, -2, -1.0),

@@ -36,7 +36,8 @@ def test_bin_edges_are_values_at_their_quantiles(spark, chain, train):
         values = np.sort(train.get_group(store)[feature])
         assert set(cuts["n_rows"]) == {len(values)}
         assert cuts["edge"].is_monotonic_increasing and cuts["edge"].isin(values).all()
-        below, up_to = (np.searchsorted(values, cuts["edge"], side) / len(values) for side in ("left", "right"))
+        below = np.searchsorted(values, cuts["edge"], "left") / len(values)
+        up_to = np.searchsorted(values, cuts["edge"], "right") / len(values)
         assert (cuts["edge_no"] / 100).between(below - 0.002, up_to + 0.002).all()
 
 
