@@ -9,7 +9,7 @@ from shelfcast.columns import DAY_KEY
 from shelfcast.operators.rolling import Rolling, names, with_rolling
 
 LEVEL_WINDOWS = (7, 30, 60)
-ITEM_FEATURES = [Rolling(f"item_rm_{days}", "mean", days) for days in LEVEL_WINDOWS]
+ITEM_FEATURES = [Rolling(f"item_rm_{days}", "fraction_mean", days) for days in LEVEL_WINDOWS]
 
 
 def level_daily_mean(panel: DataFrame, level: Sequence[str] = ("item_id",)) -> DataFrame:
@@ -39,5 +39,5 @@ def level_rolling_means(
     """Daily and rolling mean sales for every value of several hierarchy columns, in one pass."""
     group = ["level_name", "level_id"]
     stacked = panel.unpivot(["d", "sales"], list(levels), *group)
-    features = [Rolling(f"rm_{days}", "mean", days) for days in windows]
+    features = [Rolling(f"rm_{days}", "fraction_mean", days) for days in windows]
     return with_rolling(level_daily_mean(stacked, group), features, group, "mean_sales")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.flags import all_present, is_zero
 
-STATISTICS = ("lag", "mean", "zeros", "diff_mean", "std", "max")
+FROM_TILES = ("fraction_mean", "std", "max")
+STATISTICS = ("lag", "mean", "zeros", "diff_mean", *FROM_TILES)
 ALLOW_PARTIAL = ("zeros", "diff_mean")
 
 
@@ -22,7 +23,8 @@ class Rolling:
     """The column ``name``: a statistic of the ``days`` days that end ``shift`` days back.
 
     ``zeros`` counts days with a value of 0, ``diff_mean`` is the mean change from the previous
-    day, ``std`` the sample deviation, and ``lag`` the value of a single day.
+    day, ``std`` the sample deviation, and ``lag`` the value of a single day. ``fraction_mean`` is
+    the mean of values that aren't counts, whose decimals a large running total would blur.
 
     The result is null unless all days are usable, or ``min_days`` of them where that is given. A
     day is usable if it has a value; ``diff_mean`` also needs the previous day's, ``zeros`` none.
@@ -95,15 +97,11 @@ def with_rolling(
 
 
 class _Windows:
-    """Writes each feature's SQL, and notes the window columns it needs so that none is repeated.
-
-    The formulas are kept short on purpose. Spark generates one method for all of them, and past
-    8 KB of byte code the JVM interprets that method, at a tenth of the speed.
-    """
+    """Writes each feature's SQL, and notes the window columns it needs so that none is repeated."""
 
     def __init__(self, keys: Sequence[str], features: Sequence[Rolling]):
         self.series = f"PARTITION BY {', '.join(keys)} ORDER BY d"
-        self.tile_sizes = {each.days for each in features if each.statistic in ("std", "max")}
+        self.tile_sizes = {each.days for each in features if each.statistic in FROM_TILES}
         self.lags: dict[str, str] = {}
         last_gap = f"max(IF(_value IS NULL, d, NULL)) {self._frame()}"
         # Days in a row that have a value, ending with this one.
@@ -127,6 +125,9 @@ class _Windows:
             case "diff_mean":
                 first, last = self._earlier("_value", shift + days), self._earlier("_value", shift)
                 result = f"({last} - {first}) / {days}"
+            case "fraction_mean":
+                means = self._tiles("avg", feature)
+                result = f"({' + '.join(means)}) / {len(means)}"
             case "std":
                 result = self._deviation(feature)
             case "max":

@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; the cluster supplies the rest.
 
-    Reports may arrive arbitrarily late, so stream state never expires and belongs on disk.
+    Prices may arrive arbitrarily late, so their stream's state never expires and belongs on disk.
     """
     return (
         SparkSession.builder.appName("shelfcast")

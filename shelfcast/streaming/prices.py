@@ -17,7 +17,7 @@ def current_promotions(prices: DataFrame, root: str) -> StreamJob:
     The stream's state is each pair's set of weekly prices, one entry per week. A set ignores
     copies and order, and a batch emits only the pairs that it touched.
     """
-    result = Table(prices.sparkSession, f"{root}/current_promotions", BY_PAIR)
+    result = Table(prices.sparkSession, f"{root}/result", BY_PAIR)
     histories = prices.groupBy(*PAIR_KEY).agg(
         F.collect_set(F.struct("wm_yr_wk", "sell_price")).alias("weeks")
     )

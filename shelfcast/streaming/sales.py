@@ -1,8 +1,9 @@
 """Tables that follow the stream of sales reports.
 
-No report is too late, so there are no watermarks. Each batch is merged by key, where the newer
-report wins, and whatever derives from the touched rows is recomputed rather than adjusted. That
-takes back corrected counts exactly, and makes a repeated batch harmless.
+No report is too late, so no watermark could ever expire state. The jobs therefore keep theirs in
+partitioned tables, where old days cost a batch nothing. Each batch is merged by key, and whatever
+derives from the touched rows is recomputed rather than adjusted. That takes back corrected counts
+exactly, and makes a repeated batch harmless.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,17 +29,12 @@ BY_SERIES = Partitioning("series_slot", "pmod(hash(id), 8)")
 
 
 def latest_sales(reports: DataFrame, root: str) -> StreamJob:
-    """Keep the count that holds for each series and day, and how many reports it has had.
+    """Keep the count that holds for each series and day, and how many reports it has had."""
 
-    Counting must not see a report twice, so here the stream's own state remembers the reports.
-    """
-    result = Table(reports.sparkSession, f"{root}/latest_sales", BY_WEEK)
-    once = reports.select(*DAY_KEY, *REPORT_ORDER, "store_id", "sales").dropDuplicates(["report_id"])
-
-    def update(changed: DataFrame) -> None:
-        result.replace_keys(changed.select(*DAY_KEY), changed)
+    def latest(received: DataFrame, _weeks: list[int]) -> DataFrame:
+        return latest_reports(received, F.count("*").alias("n_reports"))
 
-    return StreamJob(latest_reports(once, F.count("*").alias("n_reports")), update, result, root)
+    return _daily_summary(reports, lambda rows: rows.distinct(), latest, root)
 
 
 def item_daily_mean(reports: DataFrame, series: DataFrame, end_day: int, root: str) -> StreamJob:
@@ -52,7 +48,7 @@ def item_daily_mean(reports: DataFrame, series: DataFrame, end_day: int, root: s
             .withColumn("mean_sales", F.try_divide("units", "n_series"))
         )
 
-    return _daily_summary(day_range(reports, 1, end_day), means, root, "item_daily_mean")
+    return _daily_summary(day_range(reports, 1, end_day), latest_reports, means, root)
 
 
 def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str) -> StreamJob:
@@ -75,14 +71,14 @@ def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str) -> Strea
             )
         )
 
-    return _daily_summary(reports, errors, root, "forecast_error")
+    return _daily_summary(reports, latest_reports, errors, root)
 
 
 def scoring_features(
     reports: DataFrame, panel: Table, root: str, features: Sequence[Rolling] = HISTORY_FEATURES
 ) -> StreamJob:
     """Merge reports into the stored panel, and keep each series' newest features current."""
-    result = Table(reports.sparkSession, f"{root}/scoring_features", BY_SERIES)
+    result = Table(reports.sparkSession, f"{root}/result", BY_SERIES)
     result.write_if_absent(lambda: newest_features(panel.read(), features))
 
     def update(batch: DataFrame) -> None:
@@ -107,15 +103,17 @@ def _newest_near(panel: Table, series: DataFrame, day: int, features: Sequence[R
 
 
 def _daily_summary(
-    reports: DataFrame, summarise: Callable[[DataFrame, list[int]], DataFrame], root: str, name: str
+    reports: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame, list[int]], DataFrame],
+    root: str,
 ) -> StreamJob:
-    """Keep a table of latest counts, and summarise anew each week of it that a batch touches."""
-    counts = Table(reports.sparkSession, f"{root}/counts", BY_WEEK)
-    result = Table(reports.sparkSession, f"{root}/{name}", BY_WEEK)
+    """Store the reports that ``condense`` keeps, and summarise anew each week that a batch touches."""
+    received = Table(reports.sparkSession, f"{root}/received", BY_WEEK)
+    result = Table(reports.sparkSession, f"{root}/result", BY_WEEK)
 
     def update(batch: DataFrame) -> None:
-        arrived = latest_reports(batch)
-        weeks = counts.merge(arrived, lambda stored: latest_reports(stored.unionByName(arrived)))
-        result.replace(weeks, summarise(counts.read(weeks), weeks))
+        weeks = received.merge(batch, lambda stored: condense(stored.unionByName(batch)))
+        result.replace(weeks, summarise(received.read(weeks), weeks))
 
-    return StreamJob(reports, update, result, root)
+    return StreamJob(reports.select(*DAY_KEY, *REPORT_ORDER, "store_id", "sales"), update, result, root)

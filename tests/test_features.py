@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
-from shelfcast.operators import encodings, history, refresh
+from shelfcast.operators import encodings, history, levels, refresh
 from shelfcast.operators.baselines import recursive_mean_forecast
 from shelfcast.operators.panel import released_panel
 from shelfcast.operators.rolling import Rolling, delayed, names, with_rolling
@@ -84,6 +84,12 @@ def test_warm_up_drops_exactly_the_incomplete_history_rows(spark, features):
     assert_same_rows(history.feature_table(panel, 295, features), expected)
 
 
+def test_a_huge_count_does_not_blur_later_item_means(spark):
+    series = {"a": [2e9] + [1.0] * 70, "b": [0.0] * 71, "c": [0.0] * 71}
+    means = levels.item_rolling_means(panel_of(spark, series).withColumn("item_id", F.lit("tea")))
+    assert means.where("d = 300").first()[2:] == pytest.approx([1 / 3] * 3, rel=1e-12)
+
+
 def test_a_refresh_overwrites_its_block_and_nothing_else(spark):
     panel = panel_of(spark, {"a": [0.0, 2.0, 0.0, 4.0, 6.0, None, 1.0, 1.0, 1.0]})
     table = panel.select(*DAY_KEY, F.lit(-1.0).alias("rm_3"), F.lit("kept").alias("other"))

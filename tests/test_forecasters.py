@@ -15,15 +15,15 @@ from shelfcast.operators.grid import text_grid
 from shelfcast.plans import direct, recursive
 from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.queries import forecasting
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, run_together
 from tests.small_chain import LAST_DAY, NEVER_PRICED, NEW_STORE, NOT_IN_TEMPLATE, UNKNOWN
 from tests.support import assert_same_rows, files_under, rmse
 
-DIRECT_QUERIES = (
-    forecasting.direct_by_store,
-    forecasting.direct_by_store_dept,
-    forecasting.direct_by_store_cat,
-)
+DIRECT_QUERIES = {
+    "stores": forecasting.direct_by_store,
+    "depts": forecasting.direct_by_store_dept,
+    "cats": forecasting.direct_by_store_cat,
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,8 @@ def horizon(chain) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def direct_forecasts(spark, chain) -> list[pd.DataFrame]:
-    return [query(spark, chain.folder).toPandas().set_index(DAY_KEY) for query in DIRECT_QUERIES]
+    forecasts = run_together(spark, lambda name: DIRECT_QUERIES[name](spark, chain.folder), [*DIRECT_QUERIES])
+    return [forecast.toPandas().set_index(DAY_KEY) for forecast in forecasts.values()]
 
 
 def as_long(export) -> pd.Series:
