@@ -12,6 +12,7 @@ from shelfcast.plans import ingest
 from shelfcast.plans.direct import run_direct
 from shelfcast.plans.feature_store import build_features
 from shelfcast.plans.recursive import run_recursive
+from shelfcast.plans.updates import LiveTables
 from shelfcast.session import session_builder
 from shelfcast.sources.retail import RetailData, read_source
 from shelfcast.sources.table import Table
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-prices", "load delivered price files", places, command=_ingest, job=ingest.ingest_prices)
     add("audit", "list what a build would drop or leave null", tables, command=_audit)
     add("features", "build the feature tables", tables, command=_features)
+    add("update", "merge sales reports into the live tables", places, command=_update)
     add("direct", "export the blend of the direct forecasts", learner, command=_forecast, job=run_direct)
     add("recursive", "export the recursive forecast", learner, command=_forecast, job=run_recursive)
     return parser
@@ -75,6 +77,13 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {'built' if built else 'reused'}")
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    live = LiveTables(RetailData.read(spark, args.inputs), f"{args.output}/live")
+    live.create(history=True, encodings=True)
+    first_day = live.apply(read_source(spark, args.inputs, "sales_reports"))
+    print("no report matched" if first_day is None else f"updated from day {first_day}")
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: value for name in LEARNER_OPTIONS if (value := getattr(args, name)) is not None}
     settings = replace(QUICK if args.quick else BoostSettings(), **given)

@@ -69,9 +69,9 @@ def input_array(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)}) AS inputs")
 
 
-def input_matrix(block: pa.Table) -> np.ndarray:
+def input_matrix(block: pa.Table, n_inputs: int) -> np.ndarray:
     """A block's ``inputs`` with one row per input, and NaN for null."""
-    return pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), -1).T
+    return pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), n_inputs).T
 
 
 def map_packed(

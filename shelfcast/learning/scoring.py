@@ -130,7 +130,7 @@ def _scores_by_round(block: pa.Table, inputs: list[str], trees: pa.Table) -> Ite
     null_left = nodes.field("null_left").fill_null(False).to_numpy(zero_copy_only=False)
     sizes = pc.list_value_length(trees["nodes"]).to_numpy()
 
-    matrix = input_matrix(block)
+    matrix = input_matrix(block, len(inputs))
     scores = start_scores(matrix[[inputs.index(name) for name in trees["start_inputs"][0].as_py()]])
     for root in np.cumsum(sizes) - sizes:
         node = np.full(len(block), root)

@@ -1,8 +1,9 @@
 """What a boosted model reads and how it is fitted."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 TWEEDIE_POWER = 1.1
 
@@ -45,6 +46,11 @@ class BoostSettings:
         """Trees grow a whole level at a time, until they could hold ``max_leaves``."""
         return math.ceil(math.log2(self.max_leaves))
 
+    @property
+    def fingerprint(self) -> str:
+        """Names the folder of a run, so that it never resumes from models fitted another way."""
+        return hashlib.sha256(repr(replace(self, rows_per_block=1)).encode()).hexdigest()[:10]
+
 
 # A few small trees on top of each series' recent level: seconds instead of hours.
 QUICK = BoostSettings(

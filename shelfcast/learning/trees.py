@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import TypedDict
 
 import numpy as np
 
@@ -24,6 +25,24 @@ NODE = np.dtype(
     ],
     align=True,
 )
+# The three layers of a histogram.
+GRADIENT, HESSIAN, COUNT = range(3)
+
+
+class Block(TypedDict):
+    """Whole series as arrays with one slot per day, in order of series and day."""
+
+    inputs: dict[str, int]  # each input's row in ``bins``
+    bins: np.ndarray
+    n_bins: int
+    complete: dict[tuple[str, ...], np.ndarray]  # per set of inputs, where none is null
+    sales: np.ndarray
+    is_train: np.ndarray
+    is_valid: np.ndarray
+    days_before: np.ndarray  # how many earlier slots belong to the same series
+    row_hash: np.ndarray
+    start: np.ndarray  # scores before the first tree
+    scores: dict[int, np.ndarray]  # per variant, scores as of the last fold
 
 
 def new_leaves(first: int, depth: int, values: Sequence[float]) -> np.ndarray:
@@ -56,11 +75,11 @@ def sampled_inputs(spec: ModelSpec, tree_no: int) -> np.ndarray:
 class BlockView:
     """A block as one model sees it.
 
-    Rows are in order of series and day, so a delayed input is the same array read ``delay``
-    rows earlier. That lets the models of all forecast steps share one copy of the data.
+    A delayed input is the same array read ``delay`` slots earlier, which lets the models of all
+    forecast steps share one copy of the data.
     """
 
-    def __init__(self, block: dict, variant: int, spec: ModelSpec):
+    def __init__(self, block: Block, variant: int, spec: ModelSpec):
         self.block, self.spec = block, spec
         n_rows = len(block["sales"])
         columns = np.array([block["inputs"][name] for name in spec.all_inputs])
@@ -84,6 +103,7 @@ class BlockView:
         return np.flatnonzero(self.is_train & drawn)
 
     def leaves(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The position of the leaf that each row reaches."""
         offsets, last_bins, lefts = self.offsets[tree["input"]], tree["bin"], tree["left"]
         node = np.zeros(len(rows), "i8")
         for _ in range(tree["depth"][-1]):
@@ -132,10 +152,9 @@ def grow(tree: np.ndarray, sums: np.ndarray, inputs: np.ndarray, settings: Boost
     right = whole - left
     if len(tree) == 1:
         tree["value"] = _leaf_value(whole[:, 0, 0, 0], settings)
-    allowed = (np.minimum(left[1], right[1]) >= settings.min_leaf_hessian) & (
-        np.minimum(left[2], right[2]) >= settings.min_leaf_rows
-    )
-    gains = np.where(allowed, _fit(left) + _fit(right) - _fit(whole), -np.inf)
+    smaller = np.minimum(left, right)
+    allowed = (smaller[HESSIAN] >= settings.min_leaf_hessian) & (smaller[COUNT] >= settings.min_leaf_rows)
+    gains = np.where(allowed, _loss_drop(left) + _loss_drop(right) - _loss_drop(whole), -np.inf)
     gains = gains.transpose(1, 0, 2).reshape(n_open, -1)
     gain = gains.max(axis=1)
 
@@ -145,10 +164,11 @@ def grow(tree: np.ndarray, sums: np.ndarray, inputs: np.ndarray, settings: Boost
     at, last_bin = np.divmod(gains[leaf].argmax(axis=1), n_bins)
     sides = np.stack([left[:, at, leaf, last_bin], right[:, at, leaf, last_bin]], axis=2)
 
+    # Open leaves are the last nodes, and their children are appended in the same order.
     split = len(tree) - n_open + leaf
     tree["input"][split], tree["bin"][split], tree["gain"][split] = inputs[at], last_bin, gain[leaf]
     tree["left"][split] = len(tree) + 2 * np.arange(len(leaf))
-    tree["null_left"][split] = sides[2, :, 0] >= sides[2, :, 1]
+    tree["null_left"][split] = sides[COUNT, :, 0] >= sides[COUNT, :, 1]
     children = new_leaves(len(tree), tree["depth"][-1] + 1, _leaf_value(sides, settings).ravel())
     return np.concatenate([tree, children])
 
@@ -160,12 +180,12 @@ def _derivatives(sales: np.ndarray, scores: np.ndarray, power: float) -> tuple[n
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:
-    return -sums[0] / np.maximum(sums[1], 1e-12)
+    return -sums[GRADIENT] / np.maximum(sums[HESSIAN], 1e-12)
 
 
 def _leaf_value(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
     return settings.rate * _newton_step(sums)
 
 
-def _fit(sums: np.ndarray) -> np.ndarray:
-    return -sums[0] * _newton_step(sums)
+def _loss_drop(sums: np.ndarray) -> np.ndarray:
+    return -sums[GRADIENT] * _newton_step(sums)

@@ -41,8 +41,7 @@ def with_date_features(calendar: DataFrame) -> DataFrame:
 def panel_series(data: RetailData) -> DataFrame:
     """The series that are released by the end of the horizon, without their sales."""
     last_week = data.calendar.select(F.max("wm_yr_wk")).scalar()
-    series = join_on_pair(data.series, release_weeks(data.prices), "inner")
-    return series.where(F.col("release_week") <= last_week)
+    return _priced_series(data).where(F.col("release_week") <= last_week)
 
 
 def label_codes(data: RetailData) -> DataFrame:
@@ -68,7 +67,7 @@ def text_grid(data: RetailData, first_day: int = 1) -> DataFrame:
 
 
 def _grid_rows(series: DataFrame, data: RetailData) -> DataFrame:
-    first_week = _first_week(panel_series(data))
+    first_week = _first_week(_priced_series(data))
     panel_days = data.calendar.where(F.col("wm_yr_wk") >= first_week)
     calendar = _encode_events(with_date_features(panel_days))
     return drop_prerelease(series_days(series, calendar)).select(
@@ -79,6 +78,10 @@ def _grid_rows(series: DataFrame, data: RetailData) -> DataFrame:
     )
 
 
+def _priced_series(data: RetailData) -> DataFrame:
+    return join_on_pair(data.series, release_weeks(data.prices), "inner")
+
+
 def _first_week(series: DataFrame) -> int | None:
     return series.agg(F.min("release_week")).first()[0]
 

@@ -28,16 +28,19 @@ PREFIXES = {
 
 
 def rolling(statistic: str, windows: Iterable[int] = WINDOWS) -> list[Rolling]:
+    """One statistic over several windows, under its usual column names such as ``rm_7``."""
     return [Rolling(f"{PREFIXES[statistic]}_{days}", statistic, days) for days in windows]
 
 
 def lags(offsets: Iterable[int] = LAGS) -> list[Rolling]:
+    """The sales of single earlier days."""
     return [Rolling(f"lag_{days}", "lag", shift=days) for days in offsets]
 
 
 def shifted_means(
     shifts: Iterable[int] = SHIFTS, windows: Sequence[int] = RECURSIVE_WINDOWS
 ) -> list[Rolling]:
+    """The mean over each window, ending each number of days back."""
     return [
         Rolling(f"rm_shifted_{shift}_{days}", "mean", days, shift)
         for shift in shifts

@@ -106,6 +106,7 @@ def series_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def drop_prerelease(days: DataFrame) -> DataFrame:
+    """Drop the days before a series was first listed; its zeros there say nothing about demand."""
     return days.where(F.col("wm_yr_wk") >= F.col("release_week"))
 
 

@@ -20,6 +20,8 @@ BY_WEEK_YEAR = Partitioning("year_slot", "pmod(wm_yr_wk DIV 100, 16)")
 
 
 class Ingested(NamedTuple):
+    """The stored good rows of a delivery, and its stored bad lines."""
+
     rows: DataFrame
     quarantine: DataFrame
 

@@ -124,8 +124,9 @@ def run_recursive(
     template = read_source(spark, inputs, "forecast_template", file_format)
     grid, timeline = store.grid_with_labels(list(PER_STORE)), store.data.timeline
 
-    models, forecast = store.table("recursive_models"), store.table("recursive_forecast")
-    export = Table(spark, f"{output}/recursive_export", file_format="csv")
+    run = f"{output}/recursive/{settings.fingerprint}"
+    models, forecast = Table(spark, f"{run}/models"), Table(spark, f"{run}/forecast")
+    export = Table(spark, f"{run}/export", file_format="csv")
     models.write_if_absent(lambda: fit_recursive(grid, timeline, settings))
     forecast.write_if_absent(lambda: forecast_recursively(grid, best_trees(models.read()), timeline))
     export.write_if_absent(lambda: export_table(forecast.read(), template, timeline.last_day))

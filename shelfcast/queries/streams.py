@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import DAY_KEY
-from shelfcast.operators.panel import released_panel
 from shelfcast.queries.export import FORECASTS_SQL
 from shelfcast.queries.features import FLAGGED_PRICES_SQL, HISTORY_COLUMNS_SQL, with_daily_terms_sql
-from shelfcast.queries.updates import LATEST_REPORTS_SQL, UPDATED_PANEL_SQL, stored_panel
+from shelfcast.queries.updates import LATEST_REPORTS_SQL, UPDATED_PANEL_SQL, new_live_tables
 from shelfcast.session import new_folder
-from shelfcast.sources.retail import RetailData, read_source, sales_timeline
+from shelfcast.sources.retail import read_source, sales_timeline
 from shelfcast.streaming import prices, sales
 from shelfcast.streaming.feeds import replay
 
@@ -30,8 +29,7 @@ def stream_item_daily_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_feature_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' newest rolling and lag features, as reports arrive on top of its history."""
     reports, root = _backfill(spark, sf_dir, "sales_reports")
-    panel = stored_panel(released_panel(RetailData.read(spark, sf_dir)), reports)
-    return sales.scoring_features(reports, panel, root).catch_up()
+    return sales.scoring_features(reports, new_live_tables(spark, sf_dir).panel, root).catch_up()
 
 
 def stream_forecast_error(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,6 +50,7 @@ class RetailData:
     def checked(
         cls, sales: DataFrame, prices: DataFrame, calendar: DataFrame, horizon: int = HORIZON
     ) -> "RetailData":
+        """Fail unless the three tables have their declared columns and the calendar is sound."""
         prepare_for_wide_rows(sales.sparkSession)
         counts = dict.fromkeys(day_columns(sales.columns).values(), "int")
         require_schema(sales, SALES_KEYS | counts, "sales")
@@ -65,6 +66,7 @@ class RetailData:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "RetailData":
+        """Read and check the three tables from a folder of source tables."""
         tables = ("unit_sales", "sell_prices", "retail_calendar")
         return cls.checked(*(read_source(spark, folder, table, file_format) for table in tables))
 

@@ -127,6 +127,8 @@ class Table:
             self.replace(touched, kept.unionByName(rows))
 
     def _commit(self, df: DataFrame, kept: dict[str, str]) -> None:
+        if "version" in df.columns:
+            raise ValueError("a column named version would be hidden by the folders of that name")
         version = f"version={max(self._versions(), default=0) + 1}"
         path = f"{self.folder.path}/{version}"
         if self.partitioning is None:

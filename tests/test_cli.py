@@ -1,9 +1,11 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.learning.settings import QUICK
 from shelfcast.sources.table import Table
 from tests.support import rows_of
 
@@ -19,9 +21,10 @@ def test_a_folder_of_price_files_is_ingested(tmp_path, capsys):
 
 def test_options_reach_the_learner_and_the_export_is_plain_csv(spark, chain, tmp_path, capsys):
     main(["recursive", chain.folder, str(tmp_path), "--quick", "--rounds", "1"])
-    models = Table(spark, f"{tmp_path}/recursive_models").read()
-    assert set(rows_of(models, "tree_no")) == {(1,)}
     folder = Path(capsys.readouterr().out.removeprefix("exported to ").strip())
+    run = folder.parents[1]
+    assert run.name == replace(QUICK, rounds=1).fingerprint != QUICK.fingerprint
+    assert set(rows_of(Table(spark, f"{run}/models").read(), "tree_no")) == {(1,)}
     export = pd.concat(pd.read_csv(path) for path in folder.glob("*.csv"))
     template = pd.read_parquet(f"{chain.folder}/forecast_template.parquet")
     assert list(export.columns) == list(template.columns)

@@ -91,10 +91,12 @@ def test_a_stopped_recursive_run_resumes_to_the_same_export(spark, chain, horizo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(recursive, "forecast_recursively", Mock(side_effect=InterruptedError))
         recursive.run_recursive(spark, chain.folder, str(tmp_path), QUICK)
-    finished = files_under(tmp_path / "base_grid", tmp_path / "recursive_models")
+    stages = (tmp_path / "base_grid", tmp_path / "recursive" / QUICK.fingerprint / "models")
+    assert all(stage.is_dir() for stage in stages)
+    finished = files_under(*stages)
 
     resumed = as_long(recursive.run_recursive(spark, chain.folder, str(tmp_path), QUICK).read())
-    assert files_under(tmp_path / "base_grid", tmp_path / "recursive_models") == finished
+    assert files_under(*stages) == finished
     assert resumed.equals(as_long(forecasting.recursive_end_to_end(spark, chain.folder)))
     assert (resumed[[UNKNOWN, NEVER_PRICED, NEW_STORE]] == 1).all()
     assert_beats_the_recent_mean(resumed, horizon)

@@ -3,7 +3,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from shelfcast.columns import SERIES_COLUMNS
-from shelfcast.operators import accuracy, forecasts
+from shelfcast.operators import forecasts
+from shelfcast.queries.evaluation import ensemble_weights
 from tests.support import rows_of
 
 RUNS = "forecaster string, origin_d int, id string, d int, sales double"
@@ -41,7 +42,7 @@ def test_two_different_forecasts_fail_the_export(spark, template, other):
             export.collect()
 
 
-def test_no_weights_on_a_fine_grid_beat_the_fitted_ones(spark):
+def test_no_weights_on_a_fine_grid_beat_the_fitted_ones(spark, tmp_path):
     random = np.random.default_rng(5)
     actual = random.integers(1, 9, 20)
     noisy = actual + random.normal(0, 1, (3, 20))
@@ -65,7 +66,11 @@ def test_no_weights_on_a_fine_grid_beat_the_fitted_ones(spark):
     )
     grid = np.array([(a, b, 200 - a - b) for a in range(201) for b in range(201 - a)]) / 200
 
-    fitted = accuracy.ensemble_weights(spark.createDataFrame(runs, RUNS), sales).collect()
+    sales.write.parquet(f"{tmp_path}/unit_sales.parquet")
+    stored = spark.createDataFrame([*runs, runs[0], ("cats", 0, "unknown", 1, None)], RUNS)
+    stored.selectExpr("*", "id AS store_id").write.parquet(f"{tmp_path}/past_forecasts.parquet")
+
+    fitted = ensemble_weights(spark, str(tmp_path)).collect()
     assert len(fitted) == len(stores)
     for row in fitted:
         weights = np.array([[row.w_stores, row.w_depts, row.w_cats], [1 / 3] * 3, *grid])

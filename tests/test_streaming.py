@@ -84,7 +84,7 @@ def test_scoring_features_follow_the_newest_count(spark, tmp_path, deliver):
     days = [(name, *day) for name, values in history.items() for day in enumerate(values, 1)]
     first = reports_of(spark, (1, "a", 3, 7, 8))
     panel = Table(spark, f"{tmp_path}/panel", BY_PERIOD)
-    panel.write(with_report_tracking(spark.createDataFrame(days, "id string, d int, sales double"), first))
+    panel.write(with_report_tracking(spark.createDataFrame(days, "id string, d int, sales double")))
 
     def job(reports, root):
         return sales.scoring_features(reports, panel, root, rolling("mean", [2]))

@@ -49,7 +49,7 @@ def rewritten_periods(table):
 
 
 def test_reports_merge_in_any_order_and_more_than_once(spark, tmp_path, observed, reports, stored):
-    panel = stored("panel", with_report_tracking(observed, reports))
+    panel = stored("panel", with_report_tracking(observed))
     quarantine = Table(spark, f"{tmp_path}/unmatched")
     for batch in (reports.where("report_id IN (1, 4, 7)"), reports.where("report_id IN (2, 3)"), reports):
         updates.merge_reports(panel, batch, quarantine)
@@ -63,7 +63,7 @@ def test_reports_merge_in_any_order_and_more_than_once(spark, tmp_path, observed
 def test_updated_features_equal_a_rebuild(observed, reports, stored):
     features = rolling("diff_mean", [7]) + rolling("zeros", [3]) + lags([0])
     table = stored("features", feature_table(observed, LAST_DAY, features))
-    panel = stored("panel", with_report_tracking(observed, reports))
+    panel = stored("panel", with_report_tracking(observed))
     keys_before = set(rows_of(table.read(), *DAY_KEY))
     changed = updates.merge_reports(panel, reports)
     for _ in range(2):
@@ -88,7 +88,7 @@ def test_encodings_continue_without_the_earlier_days(observed, reports, stored):
 
 
 def test_reports_that_match_nothing_change_nothing(observed, reports, stored):
-    panel = stored("panel", with_report_tracking(observed, reports))
+    panel = stored("panel", with_report_tracking(observed))
     table = stored("features", feature_table(observed, LAST_DAY, lags([1])))
     changed = updates.merge_reports(panel, reports.where("report_id >= 7"))
     updates.update_history_features(table, panel, changed, LAST_DAY, lags([1]))
