@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.session import session_builder
@@ -33,3 +35,38 @@ def chain(tmp_path_factory) -> SmallChain:
 @pytest.fixture(scope="session")
 def data(spark, chain) -> RetailData:
     return RetailData.read(spark, chain.folder)
+
+
+@pytest.fixture(scope="module")
+def folder(chain) -> str:
+    """Where the queries of a test module find their tables."""
+    return chain.folder
+
+
+@pytest.fixture(scope="module")
+def started(spark, folder, request):
+    """The queries that the module's selected tests name in their ``runs`` mark, under way.
+
+    They run a few at a time, because on tables this small one query leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = [query for test in tests for mark in test.iter_markers("runs") for query in mark.args]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        query: pool.submit(lambda query: query(spark, folder).toArrow(), query)
+        for query in dict.fromkeys(queries)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def results(started, request):
+    """The rows of each query in the test's ``runs`` mark, as Arrow tables."""
+    return [started[query].result() for query in request.node.get_closest_marker("runs").args]
+
+
+@pytest.fixture
+def result(results):
+    """The rows of the test's only query, in pandas."""
+    (only,) = results
+    return only.to_pandas()

@@ -7,10 +7,14 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.schemas import SOURCE_TABLES, as_ddl
 
+# Marks a test with the queries whose results it wants; see the ``results`` fixture.
+runs = pytest.mark.runs.with_args
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

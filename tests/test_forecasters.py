@@ -4,6 +4,8 @@ from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ from shelfcast.operators.grid import text_grid
 from shelfcast.plans import direct, recursive
 from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.queries import forecasting
-from shelfcast.session import checkpoint, run_together
+from shelfcast.session import checkpoint
 from tests.small_chain import LAST_DAY, NEVER_PRICED, NEW_STORE, NOT_IN_TEMPLATE, UNKNOWN
-from tests.support import assert_same_rows, files_under, rmse
+from tests.support import assert_same_rows, files_under, rmse, runs
 
-DIRECT_QUERIES = {
-    "stores": forecasting.direct_by_store,
-    "depts": forecasting.direct_by_store_dept,
-    "cats": forecasting.direct_by_store_cat,
-}
+DIRECT_QUERIES = (
+    forecasting.direct_by_store,
+    forecasting.direct_by_store_dept,
+    forecasting.direct_by_store_cat,
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +36,8 @@ def horizon(chain) -> pd.DataFrame:
     return rows[rows["d"] > LAST_DAY].set_index(DAY_KEY)[["truth", "rival"]].sort_index()
 
 
-@pytest.fixture(scope="module")
-def direct_forecasts(spark, chain) -> list[pd.DataFrame]:
-    forecasts = run_together(spark, lambda name: DIRECT_QUERIES[name](spark, chain.folder), [*DIRECT_QUERIES])
-    return [forecast.toPandas().set_index(DAY_KEY) for forecast in forecasts.values()]
-
-
-def as_long(export) -> pd.Series:
-    wide = export.toPandas().set_index("id")
+def as_long(export: pa.Table) -> pd.Series:
+    wide = export.to_pandas().set_index("id")
     wide.columns = pd.RangeIndex(LAST_DAY + 1, LAST_DAY + 29, name="d")
     return wide.stack().sort_index()
 
@@ -52,18 +48,20 @@ def assert_beats_the_recent_mean(forecast: pd.Series, horizon: pd.DataFrame):
     assert rmse(rows["forecast"], rows["truth"]) < 0.85 * rmse(rows["rival"], rows["truth"])
 
 
-def test_direct_forecasts_cover_the_horizon_and_beat_the_recent_mean(direct_forecasts, horizon):
-    for forecast in direct_forecasts:
+@runs(*DIRECT_QUERIES)
+def test_direct_forecasts_cover_the_horizon_and_beat_the_recent_mean(results, horizon):
+    for rows in (result.to_pandas() for result in results):
+        forecast = rows.set_index(DAY_KEY)
         assert forecast.sort_index().index.equals(horizon.index)
-        rows = forecast.reset_index()
         assert (rows["step"] == (rows["d"] - LAST_DAY + 1) // 2 * 2).all()
         assert (rows["sales"].between(0, np.inf, "neither") == (rows["id"] != NEW_STORE)).all()
         assert_beats_the_recent_mean(forecast["sales"], horizon)
 
 
-def test_the_direct_export_from_csv_is_the_mean_of_the_three(spark, chain, direct_forecasts):
-    export = as_long(forecasting.direct_end_to_end(spark, chain.folder))
-    mean = sum(forecast["sales"] for forecast in direct_forecasts) / 3
+@runs(forecasting.direct_end_to_end, *DIRECT_QUERIES)
+def test_the_direct_export_from_csv_is_the_mean_of_the_three(results):
+    export = as_long(results[0])
+    mean = sum(member.to_pandas().set_index(DAY_KEY)["sales"] for member in results[1:]) / 3
     assert export.to_numpy() == pytest.approx(mean.reindex(export.index).fillna(1).to_numpy())
     assert NOT_IN_TEMPLATE not in export.index
     assert (export[[UNKNOWN, NEVER_PRICED, NEW_STORE]] == 1).all()
@@ -87,7 +85,10 @@ def test_direct_models_see_exactly_the_rows_of_their_training_tables(data, tmp_p
     assert_same_rows(rows.select(*predicted.columns), predicted)
 
 
-def test_a_stopped_recursive_run_resumes_to_the_same_export(spark, chain, horizon, tmp_path, monkeypatch):
+@runs(forecasting.recursive_end_to_end)
+def test_a_stopped_recursive_run_resumes_to_the_same_export(
+    spark, chain, results, horizon, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(recursive, "forecast_recursively", Mock(side_effect=InterruptedError))
         recursive.run_recursive(spark, chain.folder, str(tmp_path), QUICK)
@@ -95,16 +96,17 @@ def test_a_stopped_recursive_run_resumes_to_the_same_export(spark, chain, horizo
     assert all(stage.is_dir() for stage in stages)
     finished = files_under(*stages)
 
-    resumed = as_long(recursive.run_recursive(spark, chain.folder, str(tmp_path), QUICK).read())
+    resumed = as_long(recursive.run_recursive(spark, chain.folder, str(tmp_path), QUICK).read().toArrow())
     assert files_under(*stages) == finished
-    assert resumed.equals(as_long(forecasting.recursive_end_to_end(spark, chain.folder)))
+    assert resumed.equals(as_long(results[0]))
     assert (resumed[[UNKNOWN, NEVER_PRICED, NEW_STORE]] == 1).all()
     assert_beats_the_recent_mean(resumed, horizon)
 
 
-def test_backtests_beat_the_recent_mean_without_seeing_past_their_origin(spark, chain, data):
-    found = forecasting.rolling_backtest(spark, chain.folder)
-    rows = found.toPandas()
+@runs(forecasting.rolling_backtest)
+def test_backtests_beat_the_recent_mean_without_seeing_past_their_origin(results, chain, data):
+    (found,) = results
+    rows = found.to_pandas()
     assert sorted(set(rows["origin_d"])) == [LAST_DAY - 140, LAST_DAY - 112, LAST_DAY - 84]
     for origin, run in rows.groupby("origin_d"):
         ahead = chain.panel[chain.panel["d"].between(origin + 1, origin + 28)].merge(run, how="outer")
@@ -115,4 +117,4 @@ def test_backtests_beat_the_recent_mean_without_seeing_past_their_origin(spark,
     origin = LAST_DAY - 112
     tampered = text_grid(data).withColumn("sales", F.expr(f"IF(d > {origin}, 1000, sales)"))
     again = recursive.backtest(tampered, data.timeline, [origin], QUICK)
-    assert_same_rows(again.drop("actual"), found.where(F.col("origin_d") == origin).drop("actual"))
+    assert_same_rows(again.drop("actual"), found.filter(pc.field("origin_d") == origin).drop("actual"))

@@ -1,6 +1,7 @@
 """The queries that fit models, on the small chain."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from shelfcast.learning.settings import QUICK
 from shelfcast.queries import forecast_steps, training
 from tests.exhaustive import boost
 from tests.small_chain import STORES
-from tests.support import rmse
+from tests.support import rmse, runs
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +30,9 @@ def tweedie_gradient(design, sales, coefficients):
     return design.T @ (np.exp(0.9 * scores) - sales * np.exp(-0.1 * scores)) + coefficients
 
 
-def test_bin_edges_are_values_at_their_quantiles(spark, chain, train):
-    edges = training.feature_bins(spark, chain.folder).toPandas().sort_values("edge_no")
+@runs(training.feature_bins)
+def test_bin_edges_are_values_at_their_quantiles(result, train):
+    edges = result.sort_values("edge_no")
     assert len(edges) == len(STORES) * 47 * 99
     for (store, feature), cuts in edges.groupby(["store_id", "feature"]):
         values = np.sort(train.get_group(store)[feature])
@@ -41,8 +43,9 @@ def test_bin_edges_are_values_at_their_quantiles(spark, chain, train):
         assert (cuts["edge_no"] / 100).between(below - 0.002, up_to + 0.002).all()
 
 
-def test_stumps_take_the_best_split_of_every_round(spark, chain, train):
-    stumps = training.fit_tweedie_stumps(spark, chain.folder).toPandas().sort_values("round_no")
+@runs(training.fit_tweedie_stumps)
+def test_stumps_take_the_best_split_of_every_round(result, train):
+    stumps = result.sort_values("round_no")
     assert set(stumps["store_id"]) == set(STORES)
     for store, found in stumps.groupby("store_id"):
         rows = train.get_group(store)
@@ -53,12 +56,13 @@ def test_stumps_take_the_best_split_of_every_round(spark, chain, train):
         assert all(split.threshold in set(inputs[split.feature]) for split in found.itertuples())
 
 
-def test_regression_forecasts_come_from_the_loss_minimum(spark, chain, table, train):
+@runs(training.tweedie_regression)
+def test_regression_forecasts_come_from_the_loss_minimum(result, table, train):
     def design(rows):
         terms = [np.log(0.1 + rows["rm_7"]), np.log(0.1 + rows["rm_60"]), rows["tm_w_end"]]
         return np.column_stack([np.ones(len(rows)), *terms, np.log(rows["sell_price"] / rows["price_mean"])])
 
-    scored = training.tweedie_regression(spark, chain.folder).toPandas().merge(table)
+    scored = result.merge(table)
     assert len(scored) == (table["role"] == "valid").sum()
     for store, valid in scored.groupby("store_id"):
         coefficients = np.linalg.lstsq(design(valid), np.log(valid["forecast"]))[0]
@@ -77,32 +81,33 @@ def test_regression_converges_on_extreme_segments(spark):
         assert gradient == pytest.approx(np.zeros(2), abs=1e-8 * max(sales.sum(), 1))
 
 
-def test_saved_models_beat_the_rolling_mean_on_validation_days(spark, chain, table):
-    scored = training.recursive_fit(spark, chain.folder).toPandas().merge(table)
+@runs(training.recursive_fit)
+def test_saved_models_beat_the_rolling_mean_on_validation_days(result, table):
+    scored = result.merge(table)
     assert len(scored) == (table["role"] == "valid").sum()
     assert (scored.groupby("store_id")["best_round"].nunique() == 1).all()
     assert rmse(scored["forecast"], scored["sales"]) < 0.8 * rmse(scored["rm_30"], scored["sales"])
 
 
-def test_the_learning_curve_marks_its_lowest_validation_error(spark, chain):
-    curves = forecast_steps.fit_tweedie_trees(spark, chain.folder).toPandas()
-    assert set(curves["store_id"]) == set(STORES) and curves["n_leaves"].between(1, 4).all()
-    for _, curve in curves.set_index("tree_no").sort_index().groupby("store_id"):
+@runs(forecast_steps.fit_tweedie_trees)
+def test_the_learning_curve_marks_its_lowest_validation_error(result):
+    assert set(result["store_id"]) == set(STORES) and result["n_leaves"].between(1, 4).all()
+    for _, curve in result.set_index("tree_no").sort_index().groupby("store_id"):
         assert set(curve["best_round"]) == {curve["valid_rmse"].idxmin()}
         assert curve["train_rmse"].iloc[-1] < curve["train_rmse"].iloc[0]
 
 
-def test_importance_finds_the_planted_weekend_and_price_effects(spark, chain):
-    shares = training.feature_importance(spark, chain.folder).toPandas()
-    assert len(shares) == len(STORES) * 14 * 67
-    assert shares.groupby(["store_id", "step"])["gain_share"].sum().to_numpy() == pytest.approx(1)
-    assert set(shares[shares["rank"] == 1]["feature"]) <= {"tm_dw", "tm_w_end", "sell_price"}
+@runs(training.feature_importance)
+def test_importance_finds_the_planted_weekend_and_price_effects(result):
+    assert len(result) == len(STORES) * 14 * 67
+    assert result.groupby(["store_id", "step"])["gain_share"].sum().to_numpy() == pytest.approx(1)
+    assert set(result[result["rank"] == 1]["feature"]) <= {"tm_dw", "tm_w_end", "sell_price"}
 
 
-def test_tuning_prefers_a_learner_that_learns(spark, chain, table):
-    sound, idle = QUICK, replace(QUICK, rate=1e-6)
-    best = training.tune_learner(spark, chain.folder, [idle, sound]).toPandas().set_index("store_id")
-    assert sorted(best.index) == sorted(STORES) and set(best["rate"]) == {sound.rate}
+@runs(partial(training.tune_learner, candidates=[replace(QUICK, rate=1e-6), QUICK]))
+def test_tuning_prefers_a_learner_that_learns(result, table):
+    best = result.set_index("store_id")
+    assert sorted(best.index) == sorted(STORES) and set(best["rate"]) == {QUICK.rate}
     for store, valid in table[table["role"] == "valid"].groupby("store_id"):
         assert best.loc[store, "n_valid"] == len(valid)
         assert best.loc[store, "valid_rmse"] < rmse(valid["rm_30"], valid["sales"])
