@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 PAGE_SCHEMA = (
@@ -17,9 +17,7 @@ MAX_DEPTH = 256
 
 # HTML elements by what they mean for text: never shown as prose, one paragraph each, wrappers of
 # paragraphs, parts of the site around an article, and the remaining ones that break a line.
-UNSEEN = frozenset(
-    "title script style template noscript iframe object svg canvas video audio select textarea button".split()
-)
+UNSEEN = frozenset("template noscript iframe object svg canvas video audio select button".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address".split())
 WRAPPERS = frozenset("ul ol dl blockquote figure section details table thead tbody tfoot tr td th".split())
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
@@ -39,6 +37,17 @@ FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# A comment, declaration, element of raw text, or tag. Whatever is left open runs to the end of the page,
+# so no stretch is scanned twice.
+MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | [!?][^>]*+>?
+           | (?P<raw>script|style|title|textarea)(?=[\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -69,9 +78,16 @@ class _Totals:
 
 def read_page(html: str | None) -> tuple[list[tuple], list[tuple]]:
     """A value of ``PAGE_SCHEMA``. Broken markup is read as far as it makes sense, and never fails."""
-    reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
+    reader, html, position = _Reader(), html or "", 0
+    for markup in MARKUP.finditer(html):
+        if markup.start() > position:
+            reader.add_text(html[position : markup.start()])
+        position, (_, is_end, tag, attributes) = markup.end(), markup.groups()
+        if is_end:
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), attributes)
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks, _describe_paths(list(reader.totals.values()))
 
@@ -104,9 +120,8 @@ def _describe_paths(paths: list[_Totals]) -> list[tuple]:
     ]
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple[int, str]] = []
         self.totals: dict[str, _Totals] = {}
         self._open, self._n_open = [_Element("")], Counter()
@@ -114,15 +129,15 @@ class _Reader(HTMLParser):
         self._n_link_chars = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
         elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        if tag in VOID:
+        if tag in VOID or tag in UNSEEN and attributes.endswith("/"):
             return
-        words, is_hidden = _labels(dict(attrs)) if attrs else ((), False)
+        words, is_hidden = _labels(attributes) if attributes else ((), False)
         is_furniture = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
         if tag in BLOCKS:
             self._start_block(tag, words, is_hidden, is_furniture and tag not in ("html", "body", "main"))
@@ -133,15 +148,17 @@ class _Reader(HTMLParser):
             parent = self._open[-1]
             self._push(_Element(tag, *parent[1:-1], parent.is_unseen or is_unseen))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
         if self._n_open[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open[-1].is_unseen:
+            if "&" in data:
+                data = unescape(OVERLONG_REFERENCE.sub("\ufffd", data))
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._n_open["a"] and not self._n_open["h1"]:
@@ -162,7 +179,7 @@ class _Reader(HTMLParser):
         self._parts, self._n_link_chars, self._after_break = [], 0, False
 
     def _start_block(self, tag: str, words: list[str], is_hidden: bool, is_furniture: bool) -> None:
-        self.handle_endtag("p")
+        self.end_tag("p")
         while self._open[-1].tag in ENDS.get(tag, ()):
             self._pop()
         parent = self._open[-1]
@@ -189,8 +206,9 @@ class _Reader(HTMLParser):
         return tag
 
 
-def _labels(attrs: dict[str, str | None]) -> tuple[list[str], bool]:
+def _labels(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
+    attrs = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
     is_hidden = "hidden" in attrs or bool(INVISIBLE_STYLE.search(attrs.get("style") or ""))
     return [word.lower() for word in NAME_WORDS.findall(names)], is_hidden
