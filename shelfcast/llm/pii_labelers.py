@@ -121,7 +121,7 @@ def is_valid() -> Column:
             "card": _luhn_sum(digits) % 10 == 0,
             "phone": F.length(digits).between(9, 15),
             "ssn": ~value.rlike("^000|^666|^9|-00-|-0000"),
-            "secret": F.size(F.array_distinct(F.split(value, ""))) >= 10,
+            "secret": F.when(F.size(F.array_distinct(F.split(value, ""))) < 10, False),
         }
     )
 
@@ -130,10 +130,11 @@ def votes() -> dict[str, Column]:
     """The vote of each labeler, by its name."""
     value, before = F.col("value"), F.col("before")
     has_complete_list = F.col("kind").isin("card", "name")
+    has_telling_shape = ~F.col("kind").isin("secret", "name")
     is_known = _matches(value, KNOWN)
     is_glued = before.rlike(r"[\p{L}0-9]\z|[0-9][./-]\z") | F.col("after").rlike(r"^[\p{L}0-9]|^[./-][0-9]")
     return {
-        "shape": _vote(_matches(value, SHAPES) & (F.col("kind") != "name"), ~_matches(value, SHAPES)),
+        "shape": _vote(_matches(value, SHAPES) & has_telling_shape, ~_matches(value, SHAPES)),
         "arithmetic": _vote(is_valid(), ~is_valid()),
         "gazetteer": _vote(is_known, ~is_known & has_complete_list & ~_matches(before, CUES)),
         "harmless_list": _vote(F.lit(False), _matches(value, HARMLESS)),

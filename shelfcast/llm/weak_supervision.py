@@ -61,13 +61,15 @@ def fit_weak_classifier(candidates: DataFrame, kind: str, labelers: Sequence[str
 def estimate_accuracy(votes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and each row's chance of being positive (Dawid and Skene, 1979).
 
-    Labelers are taken to err independently. Each kind has its own share of positives.
+    Labelers are taken to err independently. Each kind has its own share of positives. A lone vote has
+    nothing to agree with, so it doesn't count towards its labeler's accuracy.
     """
     accuracy, share = np.full(votes.shape[1], ACCURACY_PRIOR), np.full(kinds.max() + 1, SHARE_PRIOR)
+    shared = counts * (np.count_nonzero(votes, axis=1) > 1)
     for _ in range(200):
         positive = _logistic(_logit(share)[kinds] + votes @ _logit(accuracy))
-        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        accuracy = _smoothed(right, counts @ (votes != 0), ACCURACY_PRIOR).clip(*ACCURACY_BOUNDS)
+        right = (shared * positive) @ (votes > 0) + (shared * (1 - positive)) @ (votes < 0)
+        accuracy = _smoothed(right, shared @ (votes != 0), ACCURACY_PRIOR).clip(*ACCURACY_BOUNDS)
         positives = np.bincount(kinds, counts * positive)
         share = _smoothed(positives, np.bincount(kinds, counts), SHARE_PRIOR).clip(*SHARE_BOUNDS)
     return accuracy, positive
