@@ -4,6 +4,7 @@ Each task cuts its texts into marked words, segments the distinct ones by shared
 puts the ids back in text order. Nothing is shuffled, so a frequent word costs one lookup per batch.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfcast.llm.viterbi import PrefixViterbi
-from shelfcast.llm.words import WordwiseEncoder, offsets_of, text_slices
+from shelfcast.llm.words import TOKENISED_BYTES, encode_by_word, offsets_of, text_slices
 
 WORD_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -38,10 +39,9 @@ class PieceModel:
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _Codec(self.serialized)
-            encoder = WordwiseEncoder(_word_starts, codec.encode_words)
             for texts in batches:
-                for rows in text_slices(texts):
-                    yield encoder.encode(codec.mark_words(texts[rows]))
+                for rows in text_slices(texts, TOKENISED_BYTES):
+                    yield encode_by_word(codec.mark_words(texts[rows]), _word_starts, codec.encode_words)
 
         return encode(text.cast("string"))
 
@@ -92,18 +92,26 @@ class _Codec:
     def mark_words(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._model.normalize(text) if text else "" for text in texts.to_pylist()])
 
-    def encode_words(self, sorted_words: list[str]) -> Iterator[list[int]]:
-        unknown = self._model.unk_id()
-        for pieces in self._viterbi.segment(sorted_words):
-            ids = []
-            for piece in pieces:
-                if piece in self._ids:
-                    ids.append(self._ids[piece])
-                elif self._byte_ids:
-                    ids += [self._byte_ids[byte] for byte in piece.encode()]
-                elif ids[-1:] != [unknown]:
-                    ids.append(unknown)
-            yield ids
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        order = pc.sort_indices(words).to_numpy()
+        ids, offsets = array("i"), array("i", [0])
+        for pieces in self._viterbi.segment(words.take(order).to_numpy(zero_copy_only=False)):
+            known = list(map(self._ids.get, pieces))
+            ids.fromlist(self._with_unknown(pieces) if None in known else known)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
+
+    def _with_unknown(self, pieces: list[str]) -> list[int]:
+        """Unknown characters become their bytes or, in a model without those, one id for each run."""
+        ids = []
+        for piece in pieces:
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            elif self._byte_ids:
+                ids += [self._byte_ids[byte] for byte in piece.encode()]
+            elif ids[-1:] != [self._model.unk_id()]:
+                ids.append(self._model.unk_id())
+        return ids
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -1,11 +1,25 @@
 """Viterbi segmentation of many words at once, sharing the forward pass over common prefixes."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 UNKNOWN_PENALTY = 10.0
+MAX_REMEMBERED = 1_000_000
+
+
+class _Lazy(dict):
+    """A table that computes each entry when it is first looked up."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: str):
+        value = self[key] = self._compute(key)
+        return value
 
 
 class PrefixViterbi:
@@ -22,14 +36,16 @@ class PrefixViterbi:
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
         self._scores, self._merges = scores, merges
-        self._suffixes = {piece[start:] for piece in scores for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._may_follow = lru_cache(maxsize=1 << 17)(self._merges_into)
         self.nodes_scored = 0
+        self._forget()
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
-        """The best pieces of each word."""
-        forward, previous = [(0.0, "")], ""
+        """The best pieces of each word. Of equally good last pieces, the longer is taken."""
+        if self._n_remembered > MAX_REMEMBERED:
+            self._forget()
+        forward, previous, has_one_path = [(0.0, "", self._contexts[""][1])], "", self._merges
         for word in sorted_words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -37,39 +53,54 @@ class PrefixViterbi:
                     break
                 shared += 1
             del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(self._best_ending(word, end, forward))
+            onward = forward[-1][2]
+            for character in word[shared:]:
+                endings, onward = onward[character]
+                best_score, best_piece = -math.inf, character
+                for piece, score_after in endings:
+                    score, last_piece, _ = forward[-len(piece)]
+                    score += score_after[last_piece]
+                    if score > best_score:
+                        best_score, best_piece = score, piece
+                        if has_one_path:
+                            break
+                forward.append((best_score, best_piece, onward))
             self.nodes_scored += len(word) - shared
 
             pieces, end, previous = [], len(word), word
             while end:
-                pieces.append(forward[end][1])
-                end -= len(pieces[-1])
-            yield pieces[::-1]
-
-    def _best_ending(self, word: str, end: int, forward: list[tuple[float, str]]) -> tuple[float, str]:
-        """The score and last piece of the best path through ``word[:end]``; ties go to the longer piece."""
-        best = (-math.inf, word[end - 1])
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            score = self._scores.get(piece, self._unknown_score if start == end - 1 else None)
-            if score is None:
-                if piece not in self._suffixes:
-                    break
-                continue
-            so_far, last = forward[start]
-            if so_far + score >= best[0] and (not self._merges or self._may_follow(last, piece)):
-                best = (so_far + score, piece)
-                if self._merges:
-                    break
-        return best
+                pieces.append(piece := forward[end][1])
+                end -= len(piece)
+            pieces.reverse()
+            yield pieces
+
+    def _forget(self) -> None:
+        self._contexts, self._n_remembered = _Lazy(self._context), 0
+        self._scores_after = _Lazy(lambda piece: _Lazy(partial(self._score_after, piece)))
+
+    def _context(self, text: str) -> tuple[list[tuple[str, _Lazy]], _Lazy]:
+        """For the longest end of a prefix that begins a piece: the pieces that end there, and the next contexts."""
+        endings = [text[start:] for start in range(len(text)) if text[start:] in self._scores or start == len(text) - 1]
+        return [(piece, self._scores_after[piece]) for piece in endings], _Lazy(partial(self._extended, text))
+
+    def _extended(self, text: str, character: str) -> tuple:
+        text, self._n_remembered = text + character, self._n_remembered + 1
+        while len(text) > 1 and text not in self._beginnings:
+            text = text[1:]
+        return self._contexts[text]
+
+    def _score_after(self, piece: str, last_piece: str) -> float:
+        self._n_remembered += 1
+        if self._merges and self._merged(last_piece + piece) != ([last_piece, piece] if last_piece else [piece]):
+            return -math.inf
+        return self._scores.get(piece, self._unknown_score)
 
-    def _merges_into(self, first: str, second: str) -> bool:
-        symbols = list(first + second)
+    def _merged(self, text: str) -> list[str]:
+        symbols = list(text)
         while len(symbols) > 1:
             ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if max(ranks) == -math.inf:
+            if (best := max(ranks)) == -math.inf:
                 break
-            at = ranks.index(max(ranks))
+            at = ranks.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([first, second] if first else [second])
+        return symbols

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+# Tokenising takes larger slices, because it handles each distinct word of a slice only once.
+TOKENISED_BYTES = 16 << 20
 REMEMBERED_BYTES = 64 << 20
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
@@ -65,6 +67,26 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), offsets_of(lengths))
 
 
+def encode_by_word(
+    texts: pa.Array,
+    word_starts: Callable[[np.ndarray], np.ndarray],
+    encode_words: Callable[[pa.Array], pa.ListArray],
+) -> pa.ListArray:
+    """The token ids of each text, from those of its distinct words. A null text has none.
+
+    ``word_starts`` maps UTF-8 bytes to positions that no token can straddle.
+    """
+    texts = texts.fill_null("").cast(pa.large_binary())
+    data, text_offsets = b"".join(texts.to_pylist()), offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[word_starts(np.frombuffer(data, np.uint8))] = is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    words = words.dictionary_encode()
+    ids = encode_words(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+
+
 class WordwiseEncoder:
     """Tokenises texts by encoding each distinct word once, with a bounded memory of earlier words.
 
