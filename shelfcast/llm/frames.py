@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import new_folder
 
+# The most 64-bit words in a broadcast Bloom filter: enough for tens of millions of keys.
+MAX_FILTER_WORDS = 1 << 21
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -24,6 +27,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``keys``, and few others, found without a shuffle.
+
+    This spares a join the shuffling of wide rows that it would discard. The Bloom filter has a bounded
+    size; with more keys than it suits, it only lets more rows through. ``keys`` is read twice.
+    """
+    n_words = min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(xxhash64({key}) >> 18, {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {shift} & 63))" for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def in_tiles(rows: DataFrame, key: str, is_guest: Column, home_blocks: Column, guest_blocks: Column):
     """Split the pairs of each group over tiles of two blocks, so that no task holds a whole group.
 

@@ -14,17 +14,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
+from statistics import multimode
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.frames import in_tiles, stored
+from shelfcast.llm.frames import in_tiles, likely_among, stored
 from shelfcast.llm.shingles import (
     N_MINHASHES,
     MinHasher,
@@ -33,7 +34,7 @@ from shelfcast.llm.shingles import (
     shingle_sets,
     similar_pairs,
 )
-from shelfcast.session import broadcast_if_small, checkpoint
+from shelfcast.session import checkpoint
 
 SHINGLES_PER_SLOT = 1024
 
@@ -178,24 +179,18 @@ def _in_shared_nodes(members: DataFrame) -> DataFrame:
 
 
 def _hub_groups(members: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Bounded groups of a hub and documents that keep meeting it.
+    """Each hub as an ``anchor``, with the documents that keep meeting it as its guests.
 
     A node's hub is the member with the most company over all its nodes: the most typical near copy.
     """
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     hubs = members.join(company, "doc_id").groupBy("node")
-    hubs = hubs.agg(F.max(F.struct("company", F.col("doc_id").alias("hub"))).alias("top"))
-    met = members.join(hubs.select("node", "top.*"), "node").where("doc_id != hub")
-    met = met.groupBy("doc_id", "slots", "company", "hub").count()
-    often = met.where(F.col("count") >= settings.n_trees / 3).groupBy("doc_id", "slots")
-    followers = checkpoint(often.agg(F.max(F.struct("company", "hub"))["hub"].alias("hub")))
-
-    chunks = followers.groupBy("hub").agg(F.ceil(F.sum("slots") / settings.leaf_slots).alias("n_chunks"))
-    chunk = F.pmod(F.xxhash64("doc_id"), "n_chunks")
-    following = followers.join(chunks, "hub").select(F.xxhash64("hub", chunk), "doc_id", F.lit(False))
-    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
-    leading = chunks.withColumn("chunk", every_chunk).select(F.xxhash64("hub", "chunk"), "hub", F.lit(True))
-    return following.union(leading).toDF("group", "doc_id", "is_hub")
+    top = F.struct("company", F.col("doc_id").alias("anchor"), F.col("slots").alias("hub_slots"))
+    met = members.join(hubs.agg(F.max(top).alias("hub")), "node").where("doc_id != hub.anchor")
+    often = met.groupBy("doc_id", "slots", "hub").count().where(F.col("count") >= settings.n_trees / 3)
+    followers = often.groupBy("doc_id", "slots").agg(F.max("hub").alias("hub"))
+    both = "stack(2, doc_id, slots, true, hub.anchor, hub.hub_slots, false) AS (doc_id, slots, is_guest)"
+    return followers.selectExpr("hub.anchor", both)
 
 
 def _leaves(members: DataFrame, links: DataFrame, originals: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -223,69 +218,75 @@ def _leaves(members: DataFrame, links: DataFrame, originals: DataFrame, settings
 
 
 def _likely_groups(leaves: DataFrame, originals: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Compare all signatures within each leaf, and group the documents that look alike."""
-    core_slots = F.col("core.slots")
-    tiles = in_tiles(
-        leaves.join(originals.select("doc_id", "signature"), "doc_id"),
-        key="doc_id",
-        is_guest=F.col("root") == F.col("core.root"),
-        home_blocks=F.ceil(F.col("others") / settings.leaf_slots),
-        guest_blocks=F.when(core_slots > settings.leaf_slots, F.ceil(core_slots / settings.leaf_slots))
-        .otherwise(0),
-    )
-    tile = F.xxhash64("node", "low_block", "high_block").alias("tile")
-    tiles = tiles.select(tile, "doc_id", "root", "signature").repartition("tile")
+    """Compare all signatures within each leaf, and gather the documents that look alike.
+
+    A group's ``anchor`` is its commonest root, so that the many leaves which find it agree on a name.
+    """
+    members = leaves.join(originals.select("doc_id", "signature"), "doc_id")
+    members = members.withColumn("is_guest", F.col("root") == F.col("core.root"))
+    tiles = _tiles(members, "node", F.col("others"), F.col("core.slots"), settings)
+    tiles = tiles.select("tile", "doc_id", "root", "slots", "signature").repartition("tile")
     screen = partial(_screen_tiles, least_agreement=settings.least_agreement)
-    groups = tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(screen, "doc_ids array<long>")
-    members = F.explode("doc_ids").alias("doc_id")
-    return groups.distinct().select(F.xxhash64("doc_ids").alias("group"), members, F.lit(False).alias("is_hub"))
+    schema = "anchor long, doc_id long, slots long, is_guest boolean"
+    return tiles.sortWithinPartitions("tile").mapInArrow(screen, schema)
+
+
+def _tiles(members: DataFrame, key: str, home_slots: Column, guest_slots: Column, settings: ChosenPath):
+    """The members of each ``key`` in tiles of bounded size; guests need not meet each other."""
+    home_blocks, guest_blocks = (F.ceil(slots / settings.leaf_slots) for slots in (home_slots, guest_slots))
+    guest_blocks = F.when(guest_blocks > 1, guest_blocks).otherwise(0)
+    tiles = in_tiles(members, "doc_id", F.col("is_guest"), home_blocks, guest_blocks)
+    return tiles.withColumn("tile", F.xxhash64(key, "low_block", "high_block"))
 
 
 def _screen_tiles(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    groups = []
-    for _, tile in groupby(rows, itemgetter(0)):
-        _, doc_ids, roots, signatures = zip(*tile)
-        left, right = agreeing_pairs(signatures, least_agreement)
-        if len(left):
-            doc_ids, roots = np.array(doc_ids), np.array(roots)
-            apart = roots[left] != roots[right]
+    def alike() -> Iterator[tuple[int, int, int, bool]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, tile in groupby(rows, itemgetter(0)):
+            _, doc_ids, roots, slots, signatures = zip(*tile)
+            left, right = agreeing_pairs(signatures, least_agreement)
+            apart = np.take(roots, left) != np.take(roots, right)
             group = local_roots(len(doc_ids), left[apart], right[apart])
-            groups += [doc_ids[group == first] for first in np.flatnonzero(np.bincount(group) > 1)]
-        if len(groups) >= 1000:
-            yield pa.record_batch({"doc_ids": groups})
-            groups = []
-    if groups:
-        yield pa.record_batch({"doc_ids": groups})
+            for first in np.flatnonzero(np.bincount(group) > 1):
+                members = np.flatnonzero(group == first)
+                anchor = min(multimode(roots[member] for member in members))
+                yield from ((anchor, doc_ids[at], slots[at], roots[at] == anchor) for at in members)
+
+    return _batches(alike(), ["anchor", "doc_id", "slots", "is_guest"])
 
 
 def _confirmed_links(groups: DataFrame, docs: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Compare whole sets within each group; link each document to the first one it is connected to.
+    """Compare whole sets within each anchor's group, and link each document to a ``root`` connected to it.
 
-    A text travels once per group, not once per pair, and a group returns fewer links than members.
+    That root is the anchor wherever it can be. A text travels once per tile, not once per pair or per
+    tree, and a tile returns fewer links than it has members.
     """
-    groups = checkpoint(groups)
-    texts = docs.join(broadcast_if_small(groups, groups.count()), "doc_id").repartition("group")
-    texts = texts.sortWithinPartitions("group", F.desc("is_hub"), "doc_id", "version")
-    return checkpoint(texts.mapInArrow(partial(_confirm_groups, settings=settings), "doc_id long, root long"))
+    groups = checkpoint(groups.distinct())
+    guest_slots = F.sum(F.col("slots") * F.col("is_guest").cast("int"))
+    sizes = groups.groupBy("anchor").agg((F.sum("slots") - guest_slots).alias("home"), guest_slots.alias("guests"))
+    tiles = _tiles(groups.join(sizes, "anchor"), "anchor", F.col("home"), F.col("guests"), settings)
+    texts = likely_among(docs, groups, "doc_id").join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
+    texts = texts.repartition("tile").sortWithinPartitions("tile", F.expr("doc_id != anchor"), "doc_id", "version")
+    return checkpoint(texts.mapInArrow(partial(_confirm_tiles, settings=settings), "doc_id long, root long"))
 
 
-def _confirm_groups(batches: Iterator[pa.RecordBatch], settings: ChosenPath) -> Iterator[pa.RecordBatch]:
+def _confirm_tiles(batches: Iterator[pa.RecordBatch], settings: ChosenPath) -> Iterator[pa.RecordBatch]:
+    threshold = Fraction(settings.threshold).limit_denominator(1_000_000)
+
     def rows() -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             sets = shingle_sets(batch["text"], settings.shingle_words)
-            yield from zip(batch["group"].to_pylist(), batch["doc_id"].to_pylist(), sets)
+            yield from zip(batch["tile"].to_pylist(), batch["doc_id"].to_pylist(), sets)
 
-    threshold = Fraction(settings.threshold).limit_denominator(1_000_000)
-    links = {"doc_id": [], "root": []}
-    for _, group in groupby(rows(), itemgetter(0)):
-        sets = {doc_id: shingles for _, doc_id, shingles in group}
-        doc_ids = np.array(list(sets))
-        roots = doc_ids[local_roots(len(sets), *similar_pairs(list(sets.values()), threshold))]
-        links["doc_id"] += doc_ids[roots != doc_ids].tolist()
-        links["root"] += roots[roots != doc_ids].tolist()
-        if len(links["root"]) >= 10_000:
-            yield pa.record_batch(links)
-            links = {"doc_id": [], "root": []}
-    if links["root"]:
-        yield pa.record_batch(links)
+    def links() -> Iterator[tuple[int, int]]:
+        for _, tile in groupby(rows(), itemgetter(0)):
+            doc_ids, sets = zip(*{doc_id: shingles for _, doc_id, shingles in tile}.items())
+            roots = local_roots(len(sets), *similar_pairs(sets, threshold))
+            yield from ((doc_ids[at], doc_ids[root]) for at, root in enumerate(roots) if at != root)
+
+    return _batches(links(), ["doc_id", "root"])
+
+
+def _batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(rows, 10_000):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk))), names)
