@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.frames import join_totals
 from shelfcast.session import checkpoint
 
 
@@ -38,14 +39,14 @@ def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return edges.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    return join_totals(edges, parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each vertex, and all its lower neighbours, to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
+    return join_totals(edges, lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

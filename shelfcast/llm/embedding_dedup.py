@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.frames import in_tiles, stored
+from shelfcast.llm.frames import in_tiles, join_totals, stored
+from shelfcast.session import spread
+
+TILE_KEY = ["space", "cell", "low_block", "high_block"]
 
 # Distances come from square roots of rounded cosines, so boundaries are widened by this much.
 DISTANCE_SLACK = 1e-6
@@ -45,7 +48,7 @@ def embedding_duplicates(
 
     cells = _cells(_pivots(originals, max_pivots), radius=math.sqrt(2 - 2 * threshold))
     tiles = _tiles(stored(originals.withColumn("cells", cells), "cells"), block_rows)
-    joined = tiles.groupBy("space", "cell", "low_block", "high_block").applyInArrow(
+    joined = spread(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(
         lambda tile: _join_tile(tile, threshold), "id long, n_links long, root long"
     )
     joined = stored(joined, "links")
@@ -128,7 +131,7 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(F.count_if(~F.col("is_guest")) / block_rows).alias("home_blocks"),
         F.ceil(F.count_if("is_guest") / block_rows).alias("guest_blocks"),
     )
-    members = members.join(sizes.where("home_blocks > 0"), ["space", "cell"])
+    members = join_totals(members, sizes.where("home_blocks > 0"), ["space", "cell"])
     tiles = in_tiles(members, "id", F.col("is_guest"), F.col("home_blocks"), F.col("guest_blocks"))
     return tiles.drop("is_guest", "home_blocks", "guest_blocks")
 

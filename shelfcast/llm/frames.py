@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import new_folder
+from shelfcast.session import new_folder, shuffle_partitions
 
 # The most 64-bit words in a broadcast Bloom filter: enough for tens of millions of keys.
 MAX_FILTER_WORDS = 1 << 21
@@ -27,6 +27,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join each row to an aggregate of its key, in such a way that Spark can split a hot key.
+
+    Adaptive execution splits skewed joins only if both sides come straight from a shuffle. Coalescing
+    makes the aggregate forget how it is partitioned, so that its one row per key is shuffled afresh.
+    """
+    return rows.join(totals.coalesce(shuffle_partitions(rows.sparkSession)), keys, how)
+
+
 def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` is in ``keys``, and few others, found without a shuffle.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.frames import in_tiles, likely_among, stored
+from shelfcast.llm.frames import in_tiles, join_totals, likely_among, stored
 from shelfcast.llm.shingles import (
     N_MINHASHES,
     MinHasher,
@@ -175,7 +175,7 @@ def _descend(members: DataFrame, settings: ChosenPath) -> DataFrame:
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with more than one, and the node's ``size``."""
     sizes = members.groupBy("node").agg(F.count("*").alias("size"))
-    return members.join(sizes.where("size > 1"), "node")
+    return join_totals(members, sizes.where("size > 1"), "node")
 
 
 def _hub_groups(members: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -186,7 +186,7 @@ def _hub_groups(members: DataFrame, settings: ChosenPath) -> DataFrame:
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     hubs = members.join(company, "doc_id").groupBy("node")
     top = F.struct("company", F.col("doc_id").alias("anchor"), F.col("slots").alias("hub_slots"))
-    met = members.join(hubs.agg(F.max(top).alias("hub")), "node").where("doc_id != hub.anchor")
+    met = join_totals(members, hubs.agg(F.max(top).alias("hub")), "node").where("doc_id != hub.anchor")
     often = met.groupBy("doc_id", "slots", "hub").count().where(F.col("count") >= settings.n_trees / 3)
     followers = often.groupBy("doc_id", "slots").agg(F.max("hub").alias("hub"))
     both = "stack(2, doc_id, slots, true, hub.anchor, hub.hub_slots, false) AS (doc_id, slots, is_guest)"
@@ -207,7 +207,7 @@ def _leaves(members: DataFrame, links: DataFrame, originals: DataFrame, settings
         nodes = connected.groupBy("node").agg(
             F.max(F.struct("slots", "root")).alias("core"), (F.sum("slots") - F.max("slots")).alias("others")
         )
-        unfinished = checkpoint(members.join(nodes.where("others > 0"), "node"))
+        unfinished = checkpoint(join_totals(members, nodes.where("others > 0"), "node"))
         is_crowded = (F.col("others") > settings.leaf_slots) & F.lit(depth < settings.max_depth)
         leaves.append(unfinished.where(~is_crowded))
         crowded = unfinished.where(is_crowded).drop("core", "others")
@@ -264,7 +264,7 @@ def _confirmed_links(groups: DataFrame, docs: DataFrame, settings: ChosenPath) -
     groups = checkpoint(groups.distinct())
     guest_slots = F.sum(F.col("slots") * F.col("is_guest").cast("int"))
     sizes = groups.groupBy("anchor").agg((F.sum("slots") - guest_slots).alias("home"), guest_slots.alias("guests"))
-    tiles = _tiles(groups.join(sizes, "anchor"), "anchor", F.col("home"), F.col("guests"), settings)
+    tiles = _tiles(join_totals(groups, sizes, "anchor"), "anchor", F.col("home"), F.col("guests"), settings)
     texts = likely_among(docs, groups, "doc_id").join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
     texts = texts.repartition("tile").sortWithinPartitions("tile", F.expr("doc_id != anchor"), "doc_id", "version")
     return checkpoint(texts.mapInArrow(partial(_confirm_tiles, settings=settings), "doc_id long, root long"))
