@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from shelfcast.session import broadcast_if_small, checkpoint, shuffle_partitions
 
 BLOCK_KEY = ["segment_no", "block"]
-BLOCKS_PER_TASK = 2
+BLOCKS_PER_TASK = 16
 BYTES_PER_BATCH = 1 << 22
 ROWS_PER_BATCH = 128
 
+PackedMap = Callable[[Iterator[dict]], Iterator[dict]]
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -63,6 +65,26 @@ class Blocking:
     def partition(self, df: DataFrame) -> DataFrame:
         return df.repartition(self.n_partitions, *BLOCK_KEY)
 
+    def gather(
+        self, per_block: DataFrame, key: Sequence[str], combine: PackedMap, schema: str, fan_in: int
+    ) -> DataFrame:
+        """Bring the rows of each ``key`` to one task, in block order and at most ``fan_in`` of them.
+
+        Until they are that few, ``combine`` turns each run with equal ``key`` and ``sum_no`` into one
+        row, in as many shuffles as the largest segment needs.
+        """
+        n_partitions = min(self.n_partitions, shuffle_partitions(per_block.sparkSession))
+        blocks_per_sum = fan_in
+        while True:
+            grouped = (
+                per_block.withColumn("sum_no", F.expr(f"block DIV {blocks_per_sum}"))
+                .repartition(n_partitions, *key, "sum_no")
+                .sortWithinPartitions(*key, "block")
+            )
+            if blocks_per_sum >= self.most_blocks:
+                return grouped
+            per_block, blocks_per_sum = map_packed(grouped, combine, schema), blocks_per_sum * fan_in
+
 
 def input_array(columns: Iterable[str]) -> Column:
     """The columns as the array ``inputs``, which reaches a task far faster than they would singly."""
@@ -74,9 +96,7 @@ def input_matrix(block: pa.Table, n_inputs: int) -> np.ndarray:
     return pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), n_inputs).T
 
 
-def map_packed(
-    df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
-) -> DataFrame:
+def map_packed(df: DataFrame, function: PackedMap, schema: str) -> DataFrame:
     """Stream each partition's rows, which hold whole blocks or histograms, through a generator."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -13,14 +13,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType, StructField, StructType
 
 from shelfcast.functions.metrics import pooled_rmse
-from shelfcast.learning.blocks import BLOCK_KEY, Blocking, input_array, input_matrix
-from shelfcast.learning.trees import start_scores
+from shelfcast.learning.blocks import BLOCK_KEY, Blocking, input_array
+from shelfcast.learning.forest import Forest
 from shelfcast.session import checkpoint
 
 ROWS_PER_BLOCK = 100_000
@@ -37,7 +36,7 @@ def predict(
 
     The forecast is null where the row's segment has no model.
     """
-    inputs = _numeric_columns(rows)
+    inputs = numeric_columns(rows)
 
     def score(block: pa.Table, trees: pa.Table) -> pa.Table:
         final = deque(_scores_by_round(block, inputs, trees), maxlen=1)
@@ -46,7 +45,7 @@ def predict(
         return block.select(keep).append_column("forecast", forecast).append_column("n_trees", n_trees)
 
     schema = StructType([*rows.select(*keep).schema, StructField("forecast", DoubleType())])
-    _, blocks = _with_trees(rows, models, by, keep, rows_per_block)
+    _, blocks = with_trees(rows, models, by, keep, rows_per_block)
     return blocks.applyInArrow(score, schema.add("n_trees", "integer"))
 
 
@@ -54,7 +53,7 @@ def validation_curve(
     rows: DataFrame, models: DataFrame, by: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Per segment and ``tree_no``, the RMSE against ``sales`` of the model cut off there."""
-    inputs = _numeric_columns(rows)
+    inputs = numeric_columns(rows)
 
     def measure(block: pa.Table, trees: pa.Table) -> pa.Table:
         sales = block["sales"].to_numpy()
@@ -67,7 +66,7 @@ def validation_curve(
             .append_column("squares", pa.array(squares, pa.float64()))
         )
 
-    blocking, blocks = _with_trees(rows, models, by, ["sales"], rows_per_block)
+    blocking, blocks = with_trees(rows, models, by, ["sales"], rows_per_block)
     return (
         blocks.applyInArrow(measure, "segment_no long, tree_no int, n_rows long, squares double")
         .join(blocking.segments, "segment_no")
@@ -77,7 +76,7 @@ def validation_curve(
 
 
 def gain_shares(models: DataFrame, by: Sequence[str], inputs: Sequence[str]) -> DataFrame:
-    """Rank all inputs of each fitted model by their share of its split gain; unused ones have 0."""
+    """Rank all inputs of each model by their share of its split gain. Ties, such as unused ones, rank alike."""
     splits = (
         models.select(*by, F.inline(F.arrays_zip("nodes.feature", "gains")).alias("feature", "gain"))
         .dropna(subset="feature")
@@ -91,25 +90,38 @@ def gain_shares(models: DataFrame, by: Sequence[str], inputs: Sequence[str]) ->
         .withColumns(
             {
                 "gain_share": F.coalesce(F.try_divide("gain", F.sum("gain").over(model)), F.lit(0.0)),
-                "rank": F.row_number().over(model.orderBy(F.desc("gain"), "feature")),
+                "rank": F.rank().over(model.orderBy(F.desc("gain"))),
             }
         )
     )
 
 
-def _numeric_columns(rows: DataFrame) -> list[str]:
+def plain_trees(models: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Just ``by``, ``tree_no`` and ``nodes``: the shape of ``store_models``, in which scores start at 0.
+
+    A model that starts from its ``start_inputs`` would score wrongly in that shape, and is refused.
+    """
+    if "start_inputs" in models.columns and not models.where("size(start_inputs) > 0").isEmpty():
+        raise ValueError("these models need their start_inputs; refit without any to save the trees alone")
+    return models.select(*by, "tree_no", "nodes")
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that a tree may split on."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
 
 
-def _with_trees(
+def with_trees(
     rows: DataFrame, models: DataFrame, by: Sequence[str], keep: Sequence[str], rows_per_block: int
 ) -> tuple[Blocking, PandasCogroupedOps]:
+    """Each block of rows together with its segment's trees, and their ``node_rows`` if they have them."""
     carried = dict.fromkeys(["id", *by, *keep])
-    rows = checkpoint(rows.select(*carried, input_array(_numeric_columns(rows))))
+    rows = checkpoint(rows.select(*carried, input_array(numeric_columns(rows))))
     blocking = Blocking.measure(rows, by, rows_per_block)
     if "start_inputs" not in models.columns:
         models = models.withColumn("start_inputs", F.array().cast("array<string>"))
-    trees = models.select(*by, "tree_no", "nodes", "start_inputs").join(blocking.segments, list(by))
+    needed = [name for name in ("tree_no", "nodes", "start_inputs", "node_rows") if name in models.columns]
+    trees = models.select(*by, *needed).join(blocking.segments, list(by))
     # Both sides take their keys from the same segment table; new names tell them apart.
     copies = blocking.replicate(trees).toDF(*trees.columns, "block")
     blocks = blocking.partition(blocking.assign(rows))
@@ -120,24 +132,8 @@ def _scores_by_round(block: pa.Table, inputs: list[str], trees: pa.Table) -> Ite
     """The rows' scores after each tree in turn."""
     if len(trees) == 0:
         return
-    trees = trees.sort_by("tree_no")
-    nodes = pc.list_flatten(trees["nodes"]).combine_chunks()
-    if lacking := set(nodes.field("feature").unique().drop_null().to_pylist()) - set(inputs):
-        raise ValueError(f"the rows lack the model's inputs {sorted(lacking)}")
-    position = pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(-1).to_numpy()
-    threshold, value = (nodes.field(name).fill_null(0.0).to_numpy() for name in ("threshold", "leaf_value"))
-    left, right = (nodes.field(name).fill_null(0).to_numpy() for name in ("left_node", "right_node"))
-    null_left = nodes.field("null_left").fill_null(False).to_numpy(zero_copy_only=False)
-    sizes = pc.list_value_length(trees["nodes"]).to_numpy()
-
-    matrix = input_matrix(block, len(inputs))
-    scores = start_scores(matrix[[inputs.index(name) for name in trees["start_inputs"][0].as_py()]])
-    for root in np.cumsum(sizes) - sizes:
-        node = np.full(len(block), root)
-        while (walking := np.flatnonzero(position[node] >= 0)).size:
-            at = node[walking]
-            seen = matrix[position[at], walking]
-            goes_left = np.where(np.isnan(seen), null_left[at], seen <= threshold[at])
-            node[walking] = root + np.where(goes_left, left[at], right[at])
-        scores = scores + value[node]
+    forest = Forest(trees, block, inputs)
+    scores = forest.start
+    for root in forest.roots:
+        scores = scores + forest.value[forest.leaves(root)]
         yield scores

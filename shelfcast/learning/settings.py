@@ -1,9 +1,8 @@
 """What a boosted model reads and how it is fitted."""
 
 import hashlib
-import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 TWEEDIE_POWER = 1.1
 
@@ -15,7 +14,7 @@ class BoostSettings:
     ``max_bins`` of None tries a split at every distinct value, which suits whole-number inputs
     only. With ``start_inputs``, a row's forecast starts at the mean of those inputs instead of at
     1, so the trees need only learn departures from its recent level. ``rows_per_block`` sizes the
-    work of a task and has no effect on the model beyond rounding.
+    work of a task; it can move a bin edge by about a thousandth of the rows, and nothing else.
     """
 
     rounds: int = 1400
@@ -41,15 +40,10 @@ class BoostSettings:
         if min(self.rounds, self.patience, self.min_leaf_rows) < 1 or self.max_leaves < 2:
             raise ValueError("a model needs a round, patience, a row per leaf and two leaves")
 
-    @property
-    def depth(self) -> int:
-        """Trees grow a whole level at a time, until they could hold ``max_leaves``."""
-        return math.ceil(math.log2(self.max_leaves))
-
     @property
     def fingerprint(self) -> str:
         """Names the folder of a run, so that it never resumes from models fitted another way."""
-        return hashlib.sha256(repr(replace(self, rows_per_block=1)).encode()).hexdigest()[:10]
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:10]
 
 
 # A few small trees on top of each series' recent level: seconds instead of hours.
@@ -60,7 +54,6 @@ QUICK = BoostSettings(
     min_leaf_rows=100,
     max_bins=32,
     start_inputs=("rm_14", "rm_30", "rm_60"),
-    rows_per_block=50_000,
 )
 
 

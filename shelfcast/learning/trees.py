@@ -1,12 +1,12 @@
-"""The arithmetic of boosting inside a task: a block's gradient sums, and splits from their total."""
+"""What a block of rows adds to the growing of a tree: sums of gradients and errors."""
 
 import math
 from collections.abc import Sequence
-from typing import TypedDict
+from typing import NamedTuple, TypedDict
 
 import numpy as np
 
-from shelfcast.learning.settings import BoostSettings, ModelSpec
+from shelfcast.learning.settings import ModelSpec
 
 # Added to a starting level, so that a series without recent sales still has a finite score.
 START_FLOOR = 0.03
@@ -35,6 +35,7 @@ class Block(TypedDict):
     inputs: dict[str, int]  # each input's row in ``bins``
     bins: np.ndarray
     n_bins: int
+    edges: list[np.ndarray]  # per input, the greatest value of each bin
     complete: dict[tuple[str, ...], np.ndarray]  # per set of inputs, where none is null
     sales: np.ndarray
     is_train: np.ndarray
@@ -42,7 +43,29 @@ class Block(TypedDict):
     days_before: np.ndarray  # how many earlier slots belong to the same series
     row_hash: np.ndarray
     start: np.ndarray  # scores before the first tree
-    scores: dict[int, np.ndarray]  # per variant, scores as of the last fold
+
+
+class Request(NamedTuple):
+    """What a model with ``n_trees`` finished asks of its blocks: histograms of some growing ``leaves``."""
+
+    n_trees: int
+    recent: list[np.ndarray]  # the newest finished trees, which stored scores may not include yet
+    growing: np.ndarray
+    leaves: np.ndarray
+
+
+class Sums(NamedTuple):
+    """The answer to a ``Request``. Errors are measured only when a new tree begins."""
+
+    histogram: np.ndarray  # by layer, input, leaf and bin
+    errors: np.ndarray  # rows and squared error of the train days, then of the valid days
+
+
+class Scores(NamedTuple):
+    """The scores of a model's train rows and then its valid rows, after ``n_trees``."""
+
+    n_trees: int
+    values: np.ndarray
 
 
 def new_leaves(first: int, depth: int, values: Sequence[float]) -> np.ndarray:
@@ -79,30 +102,71 @@ class BlockView:
     forecast steps share one copy of the data.
     """
 
-    def __init__(self, block: Block, variant: int, spec: ModelSpec):
+    def __init__(self, block: Block, spec: ModelSpec, scores: Scores | None = None):
         self.block, self.spec = block, spec
-        n_rows = len(block["sales"])
         columns = np.array([block["inputs"][name] for name in spec.all_inputs])
         delays = np.repeat([0, spec.delay], [len(spec.inputs), len(spec.delayed)])
-        self.offsets = columns * n_rows - delays
+        self.offsets = columns * len(block["sales"]) - delays
         self.bins = block["bins"].ravel()
-        folded = block["scores"]
-        self.scores = folded[variant] if variant in folded else np.roll(block["start"], spec.delay)
         usable = (
             block["complete"][spec.inputs]
             & np.roll(block["complete"][spec.delayed], spec.delay)
             & (block["days_before"] >= spec.delay)
         )
-        self.is_train, self.is_valid = usable & block["is_train"], usable & block["is_valid"]
-
-    def sampled_rows(self, tree_no: int) -> np.ndarray:
-        """A tree's share of the train rows, drawn from their hashed keys and not their places."""
-        settings = self.spec.settings
-        odd = np.random.default_rng([settings.seed, tree_no]).integers(2**64, dtype="u8") | np.uint64(1)
-        drawn = self.block["row_hash"] * odd <= int(settings.row_fraction * 2**64) - 1
-        return np.flatnonzero(self.is_train & drawn)
-
-    def leaves(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        train, valid = (np.flatnonzero(usable & block[role]) for role in ("is_train", "is_valid"))
+        self.rows, self.n_train = np.concatenate([train, valid]), len(train)
+        self.sales, self.row_hash = block["sales"][self.rows], block["row_hash"][train]
+        self.scores = scores or Scores(0, block["start"][self.rows - spec.delay])
+        self._sample_of = None
+
+    def catch_up(self, request: Request) -> Scores:
+        """Add the finished trees that the scores still lack."""
+        values = self.scores.values
+        for tree in request.recent[len(request.recent) - request.n_trees + self.scores.n_trees :]:
+            values = values + tree["value"].take(self._walk(tree, self.rows))
+        self.scores = Scores(request.n_trees, values)
+        return self.scores
+
+    def measure(self, request: Request) -> Sums:
+        self.catch_up(request)
+        errors = np.zeros(4)
+        if len(request.growing) == 1:
+            train, valid = np.split(np.square(np.exp(self.scores.values) - self.sales), [self.n_train])
+            errors[:] = len(train), train.sum(), len(valid), valid.sum()
+        return Sums(self._histogram(request), errors)
+
+    def _histogram(self, request: Request) -> np.ndarray:
+        tree_no, n_leaves, n_bins = request.n_trees + 1, len(request.leaves), self.block["n_bins"]
+        offsets = self.offsets[sampled_inputs(self.spec, tree_no)]
+        sums = np.zeros((len(offsets), n_leaves * n_bins), complex)
+        counts = np.zeros(sums.shape)
+        if n_leaves:
+            rows, pairs = self._sample(tree_no)
+            first_cell = np.full(len(request.growing), -1)
+            first_cell[request.leaves] = np.arange(n_leaves) * n_bins
+            first_cell = first_cell.take(self._walk(request.growing, rows))
+            asked = np.flatnonzero(first_cell >= 0)
+            rows, pairs, first_cell = rows[asked], pairs[asked], first_cell[asked]
+            for at, offset in enumerate(offsets):
+                cells = first_cell + self.bins.take(rows + offset)
+                np.add.at(sums[at], cells, pairs)
+                counts[at] = np.bincount(cells, minlength=n_leaves * n_bins)
+        return np.stack([sums.real, sums.imag, counts]).reshape(3, len(offsets), n_leaves, n_bins)
+
+    def _sample(self, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """A tree's share of the train rows, drawn from their hashed keys and not their places.
+
+        Their gradient and hessian come as the halves of a complex number, to be added in one sweep.
+        """
+        if self._sample_of != tree_no:
+            settings = self.spec.settings
+            odd = np.random.default_rng([settings.seed, tree_no]).integers(2**64, dtype="u8") | np.uint64(1)
+            drawn = np.flatnonzero(self.row_hash * odd <= int(settings.row_fraction * 2**64) - 1)
+            gradient, hessian = _derivatives(self.sales[drawn], self.scores.values[drawn], settings.power)
+            self._sample_of, self._sampled = tree_no, (self.rows[drawn], gradient + 1j * hessian)
+        return self._sampled
+
+    def _walk(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The position of the leaf that each row reaches."""
         offsets, last_bins, lefts = self.offsets[tree["input"]], tree["bin"], tree["left"]
         node = np.zeros(len(rows), "i8")
@@ -110,82 +174,8 @@ class BlockView:
             node = lefts.take(node) + (self.bins.take(offsets.take(node) + rows) > last_bins.take(node))
         return node
 
-    def leaf_values(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return tree["value"].take(self.leaves(tree, rows))
-
-    def histogram(self, trees: list[np.ndarray], tree_no: int, depth: int) -> np.ndarray:
-        """Gradient, hessian and row count by input, open leaf of the last tree, and bin."""
-        *finished, growing = trees
-        n_open, n_bins = np.count_nonzero(growing["depth"] == depth), self.block["n_bins"]
-        rows = self.sampled_rows(tree_no)
-        leaf = self.leaves(growing, rows) - (len(growing) - n_open)
-        rows, first_cell = rows[leaf >= 0], leaf[leaf >= 0] * n_bins
-
-        scores = self.scores[rows]
-        for tree in finished:
-            scores += self.leaf_values(tree, rows)
-        gradient, hessian = _derivatives(self.block["sales"][rows], scores, self.spec.settings.power)
-
-        # As the two halves of a complex number, gradient and hessian are added in one sweep.
-        pairs = gradient + 1j * hessian
-        offsets = self.offsets[sampled_inputs(self.spec, tree_no)]
-        sums = np.zeros((len(offsets), n_open * n_bins), complex)
-        counts = np.zeros(sums.shape)
-        for at, offset in enumerate(offsets):
-            cells = first_cell + self.bins.take(rows + offset)
-            np.add.at(sums[at], cells, pairs)
-            counts[at] = np.bincount(cells, minlength=n_open * n_bins)
-        return np.stack([sums.real, sums.imag, counts]).reshape(3, len(offsets), n_open, n_bins)
-
-
-def grow(tree: np.ndarray, sums: np.ndarray, inputs: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    """Split the open leaves where that gains most, given their histogram over all blocks.
-
-    Train rows have no nulls, so at scoring time a null goes the way that most of them went.
-    """
-    _, _, n_open, n_bins = sums.shape
-    if n_open == 0:
-        return tree
-    tree = tree.copy()
-    left = sums.cumsum(axis=3)
-    whole = left[..., -1:]
-    right = whole - left
-    if len(tree) == 1:
-        tree["value"] = _leaf_value(whole[:, 0, 0, 0], settings)
-    smaller = np.minimum(left, right)
-    allowed = (smaller[HESSIAN] >= settings.min_leaf_hessian) & (smaller[COUNT] >= settings.min_leaf_rows)
-    gains = np.where(allowed, _loss_drop(left) + _loss_drop(right) - _loss_drop(whole), -np.inf)
-    gains = gains.transpose(1, 0, 2).reshape(n_open, -1)
-    gain = gains.max(axis=1)
-
-    room = settings.max_leaves - (len(tree) + 1) // 2 if tree["depth"][-1] < settings.depth else 0
-    strongest = np.argsort(-gain, kind="stable")[:room]
-    leaf = np.sort(strongest[gain[strongest] > settings.min_gain])
-    at, last_bin = np.divmod(gains[leaf].argmax(axis=1), n_bins)
-    sides = np.stack([left[:, at, leaf, last_bin], right[:, at, leaf, last_bin]], axis=2)
-
-    # Open leaves are the last nodes, and their children are appended in the same order.
-    split = len(tree) - n_open + leaf
-    tree["input"][split], tree["bin"][split], tree["gain"][split] = inputs[at], last_bin, gain[leaf]
-    tree["left"][split] = len(tree) + 2 * np.arange(len(leaf))
-    tree["null_left"][split] = sides[COUNT, :, 0] >= sides[COUNT, :, 1]
-    children = new_leaves(len(tree), tree["depth"][-1] + 1, _leaf_value(sides, settings).ravel())
-    return np.concatenate([tree, children])
-
 
 def _derivatives(sales: np.ndarray, scores: np.ndarray, power: float) -> tuple[np.ndarray, np.ndarray]:
     """Gradient and hessian of the Tweedie loss, for forecasts of ``exp(scores)``."""
     observed, expected = sales * np.exp((1 - power) * scores), np.exp((2 - power) * scores)
     return expected - observed, (power - 1) * observed + (2 - power) * expected
-
-
-def _newton_step(sums: np.ndarray) -> np.ndarray:
-    return -sums[GRADIENT] / np.maximum(sums[HESSIAN], 1e-12)
-
-
-def _leaf_value(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    return settings.rate * _newton_step(sums)
-
-
-def _loss_drop(sums: np.ndarray) -> np.ndarray:
-    return -sums[GRADIENT] * _newton_step(sums)

@@ -21,7 +21,8 @@ def boost(inputs: pd.DataFrame, label: pd.Series, settings: BoostSettings) -> It
         observed, expected = sales * np.exp(-0.1 * scores), np.exp(0.9 * scores)
         gradient, hessian = expected - observed, 0.1 * observed + 0.9 * expected
         leaves, total_gain = [np.ones(len(sales), bool)], 0.0
-        for _ in range(settings.depth):
+        splits = []
+        while len(splits) < len(leaves) < settings.max_leaves:
             splits = [(*_best_split(leaf, tests, gradient, hessian, settings), leaf) for leaf in leaves]
             splits.sort(key=lambda split: -split[0])
             room, leaves = settings.max_leaves - len(leaves), []

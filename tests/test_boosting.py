@@ -1,5 +1,6 @@
 """The distributed learner against a plain, exhaustive one."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -7,10 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.learning import boosting, scoring
+from shelfcast.learning import boosting, explaining, scoring
+from shelfcast.learning.bins import binned_blocks
 from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import BoostSettings, ModelSpec
 from shelfcast.learning.stopping import stop_early
+from shelfcast.queries.training import RANKING
 from shelfcast.sources.schemas import NODES
 from shelfcast.timeline import Timeline
 from tests.exhaustive import boost
@@ -102,6 +105,80 @@ def test_a_model_that_overfits_stops_while_others_go_on(rows, monkeypatch):
     assert rows_of(lengths) == [("closed", 6, 6), ("large", 6, 6), ("small", 1, 3)]
 
 
+@pytest.mark.parametrize("rows_per_block", [3000, 100_000])
+def test_an_input_that_spans_one_percent_gets_all_its_bins(spark, rows_per_block):
+    narrow = spark.range(20_000).selectExpr(
+        "string(id DIV 50) AS id", "'S' AS store", "int(id % 50 + 1) AS d", "1D AS sales", "100 + id / 2e4 AS x"
+    )
+    blocking = Blocking.measure(narrow, ["store"], rows_per_block)
+    _, edges = binned_blocks(narrow, blocking, [ModelSpec(BoostSettings(), ("x",))], TIMELINE, fan_in=3)
+    (found,) = pickle.loads(edges.first().edges)
+    assert found == pytest.approx(100 + np.arange(1, 101) / 100, abs=0.002)
+
+
+@pytest.mark.parametrize("rows_per_block", [150, 100_000])
+def test_a_lopsided_tree_grows_deeper_than_a_balanced_one_could(spark, rows_per_block):
+    steps = spark.range(400).selectExpr(
+        "string(id DIV 50) AS id", "'S' AS store", "int(id % 50 + 1) AS d", "double(id % 8) AS x"
+    )
+    flags = {f"is_{value}": (F.col("x") == value).cast("int") for value in range(7)}
+    steps = steps.withColumns(flags | {"sales": F.col("x") ** 2})
+    settings = replace(EXACT, rounds=1, max_leaves=8, rows_per_block=rows_per_block)
+    nodes, depth = fit(steps, [ModelSpec(settings, tuple(flags))]).first().nodes, {0: 0}
+    for position, node in enumerate(nodes):
+        if node.feature:
+            depth[node.left_node] = depth[node.right_node] = depth[position] + 1
+    assert len(nodes) == 15 and max(depth.values()) == 7
+
+
+def test_a_fold_stores_scores_but_no_bins_and_models_differ_in_length(rows, monkeypatch):
+    stored, checkpoint = [], boosting.checkpoint
+    monkeypatch.setattr(boosting, "LEVELS_PER_FOLD", 4)
+    monkeypatch.setattr(boosting, "checkpoint", lambda df: stored.extend(df.columns) or checkpoint(df))
+    fitted = fit(rows, [ModelSpec(EXACT, INPUTS), ModelSpec(replace(EXACT, rounds=1), INPUTS)])
+    assert "scores" in stored and "arrays" not in stored
+    assert rows_of(fitted.groupBy("variant").agg(F.max("tree_no"))) == [(0, 3), (1, 1)]
+
+
+def test_gain_recovers_the_order_of_planted_effects_and_ranks_ties_alike(spark):
+    random, effects = np.random.default_rng(3), {"a": 1.0, "b": 0.6, "c": 0.35, "d_": 0.2, "noise": 0.0}
+    table = pd.DataFrame(random.integers(0, 2, (10_000, 5)), columns=list(effects))
+    sales = random.poisson(3 * np.exp(table @ list(effects.values()))).astype(float)
+    table = table.assign(id=table.index // 50, d=table.index % 50 + 1, store="S", sales=sales, flat=0, fixed=1)
+    inputs = (*effects, "flat", "fixed")
+    fitted = fit(spark.createDataFrame(table), [ModelSpec(replace(RANKING, start_inputs=()), inputs)])
+    ranks = dict(scoring.gain_shares(fitted, ["store"], inputs).select("feature", "rank").collect())
+    assert [ranks[name] for name in inputs] == [1, 2, 3, 4, 5, 6, 6]
+
+
+def test_models_that_start_from_an_input_are_not_saved_as_plain_trees(spark):
+    schema = f"store string, tree_no int, nodes {NODES}, start_inputs array<string>"
+    models = spark.createDataFrame([("S", 1, [], []), ("T", 1, [], ["rm_30"])], schema)
+    assert scoring.plain_trees(models.where("store = 'S'"), ["store"]).columns == ["store", "tree_no", "nodes"]
+    with pytest.raises(ValueError, match="start_inputs"):
+        scoring.plain_trees(models, ["store"])
+
+
+def test_factors_weigh_children_by_their_train_rows(spark):
+    leaves = [(None, None, None, None, None, value) for value in (4.0, 0.0, 2.0)]
+    tree = [("x", 0.0, True, 2, 1, None), ("y", 0.0, True, 3, 4, None), *leaves]
+    models = spark.createDataFrame([("S", 1, tree), ("new", 1, tree)], f"store string, tree_no int, nodes {NODES}")
+    schema = "id string, store string, x int, y int"
+    train = spark.createDataFrame([("a", "S", 0, 0), ("b", "S", 1, 0), ("c", "S", 1, 0), ("d", "S", 1, 0)], schema)
+    counted = explaining.with_node_rows(models, train, ["store"], rows_per_block=1)
+    assert rows_of(counted, "store", "node_rows") == [("S", [4, 3, 1, 3, 0]), ("new", [0] * 5)]
+
+    asked = spark.createDataFrame([("p", "S", 1, 1), ("q", "new", None, 1), ("r", "no model", 1, 1)], schema)
+    factors = explaining.explain(asked, counted, ["store"], ["id"])
+    assert rows_of(factors.withColumn("factor", F.round(F.log("factor"), 9))) == [
+        ("p", "baseline", 0, 1.0),
+        ("p", "x", 1, -1.0),
+        ("p", "y", 1, 2.0),
+        ("q", "baseline", 0, 2.5),
+        ("q", "x", 1, 1.5),
+    ]
+
+
 def test_early_stopping_keeps_the_earlier_of_tied_rounds(spark):
     curves = {"tie": [3.0, 2.0, 2.0, 2.5, 1.0], "recovers": [3.0, 4.0, 2.0], "blind": [None] * 4}
     points = [(name, *point) for name, curve in curves.items() for point in enumerate(curve, 1)]
