@@ -11,9 +11,12 @@ from shelfcast.operators.audit import audit_inputs
 from shelfcast.plans import ingest
 from shelfcast.plans.direct import run_direct
 from shelfcast.plans.feature_store import build_features
-from shelfcast.plans.recursive import run_recursive
+from shelfcast.plans.price_updates import LiveGrid
+from shelfcast.plans.publishing import publish_runs
+from shelfcast.plans.recursive import run_recursive, save_store_models
 from shelfcast.plans.updates import LiveTables
-from shelfcast.session import session_builder
+from shelfcast.queries.training import recursive_table
+from shelfcast.session import checkpoint, session_builder
 from shelfcast.sources.retail import RetailData, read_source
 from shelfcast.sources.table import Table
 
@@ -42,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("output", help="folder for the results")
     tables = argparse.ArgumentParser(add_help=False, parents=[places])
     tables.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    features = argparse.ArgumentParser(add_help=False, parents=[tables])
+    features.add_argument("--narrow", action="store_true", help="store numbers in the smallest types")
+    repricing = argparse.ArgumentParser(add_help=False, parents=[tables])
+    repricing.add_argument("delivery", help="folder of delivered price files")
     learner = argparse.ArgumentParser(add_help=False, parents=[tables])
     learner.add_argument("--quick", action="store_true", help="fit only a few small trees")
     for name, option_type in LEARNER_OPTIONS.items():
@@ -53,10 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-sales", "load delivered sales files", places, command=_ingest, job=ingest.ingest_sales)
     add("ingest-prices", "load delivered price files", places, command=_ingest, job=ingest.ingest_prices)
     add("audit", "list what a build would drop or leave null", tables, command=_audit)
-    add("features", "build the feature tables", tables, command=_features)
+    add("features", "build the feature tables", features, command=_features)
     add("update", "merge sales reports into the live tables", places, command=_update)
+    add("reprice", "carry price files through to the live grid", repricing, command=_reprice)
+    add("train", "fit and save a model per store", learner, command=_train)
     add("direct", "export the blend of the direct forecasts", learner, command=_forecast, job=run_direct)
     add("recursive", "export the recursive forecast", learner, command=_forecast, job=run_recursive)
+    add("publish", "run, archive and export all four forecasters", learner, command=_publish)
     return parser
 
 
@@ -73,7 +83,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    for name, built in build_features(spark, args.inputs, args.output, file_format=args.format).items():
+    tables = build_features(spark, args.inputs, args.output, file_format=args.format, narrow=args.narrow)
+    for name, built in tables.items():
         print(f"{name}: {'built' if built else 'reused'}")
 
 
@@ -84,8 +95,29 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     print("no report matched" if first_day is None else f"updated from day {first_day}")
 
 
+def _reprice(spark: SparkSession, args: argparse.Namespace) -> None:
+    live = LiveGrid(RetailData.read(spark, args.inputs, args.format), f"{args.output}/live_grid")
+    live.create()
+    live.apply(args.delivery)
+    print(f"grid at {live.grid.folder.path}, {live.quarantine.read().count()} lines quarantined")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    data = RetailData.read(spark, args.inputs, args.format)
+    settings = replace(_settings(args), start_inputs=())
+    save_store_models(checkpoint(recursive_table(data)), data.timeline, settings, args.output)
+    print(f"models saved to {args.output}/store_models")
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("exported to", args.job(spark, args.inputs, args.output, _settings(args), args.format).path)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_runs(spark, args.inputs, args.output, _settings(args), args.format)
+    print(f"exported to {args.output}/exports")
+
+
+def _settings(args: argparse.Namespace) -> BoostSettings:
     given = {name: value for name in LEARNER_OPTIONS if (value := getattr(args, name)) is not None}
-    settings = replace(QUICK if args.quick else BoostSettings(), **given)
-    export = args.job(spark, args.inputs, args.output, settings, args.format)
-    print("exported to", *export.paths())
+    return replace(QUICK if args.quick else BoostSettings(), **given)

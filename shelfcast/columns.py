@@ -9,6 +9,7 @@ PRICE_KEY = [*PAIR_KEY, "wm_yr_wk"]
 RUN_KEY = ["forecaster", "origin_d"]
 
 EVENTS = ["event_name_1", "event_type_1", "event_name_2", "event_type_2"]
+EVENT_NAMES = ["event_name_1", "event_name_2"]
 PRICE_COLUMNS = [
     "sell_price",
     "price_max",

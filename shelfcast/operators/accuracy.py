@@ -11,6 +11,7 @@ from shelfcast.functions.metrics import mae, rmse
 from shelfcast.operators.forecasts import MEMBERS, distinct_forecasts, ensemble_mean, member_columns
 from shelfcast.operators.panel import to_long
 from shelfcast.operators.training_tables import DIRECT_BLOCK
+from shelfcast.session import checkpoint
 
 
 def actual_sales(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -25,10 +26,10 @@ def forecast_accuracy(
     forecasts: DataFrame, sales: DataFrame, by: Sequence[str] = ("store_id", "dept_id")
 ) -> DataFrame:
     """Totals and RMSE of each run and of the blend, ``ensemble``. Gaps are skipped."""
+    forecasts = checkpoint(distinct_forecasts(forecasts))
     blend = ensemble_mean(forecasts).withColumn("forecaster", F.lit("ensemble")).drop("n_members")
     return (
-        distinct_forecasts(forecasts)
-        .unionByName(blend)
+        forecasts.unionByName(blend)
         .dropna(subset="sales")
         .join(actual_sales(sales, forecasts), DAY_KEY)
         .groupBy(*RUN_KEY, *by)

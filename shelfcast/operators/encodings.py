@@ -43,11 +43,13 @@ def target_encodings(
     groupings: Sequence[Grouping] = GROUPINGS,
     earlier: DataFrame | None = None,
     rows_per_tile: int = ROWS_PER_TILE,
+    n_series: int | None = None,
 ) -> DataFrame:
     """One ``_enc`` column per grouping: the mean of its non-null sales through each row.
 
     To continue means that began before ``panel``, pass ``earlier``: the ``units`` sold and the
-    days ``counted`` until then, per series and with its hierarchy.
+    days ``counted`` until then, per series and with its hierarchy. ``n_series``, which may be too
+    high, saves the pass that would count them.
     """
     keys = _key_columns(groupings)
     rows = panel.selectExpr(
@@ -55,7 +57,7 @@ def target_encodings(
     )
     if earlier is not None:
         rows = rows.unionByName(earlier.selectExpr("id", "0 AS d", *keys, *TALLIES))
-    rows = _with_tiles(rows, rows_per_tile)
+    rows = _with_tiles(rows, rows_per_tile, n_series)
 
     # A store and item is a single series, which the calendar bounds; it needs no tiles.
     single = [grouping for grouping in groupings if set(PAIR_KEY) <= set(grouping)]
@@ -83,10 +85,10 @@ def _running_mean(grouping: Grouping, within: list[str], counts: str = "true") -
     return f"try_divide({units}, {counted}) AS {encoding_name(grouping)}"
 
 
-def _with_tiles(rows: DataFrame, rows_per_tile: int) -> DataFrame:
+def _with_tiles(rows: DataFrame, rows_per_tile: int, n_series: int | None) -> DataFrame:
     """Number the tiles: a few days each or, where one day is too large, a day's range of ids."""
     ids = rows.select("id").distinct()
-    n_series = max(ids.count(), 1)
+    n_series = max(ids.count() if n_series is None else n_series, 1)
     if n_series <= rows_per_tile:
         days = min(rows_per_tile // n_series, MAX_DAYS_PER_TILE)
         return rows.withColumn("tile", F.expr(f"d DIV {days}"))

@@ -34,6 +34,15 @@ def stack_forecasts(forecasts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def as_runs(forecasts: Mapping[str, DataFrame], origin: int) -> DataFrame:
+    """Forecasts that knew the days through ``origin``, by forecaster, in the shape of ``past_forecasts``."""
+    runs = [
+        df.select("id", "store_id", F.lit(name).alias("forecaster"), F.lit(origin).alias("origin_d"), "d", "sales")
+        for name, df in forecasts.items()
+    ]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def member_columns(
     forecasts: DataFrame, members: Sequence[str] = MEMBERS, by: Sequence[str] = ("origin_d",)
 ) -> DataFrame:

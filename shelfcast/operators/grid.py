@@ -1,11 +1,12 @@
 """The base grid: the released panel with everything that is known about a day in advance."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DAY_KEY, EVENTS, HIERARCHY, PRICE_COLUMNS
+from shelfcast.columns import DAY_KEY, EVENTS, HIERARCHY, PAIR_KEY, PRICE_COLUMNS
 from shelfcast.functions.days import date_parts
 from shelfcast.operators.labels import distinct_labels, encode, number_labels
 from shelfcast.operators.panel import (
@@ -53,9 +54,21 @@ def label_codes(data: RetailData) -> DataFrame:
     )
 
 
-def base_grid(data: RetailData, statistics: DataFrame, codes: DataFrame) -> DataFrame:
-    """The whole grid with a coded hierarchy, laid out so that a task writes to few stores."""
-    series = encode(released_series(data, weekly=statistics), codes, HIERARCHY)
+def first_week(data: RetailData) -> int | None:
+    """The week of the earliest release, from which the grid counts weeks and years."""
+    return _first_week(_priced_series(data))
+
+
+def base_grid(
+    data: RetailData, statistics: DataFrame, codes: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """The grid with a coded hierarchy, laid out so that a task writes to few stores.
+
+    ``only`` keeps the rows of some stores and items. The packed series are checkpointed, since drawing
+    the ranges would otherwise build them twice.
+    """
+    wanted = data if only is None else replace(data, sales=data.sales.join(only, PAIR_KEY, "left_semi"))
+    series = checkpoint(encode(released_series(wanted, weekly=statistics), codes, HIERARCHY))
     n_partitions = shuffle_partitions(series.sparkSession)
     return _grid_rows(series.repartitionByRange(n_partitions, "store_id", "id"), data)
 
@@ -67,12 +80,12 @@ def text_grid(data: RetailData, first_day: int = 1) -> DataFrame:
 
 
 def _grid_rows(series: DataFrame, data: RetailData) -> DataFrame:
-    first_week = _first_week(_priced_series(data))
-    panel_days = data.calendar.where(F.col("wm_yr_wk") >= first_week)
+    earliest = first_week(data)
+    panel_days = data.calendar.where(F.col("wm_yr_wk") >= earliest)
     calendar = _encode_events(with_date_features(panel_days))
     return drop_prerelease(series_days(series, calendar)).select(
         *NOT_INPUTS,
-        (F.col("release_week") - first_week).alias("release"),
+        (F.col("release_week") - earliest).alias("release"),
         *PRICE_COLUMNS,
         *input_columns(calendar),
     )

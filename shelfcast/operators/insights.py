@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PRICE_KEY, PROMOTION_FLAGS
+from shelfcast.columns import EVENT_NAMES, PAIR_KEY, PRICE_KEY, PROMOTION_FLAGS
 from shelfcast.functions.flags import is_zero
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.sources.retail import RetailData
@@ -87,3 +87,40 @@ def forecast_revenue(forecast: DataFrame, data: RetailData) -> DataFrame:
             F.expr("sum(sales * nvl(sell_price, 0))").alias("revenue"),
         )
     )
+
+
+def event_price_moves(data: RetailData, max_weeks_before: int = 3) -> DataFrame:
+    """How prices move from week to week in the run-up to each event, by department.
+
+    A move needs a price in two consecutive weeks of the calendar. Moves are summed per department and
+    week before they meet the events, which the calendar bounds.
+    """
+    days = data.calendar.withColumn("week_no", F.dense_rank().over(Window.orderBy("wm_yr_wk")))
+    weeks = days.select("wm_yr_wk", "week_no").distinct()
+    run_ups = (
+        days.select(F.explode(F.array_compact(F.array(*EVENT_NAMES))).alias("event_name"), "week_no")
+        .distinct()
+        .withColumn("weeks_before", F.explode(F.sequence(F.lit(0), F.lit(max_weeks_before))))
+        .withColumn("week_no", F.expr("week_no - weeks_before"))
+    )
+    earlier = F.lag(F.struct("week_no", "sell_price")).over(Window.partitionBy(*PAIR_KEY).orderBy("week_no"))
+    weekly = (
+        distinct_prices(data.prices.dropna())
+        .join(F.broadcast(weeks), "wm_yr_wk")
+        .withColumn("earlier", earlier)
+        .where("earlier.week_no = week_no - 1")
+        .join(data.series.hint("merge"), PAIR_KEY)
+        .groupBy("dept_id", "week_no")
+        .agg(
+            F.count("*").alias("n_moves"),
+            F.expr("count_if(sell_price > earlier.sell_price) AS n_rises"),
+            F.expr("count_if(sell_price < earlier.sell_price) AS n_dips"),
+            F.expr("sum(sell_price / earlier.sell_price) AS ratios"),
+        )
+    )
+    counts = [F.sum(name).alias(name) for name in ("n_moves", "n_rises", "n_dips")]
+    return (
+        weekly.join(F.broadcast(run_ups), "week_no")
+        .groupBy("event_name", "dept_id", "weeks_before")
+        .agg(*counts, (F.sum("ratios") / F.sum("n_moves")).alias("mean_ratio"))
+    )

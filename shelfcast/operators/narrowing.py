@@ -11,21 +11,12 @@ INTEGER_LIMITS = {
     "BIGINT": np.iinfo(np.int64),
 }
 FLOAT_LIMITS = {"FLOAT": np.finfo(np.float32), "DOUBLE": np.finfo(np.float64)}
+RANGE = {"min_value": "double(min({0}))", "max_value": "double(max({0}))"}
 
 
 def column_ranges(df: DataFrame) -> DataFrame:
     """The row count, and each numeric column's type and range, measured in one pass."""
-    ranges = [
-        F.expr(f"""struct(
-            '{name}' AS column_name,
-            '{sql_type.upper()}' AS column_type,
-            count(*) AS n_rows,
-            double(min(`{name}`)) AS min_value,
-            double(max(`{name}`)) AS max_value)""")
-        for name, sql_type in df.dtypes
-        if sql_type.upper() in INTEGER_LIMITS | FLOAT_LIMITS
-    ]
-    return df.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+    return _per_column(df, **RANGE)
 
 
 def with_narrow_type(ranges: DataFrame) -> DataFrame:
@@ -50,3 +41,27 @@ def cast_columns(df: DataFrame, types: DataFrame) -> DataFrame:
     """Cast each column to its ``narrow_type``; ``types`` has one row per column."""
     wanted = types.select("column_name", "narrow_type").collect()
     return df.withColumns({name: F.col(name).cast(sql_type) for name, sql_type in wanted})
+
+
+def narrowed(df: DataFrame) -> DataFrame:
+    """``df`` with each numeric column in its narrow type. It is read twice, so store it first."""
+    return cast_columns(df, with_narrow_type(column_ranges(df)))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Each numeric column's type, nulls, range and mean absolute value, measured in one pass."""
+    return _per_column(df, n_nulls="count_if({0} IS NULL)", **RANGE, mean_abs="avg(abs(double({0})))")
+
+
+def _per_column(df: DataFrame, **measures: str) -> DataFrame:
+    measured = ", ".join(f"{sql} AS {measure}" for measure, sql in measures.items())
+    columns = [
+        F.expr(f"""struct(
+            '{name}' AS column_name,
+            '{sql_type.upper()}' AS column_type,
+            count(*) AS n_rows,
+            {measured.format(f"`{name}`")})""")
+        for name, sql_type in df.dtypes
+        if sql_type.upper() in INTEGER_LIMITS | FLOAT_LIMITS
+    ]
+    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

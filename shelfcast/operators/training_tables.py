@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DAY_KEY, EVENTS, PRICE_COLUMNS, PROMOTION_FLAGS, SEGMENTATIONS
+from shelfcast.columns import DAY_KEY, EVENT_NAMES, PRICE_COLUMNS, PROMOTION_FLAGS, SEGMENTATIONS
 from shelfcast.functions.days import day_role, forecast_step
 from shelfcast.functions.flags import all_present
 from shelfcast.operators.grid import input_columns
@@ -42,6 +42,11 @@ def assemble(grid: DataFrame, *features: DataFrame) -> DataFrame:
     return grid
 
 
+def with_delayed(grid: DataFrame, features: Sequence[DataFrame], days: int) -> DataFrame:
+    """Exactly the grid's rows and columns, beside the features as they stood ``days`` days earlier."""
+    return assemble(grid, *(delay(table, days) for table in features))
+
+
 def per_segmentation(rows: DataFrame) -> DataFrame:
     """Repeat each row for each segmentation, with its department, category or ``all`` as group."""
     segments = [
@@ -62,7 +67,7 @@ def direct_training_table(
     block_days: int = DIRECT_BLOCK,
 ) -> DataFrame:
     """The rows of the direct models that forecast the block ending ``step`` days ahead."""
-    rows = assemble(grid, *(delay(table, step) for table in features))
+    rows = with_delayed(grid, features, step)
     ahead = F.col("d") - timeline.last_day
     rows = rows.where((ahead <= 0) | (forecast_step(ahead, block_days) == step))
     is_complete = all_present(["sales", *input_columns(rows)])
@@ -179,8 +184,7 @@ def optional_inputs(
     item_means = item_rolling_means(item_days).join(
         F.broadcast(data.calendar.selectExpr("d", "wm_yr_wk AS source_week")), "d"
     )
-    event_names = [name for name in EVENTS if name.startswith("event_name")]
-    events = data.calendar.select("d", F.coalesce(*event_names).isNotNull().alias("has_event"))
+    events = data.calendar.select("d", F.coalesce(*EVENT_NAMES).isNotNull().alias("has_event"))
     return (
         released_panel(data, first_day, weekly_promotions(data.prices))
         .join(F.broadcast(events), "d")

@@ -2,12 +2,16 @@
 
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import DAY_KEY, HIERARCHY
-from shelfcast.operators import encodings, grid, history, labels, levels, prices
-from shelfcast.session import run_together
+from shelfcast.operators import encodings, grid, history, labels, levels, narrowing, prices
+from shelfcast.operators.selection import day_range
+from shelfcast.operators.training_tables import assemble
+from shelfcast.session import new_folder, run_together
+from shelfcast.sources.fingerprints import require_same_inputs
 from shelfcast.sources.retail import RetailData
 from shelfcast.sources.table import BY_STORE, Table
 
@@ -19,16 +23,22 @@ FEATURE_TABLES = (
     "item_level_features",
     "promotion_flags",
 )
+SALES_FEATURES = ("history_features", "target_encodings")
 
 
 class FeatureStore:
     """The feature tables of one set of inputs, kept under ``root``.
 
     A table is built when it is first asked for, after the tables it derives from. Finished
-    tables are reused, so running a stopped job again resumes it. New inputs need a new root.
+    tables are reused, so running a stopped job again resumes it. Changed input files are refused:
+    they need a new root.
+
+    With ``narrow``, numbers are stored in the smallest types that hold them. The tables are then
+    first built at full width in the shared folder, so that none derives from rounded values.
     """
 
-    def __init__(self, data: RetailData, root: str):
+    def __init__(self, data: RetailData, root: str, narrow: bool = False):
+        require_same_inputs(root, unit_sales=data.sales, sell_prices=data.prices, retail_calendar=data.calendar)
         self.spark = data.sales.sparkSession
         self.data = data
         self.root = root
@@ -37,12 +47,16 @@ class FeatureStore:
             "label_codes": lambda: grid.label_codes(data),
             "base_grid": lambda: grid.base_grid(data, *self.get_all(["price_statistics", "label_codes"])),
             "history_features": lambda: history.feature_table(self._panel(), data.timeline.last_day),
-            "target_encodings": lambda: encodings.target_encodings(self._panel()),
+            "target_encodings": lambda: encodings.target_encodings(self._panel(), n_series=data.sales.count()),
             "item_level_features": lambda: levels.item_level_features(self._panel()),
             "promotion_flags": lambda: prices.promotion_table(
                 self.get("price_statistics"), data.series, data.calendar
             ),
+            "direct_rows": self.assembled_history,
         }
+        if narrow:
+            wide = FeatureStore(data, new_folder(self.spark, "features"))
+            self._builders |= {name: partial(wide._narrowed, name) for name in FEATURE_TABLES}
         self._locks = {name: threading.Lock() for name in self._builders}
 
     def table(self, name: str) -> Table:
@@ -69,6 +83,14 @@ class FeatureStore:
         """The grid with some codes turned back into text, which stays valid across rebuilds."""
         return labels.decode(self.get("base_grid"), self.get("label_codes"), columns)
 
+    def assembled_history(self) -> DataFrame:
+        """The grid's observed days beside their sales features: what the direct models learn from."""
+        base, *features = self.get_all(["base_grid", *SALES_FEATURES])
+        return assemble(day_range(base, 1, self.data.timeline.last_day), *features)
+
+    def _narrowed(self, name: str) -> DataFrame:
+        return narrowing.narrowed(self.get(name))
+
     def _panel(self) -> DataFrame:
         return self.get("base_grid").select(*DAY_KEY, *HIERARCHY, "sales")
 
@@ -79,6 +101,7 @@ def build_features(
     output: str,
     names: Sequence[str] = FEATURE_TABLES,
     file_format: str = "parquet",
+    narrow: bool = False,
 ) -> dict[str, bool]:
     """From the source tables in ``inputs`` to feature tables under ``output``; which were built."""
-    return FeatureStore(RetailData.read(spark, inputs, file_format), output).build(names)
+    return FeatureStore(RetailData.read(spark, inputs, file_format), output, narrow).build(names)

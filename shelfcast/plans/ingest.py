@@ -45,27 +45,32 @@ def ingest_prices(spark: SparkSession, delivery: DataFrame | str, output: str) -
     )
 
 
+def with_line_tracking(prices: DataFrame) -> DataFrame:
+    """One row per weekly price, with room for the delivered line that it will come from."""
+    return distinct_prices(prices).selectExpr("*", "string(NULL) AS file_name", "int(NULL) AS line_no")
+
+
+def last_lines(tracked: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Prices after a delivery. The last line of the last file wins, even with a null price."""
+    lines = tracked.unionByName(delivered.select(*PRICE_KEY, "sell_price", *LINE_KEY))
+    last_line = F.max(F.struct(*LINE_KEY, "sell_price")).alias("last")
+    return lines.groupBy(*PRICE_KEY).agg(last_line).select(*PRICE_KEY, "last.*")
+
+
 def create_price_table(prices: DataFrame, root: str) -> Table:
-    """Store weekly prices, with room for the delivered line that each will come from."""
+    """Store weekly prices, ready for ``merge_prices``."""
     table = Table(prices.sparkSession, root, BY_WEEK_YEAR)
-    table.write(distinct_prices(prices).selectExpr("*", "string(NULL) AS file_name", "int(NULL) AS line_no"))
+    table.write(with_line_tracking(prices))
     return table
 
 
 def merge_prices(table: Table, delivered: DataFrame) -> None:
-    """Upsert ingested price rows. The last line of the last file wins, even with a null price.
+    """Upsert ingested price rows.
 
     Stored rows remember their line, so files may be merged in any order and more than once.
     """
     lines = delivered.select(*PRICE_KEY, "sell_price", *LINE_KEY)
-    last_line = F.max(F.struct(*LINE_KEY, "sell_price")).alias("last")
-    table.merge(
-        lines,
-        lambda stored: stored.unionByName(lines)
-        .groupBy(*PRICE_KEY)
-        .agg(last_line)
-        .select(*PRICE_KEY, "last.*"),
-    )
+    table.merge(lines, lambda stored: last_lines(stored, lines))
 
 
 def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY_KEY
 from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.boosting import fit_trees
-from shelfcast.learning.scoring import predict
+from shelfcast.learning.scoring import plain_trees, predict
 from shelfcast.learning.settings import BoostSettings, ModelSpec
 from shelfcast.learning.stopping import best_trees
-from shelfcast.operators.forecasts import export_table
+from shelfcast.operators.forecasts import as_runs, export_table
 from shelfcast.operators.grid import input_columns
 from shelfcast.operators.panel import write_back
 from shelfcast.operators.selection import day_range
@@ -25,6 +25,8 @@ from shelfcast.operators.training_tables import (
 )
 from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.session import checkpoint
+from shelfcast.sources.export import Export
+from shelfcast.sources.fingerprints import require_same_inputs
 from shelfcast.sources.retail import RetailData, read_source
 from shelfcast.sources.table import Table
 from shelfcast.timeline import Timeline
@@ -109,25 +111,44 @@ def backtest(
     )
 
 
+def save_store_models(table: DataFrame, timeline: Timeline, settings: BoostSettings, output: str) -> DataFrame:
+    """Fit a model per store to a training table, and return all its rounds as ``<output>/rounds`` has them.
+
+    ``<output>/store_models`` gets just the trees through each best round, which is all that scoring needs.
+    """
+    rounds = Table(table.sparkSession, f"{output}/rounds").write(fit_on_table(table, timeline, settings))
+    Table(table.sparkSession, f"{output}/store_models").write(plain_trees(best_trees(rounds), PER_STORE))
+    return rounds
+
+
+def stored_recursive_forecast(store: FeatureStore, settings: BoostSettings) -> DataFrame:
+    """The long forecast of newly fitted store models. Both are kept beside the feature tables."""
+    grid, timeline = store.grid_with_labels(list(PER_STORE)), store.data.timeline
+    models, forecast = (store.table(f"recursive/{settings.fingerprint}/{name}") for name in ("models", "forecast"))
+    models.write_if_absent(lambda: fit_recursive(grid, timeline, settings))
+    forecast.write_if_absent(lambda: forecast_recursively(grid, best_trees(models.read()), timeline))
+    return forecast.read()
+
+
 def run_recursive(
     spark: SparkSession,
     inputs: str,
     output: str,
     settings: BoostSettings,
     file_format: str = "parquet",
-) -> Table:
+) -> Export:
     """From the source tables in ``inputs`` to the CSV export under ``output``.
 
-    Every stage is stored, and a restart skips those that are finished.
+    Beside that ``export``, ``runs`` holds the forecast in the shape of ``past_forecasts``. Every stage
+    is stored, and a restart skips those that are finished.
     """
     store = FeatureStore(RetailData.read(spark, inputs, file_format), output)
     template = read_source(spark, inputs, "forecast_template", file_format)
-    grid, timeline = store.grid_with_labels(list(PER_STORE)), store.data.timeline
+    require_same_inputs(output, forecast_template=template)
 
-    run = f"{output}/recursive/{settings.fingerprint}"
-    models, forecast = Table(spark, f"{run}/models"), Table(spark, f"{run}/forecast")
-    export = Table(spark, f"{run}/export", file_format="csv")
-    models.write_if_absent(lambda: fit_recursive(grid, timeline, settings))
-    forecast.write_if_absent(lambda: forecast_recursively(grid, best_trees(models.read()), timeline))
-    export.write_if_absent(lambda: export_table(forecast.read(), template, timeline.last_day))
+    folder, origin = f"{output}/recursive/{settings.fingerprint}", store.data.timeline.last_day
+    runs, export = Table(spark, f"{folder}/runs"), Export(spark, f"{folder}/export")
+    runs.write_if_absent(lambda: as_runs({"recursive": stored_recursive_forecast(store, settings)}, origin))
+    if not export.exists():
+        export.write(export_table(runs.read(), template, origin))
     return export

@@ -14,14 +14,16 @@ def ensemble_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(forecasts.ensemble_mean(read_source(spark, sf_dir, "past_forecasts")), "ensemble")
 
 
-def forecast_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forecast_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export each forecaster's newest run as CSV in the template's shape, with 1 in the gaps."""
-    return exports.export_each(*_forecasts_and_template(spark, sf_dir), new_folder(spark, "exports"))
+    output = output or new_folder(spark, "exports")
+    return exports.export_each(*_forecasts_and_template(spark, sf_dir), output)
 
 
-def ensemble_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ensemble_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Blend the newest direct forecasts and export the result as CSV in the template's shape."""
-    return exports.export_blend(*_forecasts_and_template(spark, sf_dir), new_folder(spark, "export"))
+    output = output or new_folder(spark, "export")
+    return exports.export_blend(*_forecasts_and_template(spark, sf_dir), output)
 
 
 def forecast_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

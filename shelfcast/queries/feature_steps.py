@@ -11,7 +11,7 @@ from shelfcast.functions.flags import is_zero
 from shelfcast.operators import grid, history, levels, prices, selection, training_tables
 from shelfcast.operators.panel import released_panel
 from shelfcast.operators.rolling import Rolling, with_rolling
-from shelfcast.plans.direct import SALES_FEATURES
+from shelfcast.plans.feature_store import SALES_FEATURES
 from shelfcast.queries.features import (
     FLAGGED_PRICES_SQL,
     HISTORY_FEATURES_SQL,
@@ -134,9 +134,10 @@ def semi_join_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return selection.restrict_to(rolling_mean(spark, sf_dir), template)
 
 
-def horizon_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rolling means, keyed by the day one block later that they help to forecast."""
-    return training_tables.delay(rolling_mean(spark, sf_dir), training_tables.RECURSIVE_BLOCK)
+def horizon_shift(spark: SparkSession, sf_dir: str, step: int = 14) -> DataFrame:
+    """The grid with all 47 sales features as they stood ``step`` days earlier; its own columns stay put."""
+    store = new_feature_store(spark, sf_dir)
+    return training_tables.with_delayed(store.get("base_grid"), store.get_all(SALES_FEATURES), step)
 
 
 def join_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,9 +191,14 @@ DAY_ROLES_SQL = _daily_sql("IF(d <= 1913, 'train', IF(d <= 1941, 'valid', 'predi
 WARM_DAYS_SQL = f"SELECT id, d FROM ({HISTORY_FEATURES_SQL})"
 COMPLETE_ROWS_SQL = f"FROM ({KNOWN_INPUTS_SQL}) WHERE COLUMNS(*) IS NOT NULL"
 TEMPLATE_MEANS_SQL = f"FROM ({ROLLING_MEAN_SQL}) SEMI JOIN forecast_template USING (id)"
-DELAYED_MEANS_SQL = f"SELECT * REPLACE (d + 14 AS d) FROM ({ROLLING_MEAN_SQL})"
 ASSEMBLED_SQL = f"""
 FROM ({BASE_GRID_SQL})
 LEFT JOIN ({HISTORY_FEATURES_SQL}) USING (id, d)
 LEFT JOIN ({TARGET_ENCODINGS_SQL}) USING (id, d)
 """
+DELAYED_FEATURES_SQL = f"""
+FROM ({BASE_GRID_SQL}) JOIN (
+    SELECT id, d, lag(COLUMNS('^(rolling_zero|rm|std|diff_rm|max|lag)_[0-9]+$|_enc$'), 14)
+        OVER (PARTITION BY id ORDER BY d)
+    FROM ({ASSEMBLED_SQL})) USING (id, d)
+"""

@@ -1,12 +1,14 @@
 """Forecasts of the horizon: baselines, the direct strategy and the recursive one.
 
-The queries that boost use the ``QUICK`` settings unless given others.
+The queries that boost use the ``QUICK`` settings unless given others. They store their models,
+forecasts and exports under ``output``, or else in a new place in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DAY_KEY
+from shelfcast.columns import DAY_KEY, RUN_KEY
+from shelfcast.learning import explaining
 from shelfcast.learning.scoring import predict
 from shelfcast.learning.settings import QUICK, BoostSettings
 from shelfcast.operators import baselines
@@ -20,7 +22,7 @@ from shelfcast.operators.training_tables import (
     first_day_for_scoring,
     first_day_for_training,
 )
-from shelfcast.plans import recursive
+from shelfcast.plans import publishing, recursive
 from shelfcast.plans.direct import DirectForecaster, run_direct
 from shelfcast.plans.recursive import PER_STORE
 from shelfcast.queries.features import RECURSIVE_COLUMNS_SQL, feature_table_sql, full_window_sql
@@ -33,10 +35,12 @@ from shelfcast.queries.training import (
     recursive_table,
     rows_with_role_sql,
     stopped_curve,
+    visited_nodes_sql,
 )
 from shelfcast.queries.updates import UPDATED_PANEL_SQL
 from shelfcast.session import checkpoint, new_folder
-from shelfcast.sources.retail import CSV_READERS, RetailData, read_source
+from shelfcast.sources.export import Export
+from shelfcast.sources.retail import CSV_READERS, RetailData, read_source, sales_timeline
 from shelfcast.sources.table import Partitioning, Table, store
 from shelfcast.timeline import Timeline
 
@@ -63,44 +67,74 @@ def recursive_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     return baselines.recursive_mean_forecast(panel, data.timeline)
 
 
-def direct_by_store(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
+def direct_by_store(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Store a direct forecast from one model per store and two-day step."""
-    return DirectForecaster(new_feature_store(spark, sf_dir), "stores", settings).forecast()
+    return DirectForecaster(new_feature_store(spark, sf_dir, output), "stores", settings).forecast()
 
 
-def direct_by_store_dept(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
+def direct_by_store_dept(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Store a direct forecast from one model per store, department and two-day step."""
-    return DirectForecaster(new_feature_store(spark, sf_dir), "depts", settings).forecast()
+    return DirectForecaster(new_feature_store(spark, sf_dir, output), "depts", settings).forecast()
 
 
-def direct_by_store_cat(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
+def direct_by_store_cat(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Store a direct forecast from one model per store, category and two-day step."""
-    return DirectForecaster(new_feature_store(spark, sf_dir), "cats", settings).forecast()
+    return DirectForecaster(new_feature_store(spark, sf_dir, output), "cats", settings).forecast()
 
 
-def direct_end_to_end(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
+def direct_end_to_end(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """From the four CSV inputs to the exported blend of the three direct forecasts."""
     inputs = as_csv(spark, sf_dir, *CSV_READERS)
-    return run_direct(spark, inputs, new_folder(spark, "direct"), settings, "csv").read()
+    return run_direct(spark, inputs, output or new_folder(spark, "direct"), settings, "csv").read()
 
 
-def recursive_end_to_end(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
+def recursive_end_to_end(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """From the inputs to the exported recursive forecast, with newly fitted store models."""
-    return recursive.run_recursive(spark, sf_dir, new_folder(spark, "recursive"), settings).read()
+    return recursive.run_recursive(spark, sf_dir, output or new_folder(spark, "recursive"), settings).read()
 
 
-def recursive_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_forecast_runs(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Publish all four runs, and again to no effect; show the archive beside what the CSV files hold."""
+    output = output or new_folder(spark, "published")
+    publishing.publish_runs(spark, sf_dir, output, settings)
+    archive = publishing.publish_runs(spark, sf_dir, output, settings)
+    origin = sales_timeline(read_source(spark, sf_dir, "unit_sales")).last_day
+    return archive.join(publishing.exported_cells(spark, output, origin), [*RUN_KEY, *DAY_KEY], "left")
+
+
+def recursive_forecast(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store and export the recursive forecast of the saved store models."""
     data, models = RetailData.read(spark, sf_dir), read_source(spark, sf_dir, "store_models")
     last_day = data.timeline.last_day
     grid = text_grid(data, first_day_for_scoring(last_day + 1))
     blocks = recursive.forecast_recursively(grid, models, data.timeline)
-    forecast = store(blocks.select(*DAY_KEY, "block_no", "sales").dropna(), "recursive_forecast")
-    export = Table(spark, new_folder(spark, "export"), file_format="csv")
+    output = output or new_folder(spark, "recursive")
+    forecast = Table(spark, f"{output}/forecast").write(blocks.select(*DAY_KEY, "block_no", "sales").dropna())
+    export = Export(spark, f"{output}/export")
     export.write(export_table(forecast, read_source(spark, sf_dir, "forecast_template"), last_day))
     return forecast
 
 
+def explain_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved store models' first block of forecasts, each as a baseline times one factor per input."""
+    table = checkpoint(recursive_table(RetailData.read(spark, sf_dir)))
+    models = read_source(spark, sf_dir, "store_models")
+    counted = explaining.with_node_rows(models, table.where("role = 'train'"), PER_STORE)
+    return explaining.explain(table.where("role = 'predict'"), counted, PER_STORE, DAY_KEY)
+
+
 def reforecast_after_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a new forecast of the second block, from reported instead of predicted sales."""
     data, models = RetailData.read(spark, sf_dir), read_source(spark, sf_dir, "store_models")
@@ -182,3 +216,30 @@ LEFT JOIN (FROM ({VALIDATION_CURVE_SQL}) WHERE is_best) USING (store_id)
 WHERE tree_no <= coalesce(round_no, tree_no)
 GROUP BY ALL
 """
+
+FORECAST_FACTORS_SQL = f"""
+WITH RECURSIVE reached AS MATERIALIZED (
+    SELECT store_id, tree_no, node, count(*) AS n FROM ({visited_nodes_sql(rows_with_role_sql("train"))})
+    GROUP BY ALL),
+all_nodes AS (
+    SELECT store_id, tree_no, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)
+    FROM store_models),
+branches AS MATERIALIZED (
+    SELECT store_id, tree_no, node, parent, feature,
+        coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY store_id, tree_no, parent), 0.5) AS share
+    FROM (SELECT store_id, tree_no, node AS parent, feature, unnest([left_node, right_node]) AS node
+          FROM all_nodes WHERE feature IS NOT NULL)
+    LEFT JOIN reached USING (store_id, tree_no, node)),
+climbing AS (
+    SELECT store_id, tree_no, node, leaf_value AS part FROM all_nodes WHERE feature IS NULL
+    UNION ALL
+    SELECT store_id, tree_no, parent, part * share FROM climbing JOIN branches USING (store_id, tree_no, node)),
+worth AS (SELECT store_id, tree_no, node, sum(part) AS own FROM climbing GROUP BY ALL)
+SELECT id, d, coalesce(branches.feature, 'baseline') AS feature, count(parent) AS n_splits,
+    exp(sum(own - coalesce(above, 0))) AS factor
+FROM ({visited_nodes_sql(rows_with_role_sql("predict"))})
+JOIN worth USING (store_id, tree_no, node)
+LEFT JOIN branches USING (store_id, tree_no, node)
+LEFT JOIN worth parents (store_id, tree_no, parent, above) USING (store_id, tree_no, parent)
+GROUP BY ALL
+"""

@@ -34,6 +34,29 @@ def forecast_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insights.forecast_revenue(ensemble_mean(runs), RetailData.read(spark, sf_dir))
 
 
+def event_price_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each department's prices rise or dip in the week of each event and the three before it."""
+    return insights.event_price_moves(RetailData.read(spark, sf_dir))
+
+
+EVENT_PRICE_MOVES_SQL = """
+WITH days AS (SELECT *, dense_rank() OVER (ORDER BY wm_yr_wk) AS week_no FROM retail_calendar),
+occasions AS (SELECT DISTINCT unnest([event_name_1, event_name_2]) AS event_name, week_no FROM days),
+run_ups AS (SELECT *, unnest([0, 1, 2, 3]) AS weeks_before FROM occasions WHERE event_name IS NOT NULL),
+prices AS (
+    SELECT DISTINCT id, dept_id, week_no, sell_price
+    FROM sell_prices JOIN unit_sales USING (store_id, item_id) JOIN days USING (wm_yr_wk)
+    WHERE sell_price IS NOT NULL)
+SELECT event_name, later.dept_id, weeks_before, count(*) AS n_moves,
+    count(*) FILTER (later.sell_price > earlier.sell_price) AS n_rises,
+    count(*) FILTER (later.sell_price < earlier.sell_price) AS n_dips,
+    avg(later.sell_price / earlier.sell_price) AS mean_ratio
+FROM run_ups
+JOIN prices later ON later.week_no = run_ups.week_no - weeks_before
+JOIN prices earlier ON earlier.id = later.id AND earlier.week_no = later.week_no - 1
+GROUP BY ALL
+"""
+
 SELLING_ASSORTMENT_SQL = f"""
 SELECT state_id, dept_id, wm_yr_wk, sum(sales)::BIGINT AS units, count(DISTINCT item_id) AS n_items
 FROM ({PANEL_SQL}) WHERE sales > 0

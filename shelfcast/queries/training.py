@@ -1,6 +1,7 @@
 """Training tables, and fitting, inspecting and tuning models.
 
-The queries that boost use the ``QUICK`` settings unless given others.
+The queries that boost take their settings as an argument, and most default to ``QUICK``. Those that
+save models put them in a ``Table`` at ``output``, or else in a new one in the shared folder.
 """
 
 import math
@@ -11,21 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
-from shelfcast.learning import bins, regression, scoring
+from shelfcast.learning import bins, explaining, regression, scoring
 from shelfcast.learning.settings import QUICK, BoostSettings
 from shelfcast.learning.stopping import best_trees, stop_early
 from shelfcast.operators import training_tables
 from shelfcast.operators.grid import input_columns, text_grid
 from shelfcast.plans import tuning
-from shelfcast.plans.direct import SALES_FEATURES, DirectForecaster
-from shelfcast.plans.recursive import PER_STORE, fit_on_table
+from shelfcast.plans.direct import DirectForecaster
+from shelfcast.plans.feature_store import SALES_FEATURES
+from shelfcast.plans.recursive import PER_STORE, fit_on_table, save_store_models
 from shelfcast.queries.features import (
     HISTORY_FEATURES_SQL,
     RECURSIVE_FEATURES_SQL,
     TARGET_ENCODINGS_SQL,
 )
 from shelfcast.queries.grid import BASE_GRID_SQL, new_feature_store
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, new_folder
 from shelfcast.sources.retail import RetailData, read_source
 from shelfcast.sources.table import store
 
@@ -38,10 +40,17 @@ STUMPS = BoostSettings(
     max_bins=None,
     row_fraction=1.0,
     input_fraction=1.0,
-    rows_per_block=QUICK.rows_per_block,
 )
 STUMP_INPUT_PREFIXES = ("lag_", "snap_", "tm_")
-CANDIDATE_SETTINGS = (QUICK, replace(QUICK, rate=0.3, max_leaves=8, input_fraction=1.0))
+CANDIDATE_SETTINGS = (
+    QUICK,
+    replace(QUICK, rounds=12, rate=0.3, max_leaves=8, input_fraction=1.0),
+    replace(QUICK, rounds=40, patience=10, rate=0.1, min_leaf_rows=400),
+    replace(QUICK, rounds=12, rate=0.3, max_bins=100, row_fraction=1.0),
+    replace(QUICK, rounds=40, patience=10, rate=0.1, max_leaves=16, max_bins=100),
+)
+# Up to 600 splits per model, so that each of the 67 inputs has many chances to show its worth.
+RANKING = replace(QUICK, rounds=40, rate=0.1, max_leaves=16, min_leaf_rows=50)
 
 
 def recursive_table(data: RetailData) -> DataFrame:
@@ -75,7 +84,7 @@ def feature_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bins.quantile_edges(train, PER_STORE, input_columns(train, ["role"]))
 
 
-def fit_tweedie_stumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_tweedie_stumps(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save one-split trees per store; show each round's split and training error."""
     data = RetailData.read(spark, sf_dir)
     table = recursive_table(data).where("role = 'train'")
@@ -87,7 +96,7 @@ def fit_tweedie_stumps(spark: SparkSession, sf_dir: str) -> DataFrame:
         .withColumn("still_splitting", F.every(F.size("nodes") > 1).over(rounds_so_far))
         .where("still_splitting")
     )
-    store(stumps.select(*PER_STORE, "tree_no", "nodes"), "stump_models")
+    store(scoring.plain_trees(stumps, PER_STORE), "stump_models", output=output)
     return stumps.selectExpr(
         *PER_STORE,
         "tree_no AS round_no",
@@ -98,23 +107,39 @@ def fit_tweedie_stumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def tweedie_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tweedie_regression(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a five-term log-linear model per store, and forecast the validation days."""
     table = recursive_table(RetailData.read(spark, sf_dir))
     model = regression.fit_regression(table.where("role = 'train'"), PER_STORE)
-    saved = store(model, "regression_models")
+    saved = store(model, "regression_models", output=output)
     scored = regression.predict_regression(table.where("role = 'valid'"), saved, PER_STORE)
     return scored.select(*DAY_KEY, *PER_STORE, "sales", "forecast")
 
 
-def recursive_fit(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
-    """Fit and save a boosted model per store, and score the validation days with the saved ones."""
+def recursive_fit(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Fit and save a boosted model per store with train rows, and score its validation days as saved."""
     data = RetailData.read(spark, sf_dir)
     table = checkpoint(recursive_table(data))
-    saved = store(fit_on_table(table, data.timeline, settings), "recursive_models")
+    saved = store(fit_on_table(table, data.timeline, settings), "recursive_models", output=output)
     kept = [*DAY_KEY, *PER_STORE, "sales"]
     scored = scoring.predict(table.where("role = 'valid'"), best_trees(saved), PER_STORE, kept)
-    return scored.withColumnRenamed("n_trees", "best_round")
+    return scored.where("n_trees > 0").withColumnRenamed("n_trees", "best_round")
+
+
+def train_store_models(
+    spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(), output: str | None = None
+) -> DataFrame:
+    """Train the store models at full strength, save them for scoring, and list every node of every tree."""
+    data = RetailData.read(spark, sf_dir)
+    table = checkpoint(recursive_table(data))
+    rounds = save_store_models(table, data.timeline, settings, output or new_folder(spark, "store_models"))
+    counted = explaining.with_node_rows(rounds, table.where("role = 'train'"), PER_STORE)
+    nodes = counted.selectExpr("*", "posexplode(arrays_zip(nodes, node_rows)) AS (node_no, node)")
+    return nodes.selectExpr(
+        *PER_STORE, "tree_no", "node_no", "node.nodes.*", "node.node_rows AS n_rows", "valid_rmse", "best_round"
+    )
 
 
 def validation_early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,12 +154,12 @@ def validation_early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, sf_dir: str, settings: BoostSettings = QUICK) -> DataFrame:
-    """The 67 inputs ranked by their share of split gain, in each store and step's direct model."""
+def feature_importance(spark: SparkSession, sf_dir: str, settings: BoostSettings = RANKING) -> DataFrame:
+    """The 67 inputs ranked by their share of split gain, over all trees of each store and step."""
     forecaster = DirectForecaster(new_feature_store(spark, sf_dir), "stores", settings)
     grid, features = forecaster.inputs
     inputs = [name for table in (grid, *features) for name in input_columns(table)]
-    return scoring.gain_shares(best_trees(forecaster.models()), [*forecaster.by, "step"], inputs)
+    return scoring.gain_shares(forecaster.models(), [*forecaster.by, "step"], inputs)
 
 
 def tune_learner(
@@ -211,6 +236,11 @@ GROUP BY ALL
 
 def leaf_values_sql(rows: str) -> str:
     """The value of the leaf that each row of inputs reaches in each saved tree of its store."""
+    return f"SELECT id, d, store_id, tree_no, leaf_value FROM ({visited_nodes_sql(rows)}) WHERE feature IS NULL"
+
+
+def visited_nodes_sql(rows: str) -> str:
+    """Every node of its store's saved trees that each row of inputs reaches."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED (
         FROM (SELECT id, d, COLUMNS(* EXCLUDE (id, d))::DOUBLE FROM ({rows}))
@@ -224,8 +254,7 @@ def leaf_values_sql(rows: str) -> str:
         UNION ALL
         SELECT id, d, store_id, tree_no, IF(coalesce(value <= threshold, null_left), left_node, right_node)
         FROM walk JOIN nodes USING (store_id, tree_no, node) JOIN inputs USING (id, d, feature))
-    SELECT id, d, store_id, tree_no, leaf_value
-    FROM walk JOIN nodes USING (store_id, tree_no, node) WHERE feature IS NULL"""
+    FROM walk JOIN nodes USING (store_id, tree_no, node)"""
 
 
 def rows_with_role_sql(role: str) -> str:

@@ -4,7 +4,7 @@ A malformed line fails the read. Deliveries that are expected to hold bad lines
 ``shelfcast.sources.deliveries`` instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import parse_date
@@ -43,7 +43,17 @@ def read_template(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers, with nulls as empty fields."""
-    df.write.options(**CSV_OPTIONS).csv(path)
+    without_line_breaks(df).write.options(**CSV_OPTIONS).csv(path)
+
+
+def without_line_breaks(df: DataFrame) -> DataFrame:
+    """Fail on text with a line break, which readers that split files by line would take for two rows."""
+
+    def checked(name: str) -> Column:
+        problem = F.concat(F.lit(f"{name} has a line break and cannot be written as CSV: "), df[name])
+        return F.when(df[name].rlike("[\r\n]"), F.raise_error(problem)).otherwise(df[name])
+
+    return df.withColumns({name: checked(name) for name, sql_type in df.dtypes if sql_type == "string"})
 
 
 def _read(spark: SparkSession, path: str, declared: Schema, other_type: str) -> DataFrame:

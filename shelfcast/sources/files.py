@@ -8,12 +8,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._hadoop_path = self._hadoop.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and time of last change of everything inside."""
+        entries = self._files.listStatus(self._locate(""))
+        return {entry.getPath().getName(): (entry.getLen(), entry.getModificationTime()) for entry in entries}
+
     def list(self, name: str = "") -> list[str]:
         """The names inside a subfolder; none if it doesn't exist."""
         if not self.has(name):
@@ -27,16 +33,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self._locate(f"{name}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a file that appears whole or not at all."""
+        stream = self._files.create(self._locate(f"{name}.draft"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._locate(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.publish(f"{name}.draft", name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name, in place of an earlier edition."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._locate(draft), self._locate(name), options)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,7 +2,7 @@
 
 Each write goes to a new ``version=<n>`` folder and counts only once its manifest exists. The
 manifest lists the folders that make up the table, so an update writes just the partitions it
-changes and points to older versions for the rest. Nothing is overwritten or deleted: readers
+changes and points to older versions for the rest. No data is overwritten or deleted: readers
 keep the version they started with, and an unfinished write is never read.
 """
 
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.session import new_folder
-from shelfcast.sources.csv_files import CSV_OPTIONS
+from shelfcast.session import checkpoint, new_folder
 from shelfcast.sources.files import Folder
 
 MANIFEST = "_manifest.json"
-PERIOD_DAYS = 128
+# Names a recent version, so that finding the newest takes no listing of all the older ones.
+RECENT = "_recent"
 
 
 @dataclass(frozen=True)
@@ -38,26 +38,46 @@ class Partitioning:
         return df.withColumn(self.column, F.expr(self.expression)) if self.expression else df
 
 
+def by_hash(n_buckets: int, *keys: str) -> Partitioning:
+    """A change to a few keys then rewrites only their buckets."""
+    return Partitioning("bucket", f"pmod(hash({', '.join(keys)}), {n_buckets})")
+
+
+@dataclass(frozen=True)
+class ByPeriod(Partitioning):
+    """Daily rows by period of days and bucket of series, so that a change rewrites only its own cell."""
+
+    column: str = "cell"
+    rebalance: bool = False
+    period_days: int = 128
+    n_buckets: int = 1
+
+    def __post_init__(self):
+        cell = f"bigint(d) DIV {self.period_days} * {self.n_buckets} + pmod(hash(id), {self.n_buckets})"
+        object.__setattr__(self, "expression", cell)
+
+    def reaching_back(self, cells: Iterable[int], days: int) -> list[int]:
+        """These cells, and those that hold their series' preceding ``days``."""
+        steps = range(-days // self.period_days, 1)
+        return sorted({cell + step * self.n_buckets for cell in cells for step in steps})
+
+    def first_cell(self, day: int) -> int:
+        """All cells from this one on hold the period of ``day`` or later ones."""
+        return day // self.period_days * self.n_buckets
+
+
 # Daily tables are large enough to give every task good files without another shuffle.
 BY_STORE = Partitioning("store_id", rebalance=False)
-BY_PERIOD = Partitioning("period", f"d DIV {PERIOD_DAYS}", rebalance=False)
+BY_PERIOD = ByPeriod()
 
 
 class Table:
-    """A Parquet or CSV table under ``root``, with one writer at a time."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partitioning: Partitioning | None = None,
-        file_format: str = "parquet",
-    ):
+    """A Parquet table under ``root``, with one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.partitioning = partitioning
-        self.file_format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -74,8 +94,8 @@ class Table:
         folders = manifest["folders"]
         wanted = folders if partitions is None else self._folder_names(partitions)
         paths = [f"{self.folder.path}/{folders[name]}" for name in wanted if name in folders]
-        reader = self.spark.read.options(**self._options, basePath=self.folder.path)
-        return reader.load(paths, self.file_format, schema).select(*schema.names)
+        reader = self.spark.read.options(basePath=self.folder.path)
+        return reader.load(paths, "parquet", schema).select(*schema.names)
 
     def write(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table and return it as stored."""
@@ -126,33 +146,57 @@ class Table:
             kept = self.read(touched).join(keys.distinct(), keys.columns, "left_anti")
             self.replace(touched, kept.unionByName(rows))
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that the table doesn't have. Only their partitions are read."""
+        if not self.exists():
+            return rows.distinct()
+        return rows.subtract(self.read(self.partitions_of(rows)).select(*rows.columns))
+
+    def add_new(self, rows: DataFrame) -> None:
+        """Add the rows that the table lacks. If there are none, nothing is written."""
+        news = checkpoint(self.lacking(rows))
+        if not self.write_if_absent(lambda: news):
+            self.merge(news, news.unionByName)
+
     def _commit(self, df: DataFrame, kept: dict[str, str]) -> None:
         if "version" in df.columns:
             raise ValueError("a column named version would be hidden by the folders of that name")
-        version = f"version={max(self._versions(), default=0) + 1}"
+        number = self._last_version() + 1
+        version = f"version={number}"
         path = f"{self.folder.path}/{version}"
         if self.partitioning is None:
-            df.write.save(path, self.file_format, **self._options)
+            df.write.parquet(path)
             written = {"all": version}
         else:
             column, rows = self.partitioning.column, self.partitioning.assign(df)
             if self.partitioning.rebalance:
                 rows = rows.hint("rebalance", column)
-            rows.write.save(path, self.file_format, partitionBy=column, **self._options)
+            rows.write.parquet(path, partitionBy=column)
             names = [name for name in self.folder.list(version) if name.startswith(f"{column}=")]
             written = {name: f"{version}/{name}" for name in names}
-        manifest = {"schema": df.schema.jsonValue(), "folders": kept | written}
-        self.folder.create_text(f"{version}/{MANIFEST}", json.dumps(manifest))
+        manifest = {"schema": df.schema.jsonValue(), "folders": kept | written, "layout": self._layout()}
+        self.folder.write_text(f"{version}/{MANIFEST}", json.dumps(manifest))
+        if number > 1:
+            self.folder.write_text(RECENT, str(number))
 
     def _folder_names(self, partitions: Iterable[int]) -> list[str]:
+        stored = (self._manifest() or {}).get("layout", self._layout())
+        if stored != self._layout():
+            raise ValueError(f"{self.folder.path} is partitioned by {stored}, not by {self._layout()}")
         return [f"{self.partitioning.column}={value}" for value in partitions]
 
-    def _versions(self) -> list[int]:
-        names = [name for name in self.folder.list() if name.startswith("version=")]
-        return sorted(int(name.removeprefix("version=")) for name in names)
+    def _layout(self) -> str | None:
+        return self.partitioning and (self.partitioning.expression or self.partitioning.column)
+
+    def _last_version(self) -> int:
+        """The last write that was begun, finished or not."""
+        version = int(self.folder.read_text(RECENT)) if self.folder.has(RECENT) else 0
+        while self.folder.has(f"version={version + 1}"):
+            version += 1
+        return version
 
     def _manifest(self) -> dict | None:
-        for version in reversed(self._versions()):
+        for version in range(self._last_version(), 0, -1):
             name = f"version={version}/{MANIFEST}"
             if self.folder.has(name):
                 return json.loads(self.folder.read_text(name))
@@ -165,6 +209,8 @@ class Table:
         return manifest
 
 
-def store(df: DataFrame, name: str, partitioning: Partitioning | None = None) -> DataFrame:
-    """Write ``df`` as a new table under the shared folder and return it as stored."""
-    return Table(df.sparkSession, new_folder(df.sparkSession, name), partitioning).write(df)
+def store(
+    df: DataFrame, name: str, partitioning: Partitioning | None = None, output: str | None = None
+) -> DataFrame:
+    """Write ``df`` as the table at ``output``, or as a new one in the shared folder; return it as stored."""
+    return Table(df.sparkSession, output or new_folder(df.sparkSession, name), partitioning).write(df)

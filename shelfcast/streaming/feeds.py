@@ -12,6 +12,8 @@ from shelfcast.session import checkpoint
 from shelfcast.sources.table import Table
 
 ROWS_PER_FILE = 2_000_000
+# Buckets of keys in a job's tables, unless the job is given a number that suits its size.
+N_BUCKETS = 4
 
 
 def read_feed(

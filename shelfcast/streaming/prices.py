@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR_KEY
 from shelfcast.operators.prices import price_statistics, with_promotion_flags
-from shelfcast.sources.table import Partitioning, Table
+from shelfcast.sources.table import Table, by_hash
 from shelfcast.streaming.feeds import StreamJob
 
-BY_PAIR = Partitioning("pair_slot", "pmod(hash(store_id, item_id), 8)")
 
-
-def current_promotions(prices: DataFrame, root: str) -> StreamJob:
+def current_promotions(prices: DataFrame, root: str, n_buckets: int = 32) -> StreamJob:
     """Keep the statistics and promotion flags of each store and item's newest week.
 
     The stream's state is each pair's set of weekly prices, one entry per week. A set ignores
-    copies and order, and a batch emits only the pairs that it touched.
+    copies and order, and a batch emits only the pairs that it touched. It rewrites their
+    buckets of the result, so raise ``n_buckets`` with the size of the chain.
     """
-    result = Table(prices.sparkSession, f"{root}/result", BY_PAIR)
+    result = Table(prices.sparkSession, f"{root}/result", by_hash(n_buckets, *PAIR_KEY))
     histories = prices.groupBy(*PAIR_KEY).agg(
         F.collect_set(F.struct("wm_yr_wk", "sell_price")).alias("weeks")
     )

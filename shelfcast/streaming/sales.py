@@ -1,9 +1,9 @@
 """Tables that follow the stream of sales reports.
 
 No report is too late, so no watermark could ever expire state. The jobs therefore keep theirs in
-partitioned tables, where old days cost a batch nothing. Each batch is merged by key, and whatever
-derives from the touched rows is recomputed rather than adjusted. That takes back corrected counts
-exactly, and makes a repeated batch harmless.
+tables, partitioned by week and by one of ``n_buckets`` buckets of keys; raise that number with the
+size of the chain. A batch's reports that tell nothing new are dropped, and only the groups that the
+others touch are recomputed. That takes back corrected counts exactly, and a repeated batch writes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,52 +17,55 @@ from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.history import HISTORY_FEATURES, newest_features
 from shelfcast.operators.reports import REPORT_ORDER, latest_reports
 from shelfcast.operators.rolling import Rolling, reach
-from shelfcast.operators.selection import day_range, restrict_to
-from shelfcast.plans.updates import merge_reports, read_since
+from shelfcast.operators.selection import day_range
+from shelfcast.plans.updates import merge_reports, read_series, settle
 from shelfcast.session import checkpoint
-from shelfcast.sources.table import Partitioning, Table
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.sources.table import Partitioning, Table, by_hash
+from shelfcast.streaming.feeds import N_BUCKETS, StreamJob
 
-# Current reports share a folder or two. Slots repeat, so stray day numbers can't add folders.
-BY_WEEK = Partitioning("week_slot", "pmod(d DIV 7, 32)")
-BY_SERIES = Partitioning("series_slot", "pmod(hash(id), 8)")
+COUNT_COLUMNS = [*DAY_KEY, *REPORT_ORDER, "sales"]
 
 
-def latest_sales(reports: DataFrame, root: str) -> StreamJob:
+def latest_sales(reports: DataFrame, root: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep the count that holds for each series and day, and how many reports it has had."""
 
-    def latest(received: DataFrame, _weeks: list[int]) -> DataFrame:
+    def latest(received: DataFrame, _partitions: list[int]) -> DataFrame:
         return latest_reports(received, F.count("*").alias("n_reports"))
 
-    return _daily_summary(reports, lambda rows: rows.distinct(), latest, root)
+    return _daily_summary(reports.select(*COUNT_COLUMNS, "store_id"), "id", latest, root, n_buckets)
 
 
-def item_daily_mean(reports: DataFrame, series: DataFrame, end_day: int, root: str) -> StreamJob:
+def item_daily_mean(
+    reports: DataFrame, series: DataFrame, end_day: int, root: str, n_buckets: int = N_BUCKETS
+) -> StreamJob:
     """Keep each item's reported units and mean sales per day, for known series and days."""
 
-    def means(counts: DataFrame, _weeks: list[int]) -> DataFrame:
+    def means(received: DataFrame, _partitions: list[int]) -> DataFrame:
         return (
-            counts.join(series.select("id", "item_id").hint("merge"), "id")
+            _current_counts(received, "item_id")
             .groupBy("item_id", "d")
             .agg(F.count("sales").alias("n_series"), F.expr("nvl(sum(sales), 0) AS units"))
             .withColumn("mean_sales", F.try_divide("units", "n_series"))
         )
 
-    return _daily_summary(day_range(reports, 1, end_day), latest_reports, means, root)
+    counts = day_range(reports, 1, end_day).select(*COUNT_COLUMNS)
+    of_items = counts.join(series.select("id", "item_id").hint("merge"), "id")
+    return _daily_summary(of_items, "item_id", means, root, n_buckets)
 
 
-def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str) -> StreamJob:
-    """Keep each stored run's RMSE per store and day against the reported counts.
+def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str, n_buckets: int = N_BUCKETS) -> StreamJob:
+    """Keep each stored run's RMSE per store and day against the counts reported for its series.
 
-    The forecasts are copied by week when the job starts, so a batch reads only its own weeks.
+    The forecasts are copied by week and store when the job starts, so a batch reads only its own.
     """
-    predicted = Table(reports.sparkSession, f"{root}/forecasts", BY_WEEK)
+    predicted = Table(reports.sparkSession, f"{root}/forecasts", _by_week_and("store_id", n_buckets))
     predicted.write(distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales"))
 
-    def errors(counts: DataFrame, weeks: list[int]) -> DataFrame:
+    def errors(received: DataFrame, partitions: list[int]) -> DataFrame:
+        counts = _current_counts(received, "store_id").withColumnRenamed("sales", "actual").dropna()
         return (
-            predicted.read(weeks)
-            .join(counts.select(*DAY_KEY, F.col("sales").alias("actual")).dropna(), DAY_KEY)
+            predicted.read(partitions)
+            .join(counts, [*DAY_KEY, "store_id"])
             .groupBy(*RUN_KEY, "store_id", "d")
             .agg(
                 F.count("*").alias("n_pairs"),
@@ -71,22 +74,26 @@ def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str) -> Strea
             )
         )
 
-    return _daily_summary(reports, latest_reports, errors, root)
+    stores = checkpoint(forecasts.select("id", "store_id").distinct())
+    of_stores = reports.select(*COUNT_COLUMNS).join(stores.hint("merge"), "id")
+    return _daily_summary(of_stores, "store_id", errors, root, n_buckets)
 
 
 def scoring_features(
     reports: DataFrame, panel: Table, root: str, features: Sequence[Rolling] = HISTORY_FEATURES
 ) -> StreamJob:
-    """Merge reports into the stored panel, and keep each series' newest features current."""
-    result = Table(reports.sparkSession, f"{root}/result", BY_SERIES)
+    """Merge reports into the stored panel, and keep each series' newest features in the same buckets."""
+    result = Table(reports.sparkSession, f"{root}/result", by_hash(panel.partitioning.n_buckets, "id"))
+    pending = Table(reports.sparkSession, f"{root}/pending_changes")
     result.write_if_absent(lambda: newest_features(panel.read(), features))
 
+    def refresh(changed: DataFrame) -> None:
+        touched, last_changed = changed.select("id").distinct(), changed.agg(F.max("d")).first()[0]
+        result.replace_keys(touched, _newest_near(panel, touched, last_changed, features))
+
     def update(batch: DataFrame) -> None:
-        changed = merge_reports(panel, batch)
-        last_changed = changed.agg(F.max("d")).first()[0]
-        if last_changed is not None:
-            touched = changed.select("id").distinct()
-            result.replace_keys(touched, _newest_near(panel, touched, last_changed, features))
+        merge_reports(panel, batch, pending=pending)
+        settle(pending, refresh)
 
     return StreamJob(reports, update, result, root)
 
@@ -94,26 +101,48 @@ def scoring_features(
 def _newest_near(panel: Table, series: DataFrame, day: int, features: Sequence[Rolling]) -> DataFrame:
     """The series' newest features. Old history is read only for those last counted long before ``day``."""
     recent_day = day - reach(features)
-    recent = restrict_to(read_since(panel, recent_day - reach(features)), series)
+    recent = read_series(panel, series, recent_day - reach(features))
     found = checkpoint(day_range(newest_features(recent, features), recent_day))
     dormant = series.join(found, "id", "left_anti")
     if dormant.isEmpty():
         return found
-    return found.unionByName(newest_features(restrict_to(panel.read(), dormant), features))
+    return found.unionByName(newest_features(read_series(panel, dormant), features))
+
+
+def _by_week_and(key: str, n_buckets: int) -> Partitioning:
+    """Weeks take turns in 32 slots, so that stray day numbers can't add folders."""
+    return Partitioning("slot", f"pmod(d DIV 7, 32) * {n_buckets} + pmod(hash({key}), {n_buckets})")
+
+
+def _current_counts(received: DataFrame, key: str) -> DataFrame:
+    return received.groupBy(key, *DAY_KEY).agg(F.max_by("sales", F.struct(*REPORT_ORDER)).alias("sales"))
 
 
 def _daily_summary(
     reports: DataFrame,
-    condense: Callable[[DataFrame], DataFrame],
+    key: str,
     summarise: Callable[[DataFrame, list[int]], DataFrame],
     root: str,
+    n_buckets: int,
 ) -> StreamJob:
-    """Store the reports that ``condense`` keeps, and summarise anew each week that a batch touches."""
-    received = Table(reports.sparkSession, f"{root}/received", BY_WEEK)
-    result = Table(reports.sparkSession, f"{root}/result", BY_WEEK)
+    """Store each report once, and summarise anew each ``key`` and day that gets a new one.
+
+    The result is written before the reports, so that a batch which stops between the two is still new.
+    """
+    received = Table(reports.sparkSession, f"{root}/received", _by_week_and(key, n_buckets))
+    result = Table(reports.sparkSession, f"{root}/result", _by_week_and(key, n_buckets))
+    group = [key, "d"]
 
     def update(batch: DataFrame) -> None:
-        weeks = received.merge(batch, lambda stored: condense(stored.unionByName(batch)))
-        result.replace(weeks, summarise(received.read(weeks), weeks))
+        news = checkpoint(received.lacking(batch))
+        partitions = received.partitions_of(news)
+        if result.exists() and not partitions:
+            return
+        known = received.read(partitions).unionByName(news) if received.exists() else news
+        fresh = summarise(known.join(news.select(*group), group, "left_semi"), partitions)
+        if result.exists():
+            fresh = result.read(partitions).join(news.select(*group), group, "left_anti").unionByName(fresh)
+        result.replace(partitions, fresh)
+        received.replace(partitions, known)
 
-    return StreamJob(reports.select(*DAY_KEY, *REPORT_ORDER, "store_id", "sales"), update, result, root)
+    return StreamJob(reports, update, result, root)

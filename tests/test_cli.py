@@ -22,7 +22,7 @@ def test_a_folder_of_price_files_is_ingested(tmp_path, capsys):
 def test_options_reach_the_learner_and_the_export_is_plain_csv(spark, chain, tmp_path, capsys):
     main(["recursive", chain.folder, str(tmp_path), "--quick", "--rounds", "1"])
     folder = Path(capsys.readouterr().out.removeprefix("exported to ").strip())
-    run = folder.parents[1]
+    run = folder.parent
     assert run.name == replace(QUICK, rounds=1).fingerprint != QUICK.fingerprint
     assert set(rows_of(Table(spark, f"{run}/models").read(), "tree_no")) == {(1,)}
     export = pd.concat(pd.read_csv(path) for path in folder.glob("*.csv"))

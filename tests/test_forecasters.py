@@ -1,5 +1,8 @@
 """The direct and recursive strategies on the small chain, judged on its held-out horizon."""
 
+import shutil
+from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -13,13 +16,18 @@ from shelfcast.columns import DAY_KEY
 from shelfcast.learning.scoring import validation_curve
 from shelfcast.learning.settings import QUICK
 from shelfcast.operators import training_tables
+from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.grid import text_grid
-from shelfcast.plans import direct, recursive
-from shelfcast.plans.feature_store import FeatureStore
+from shelfcast.plans import direct, publishing, recursive
+from shelfcast.plans.exports import export_blend
+from shelfcast.plans.feature_store import FeatureStore, build_features
 from shelfcast.queries import forecasting
 from shelfcast.session import checkpoint
+from shelfcast.sources.fingerprints import ChangedInputs
+from shelfcast.sources.retail import read_source
+from shelfcast.sources.table import Table
 from tests.small_chain import LAST_DAY, NEVER_PRICED, NEW_STORE, NOT_IN_TEMPLATE, UNKNOWN
-from tests.support import assert_same_rows, files_under, rmse, runs
+from tests.support import assert_same_rows, files_under, rmse, rows_of, runs
 
 DIRECT_QUERIES = (
     forecasting.direct_by_store,
@@ -103,6 +111,52 @@ def test_a_stopped_recursive_run_resumes_to_the_same_export(
     assert_beats_the_recent_mean(resumed, horizon)
 
 
+@runs(forecasting.direct_end_to_end)
+def test_a_stopped_direct_run_resumes_and_its_members_blend_to_the_same_export(
+    spark, chain, results, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(direct, "forecast_direct", Mock(side_effect=InterruptedError))
+        direct.run_direct(spark, chain.folder, str(tmp_path), QUICK)
+    run = tmp_path / "direct" / QUICK.fingerprint
+    stages = (tmp_path / "direct_rows", *run.glob("*/models"))
+    finished = files_under(*stages)
+
+    export = direct.run_direct(spark, chain.folder, str(tmp_path), QUICK).read().toArrow()
+    assert len(stages) == 4 and files_under(*stages) == finished
+    assert_same_rows(export, results[0])
+    assert sorted(path.name for path in (run / "members").iterdir()) == ["cats", "depts", "stores"]
+    members, template = Table(spark, f"{run}/runs").read(), read_source(spark, chain.folder, "forecast_template")
+    assert_same_rows(export_blend(members, template, f"{tmp_path}/again"), export)
+
+
+def test_runs_on_narrow_tables_are_archived_and_exported_once_in_order(spark, chain, data, horizon, tmp_path):
+    inputs, output = shutil.copytree(chain.folder, f"{tmp_path}/inputs"), f"{tmp_path}/output"
+    earlier = [("stores", LAST_DAY - 28), ("stores", LAST_DAY - 28), ("stores", LAST_DAY), ("manual", LAST_DAY)]
+    past = pd.DataFrame(earlier, columns=["forecaster", "origin_d"]).astype({"origin_d": "int32"})
+    past = past.assign(id="RICE_NR_1", store_id="NR_1", d=past["origin_d"] + 1, sales=1234.5)
+    past.to_parquet(f"{inputs}/past_forecasts.parquet")
+    build_features(spark, inputs, output, narrow=True)
+    assert dict(Table(spark, f"{output}/history_features").read().dtypes)["rm_7"] == "float"
+
+    archive = forecasting.publish_forecast_runs(spark, inputs, output=output)
+    assert rows_of(archive.where("sales = 1234.5"), "forecaster", "origin_d") == [earlier[3], earlier[0]]
+    assert forecast_accuracy(Table(spark, f"{output}/archive").read(), data.sales).count() == 1
+    ids = sorted(pd.read_parquet(f"{inputs}/forecast_template.parquet")["id"])
+    for name in (*publishing.FORECASTERS, "blend"):
+        assert list(pd.concat(map(pd.read_csv, sorted(Path(output, "exports", name).glob("*.csv"))))["id"]) == ids
+    for _, run in archive.where("NOT sales <=> 1234.5").toPandas().groupby("forecaster"):
+        assert run.set_index(DAY_KEY).sort_index().index.equals(horizon.index)
+        assert_beats_the_recent_mean(run.set_index(DAY_KEY)["sales"], horizon)
+        listed = run[run["id"] != NOT_IN_TEMPLATE]
+        assert list(listed["export_row"]) == [ids.index(series) + 1 for series in listed["id"]]
+        assert listed["exported"].equals(listed["sales"].fillna(1)) and run["exported"].count() == len(listed)
+
+    pd.read_parquet(f"{inputs}/sell_prices.parquet")[1:].to_parquet(f"{inputs}/sell_prices.parquet")
+    with pytest.raises(ChangedInputs, match="sell_prices"):
+        publishing.publish_runs(spark, inputs, output, replace(QUICK, seed=1))
+
+
 @runs(forecasting.rolling_backtest)
 def test_backtests_beat_the_recent_mean_without_seeing_past_their_origin(results, chain, data):
     (found,) = results

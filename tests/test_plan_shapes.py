@@ -5,11 +5,15 @@ import re
 import pytest
 
 from shelfcast.operators import history
+from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.encodings import target_encodings
 from shelfcast.operators.grid import text_grid
 from shelfcast.operators.panel import released_panel
 from shelfcast.operators.training_tables import recursive_training_table
+from shelfcast.queries.updates import refresh_rolling_mean
+from shelfcast.sources.retail import read_source
 from tests.small_chain import LAST_DAY
+from tests.support import data_folder
 
 
 @pytest.fixture
@@ -40,3 +44,17 @@ def test_only_the_wanted_day_columns_are_read(data, plan_of):
 def test_no_encoding_window_spans_a_whole_group(data, plan_of):
     plan = plan_of(target_encodings(released_panel(data)))
     assert set(re.findall(r"windowspecdefinition\((\w+)#", plan)) == {"tile", "id", "opens"}
+
+
+def test_encodings_start_no_job_to_count_a_known_number_of_series(spark, data):
+    panel, tracker = released_panel(data), spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    target_encodings(panel, n_series=100)
+    assert max(tracker.getJobIdsForGroup()) == before
+
+
+def test_refreshes_and_accuracy_do_not_scan_their_sources_again(spark, plan_of):
+    folder = data_folder("sf0.001")
+    assert "FileScan" not in plan_of(refresh_rolling_mean(spark, folder))
+    tables = (read_source(spark, folder, name) for name in ("past_forecasts", "unit_sales"))
+    assert plan_of(forecast_accuracy(*tables)).count("FileScan") == 1

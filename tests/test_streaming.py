@@ -11,7 +11,7 @@ from shelfcast.sources.schemas import PRICES, SOURCE_TABLES, as_ddl
 from shelfcast.sources.table import BY_PERIOD, Table
 from shelfcast.streaming import prices, sales
 from shelfcast.streaming.feeds import read_feed
-from tests.support import reports_of, rows_of
+from tests.support import files_under, reports_of, rows_of
 
 
 @pytest.fixture
@@ -48,6 +48,18 @@ def test_latest_sales_ignores_copies_and_late_older_reports(spark, deliver):
     assert rows_of(latest, *columns) == [(-3, 8, None, 2), (1, 5, 10, 2)]
 
 
+def test_a_report_rewrites_only_its_bucket_and_a_repeated_batch_nothing(spark, tmp_path, deliver):
+    deliver(sales.latest_sales, reports_of(spark, *((no, f"s{no}", 1, 5, 8) for no in range(40))))
+    correction = reports_of(spark, (99, "s3", 1, 6, 9))
+    deliver(sales.latest_sales, correction)
+    tables = (tmp_path / "received", tmp_path / "result")
+    for table in tables:
+        versions = sorted(path.split("/")[-2] for path in Table(spark, str(table)).paths())
+        assert versions == ["version=1"] * 3 + ["version=2"]
+    written = files_under(*tables)
+    assert deliver(sales.latest_sales, correction).count() == 40 and files_under(*tables) == written
+
+
 def test_item_means_take_back_corrected_counts(spark, deliver):
     series = spark.createDataFrame([("a", "tea"), ("b", "tea")], "id string, item_id string")
 

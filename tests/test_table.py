@@ -1,12 +1,16 @@
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.sources.export import Export
+from shelfcast.sources.files import Folder
 from shelfcast.sources.table import Partitioning, Table
 from tests.support import files_under, rows_of
 
 BY_TENS = Partitioning("tens", "d DIV 10")
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
@@ -64,9 +68,33 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path, rows):
     assert stored.dtypes == [("d", "int"), ("value", "string")] and stored.isEmpty()
 
 
-def test_a_second_export_replaces_the_first(spark, tmp_path, rows):
-    export = Table(spark, str(tmp_path), file_format="csv")
-    export.write(rows((1, "old")))
-    assert rows_of(export.write(rows((2, ' a,"b" ')).coalesce(1))) == [(2, ' a,"b" ')]
-    (written,) = Path(export.paths()[0]).glob("*.csv")
-    assert written.read_text().splitlines() == ["d,value", '2," a,""b"" "']
+def test_a_read_lists_no_old_versions(table, rows, monkeypatch):
+    for value in "xyz":
+        table.replace([0], rows((1, value)))
+    monkeypatch.setattr(Folder, "list", lambda *_: pytest.fail("listed"))
+    assert rows_of(table.read([0])) == [(1, "z")]
+
+
+def test_a_table_is_not_updated_under_another_layout(spark, table, tmp_path, rows):
+    with pytest.raises(ValueError, match="partitioned by"):
+        Table(spark, str(tmp_path), Partitioning("tens", "d DIV 20")).replace([0], rows((1, "x")))
+
+
+def test_a_plain_reader_sees_each_id_of_a_second_export_once_and_in_order(spark, tmp_path):
+    def plain_ids() -> list[str]:
+        return list(pd.concat(pd.read_csv(path, dtype=str) for path in sorted(tmp_path.rglob("*.csv")))["id"])
+
+    export, ids = Export(spark, str(tmp_path)), [*map(str, range(300)), ' a,"b" ', "é", "Z"]
+    spark.conf.set(COALESCING, "false")
+    try:
+        export.write(spark.createDataFrame([(each, 1.5) for each in ids], "id string, f1 double"))
+    finally:
+        spark.conf.unset(COALESCING)
+    assert len(list(tmp_path.glob("*.csv"))) > 1 and plain_ids() == sorted(ids)
+    assert rows_of(export.read_numbered(), "export_row", "id") == list(enumerate(sorted(ids), 1))
+
+    second = spark.createDataFrame([("b", 2.0), ("a", 0.1)], "id string, f1 double")
+    assert rows_of(export.write(second)) == [("a", 0.1), ("b", 2.0)] and plain_ids() == ["a", "b"]
+    with pytest.raises(Exception, match="line break"):
+        export.write(second.replace("a", "two\nlines"))
+    assert export.exists() and plain_ids() == ["a", "b"]

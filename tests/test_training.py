@@ -1,5 +1,6 @@
 """The queries that fit models, on the small chain."""
 
+import shutil
 from dataclasses import replace
 from functools import partial
 
@@ -8,10 +9,13 @@ import pandas as pd
 import pytest
 
 from shelfcast.learning.regression import fit_regression
-from shelfcast.learning.settings import QUICK
+from shelfcast.learning.scoring import predict
+from shelfcast.learning.settings import QUICK, BoostSettings
+from shelfcast.learning.stopping import best_trees
 from shelfcast.queries import forecast_steps, training
+from shelfcast.sources.table import Table
 from tests.exhaustive import boost
-from tests.small_chain import STORES
+from tests.small_chain import LAST_DAY, STORES
 from tests.support import rmse, runs
 
 
@@ -89,6 +93,38 @@ def test_saved_models_beat_the_rolling_mean_on_validation_days(result, table):
     assert rmse(scored["forecast"], scored["sales"]) < 0.8 * rmse(scored["rm_30"], scored["sales"])
 
 
+def test_a_store_without_train_rows_gets_no_rows_and_saved_models_can_be_loaded(spark, chain, data, tmp_path):
+    folder = shutil.copytree(chain.folder, f"{tmp_path}/inputs")
+    opened = chain.panel.loc[chain.panel["d"] == LAST_DAY - 100, "wm_yr_wk"].max()
+    prices = pd.read_parquet(f"{folder}/sell_prices.parquet")
+    prices.query(f"store_id != 'NR_2' or wm_yr_wk >= {opened}").to_parquet(f"{folder}/sell_prices.parquet")
+    roles = training.recursive_training_table(spark, folder).where("id LIKE '%NR_2'").select("role").distinct()
+    assert sorted(role for (role,) in roles.collect()) == ["predict", "valid"]
+
+    result = training.recursive_fit(spark, folder, output=f"{tmp_path}/models").toPandas()
+    assert set(result["store_id"]) == {"NR_1", "NR_10"} and result["best_round"].min() >= 1
+    assert result["forecast"].between(0, np.inf, "neither").all()
+    models = best_trees(Table(spark, f"{tmp_path}/models").read())
+    later = predict(training.recursive_table(data), models, ["store_id"], ["id", "d"]).toPandas()
+    assert len(result.merge(later)) == len(result)
+
+
+@pytest.mark.parametrize("settings", [BoostSettings(), BoostSettings(min_leaf_rows=100, rate=0.2)])
+def test_store_models_run_to_the_end_and_score_from_their_trees_alone(spark, chain, table, tmp_path, settings):
+    nodes = training.train_store_models(spark, chain.folder, settings, str(tmp_path)).toPandas()
+    saved = Table(spark, f"{tmp_path}/store_models").read()
+    assert saved.columns == ["store_id", "tree_no", "nodes"] and set(nodes["store_id"]) == set(STORES)
+    valid = spark.createDataFrame(table[table["role"] == "valid"])
+    scored = predict(valid, saved, ["store_id"], ["store_id", "sales"]).toPandas().groupby("store_id")
+    for store, own in nodes.groupby("store_id"):
+        curve, rows = own.groupby("tree_no")["valid_rmse"].first(), scored.get_group(store)
+        assert set(own["best_round"]) == set(rows["n_trees"]) == {curve.idxmin()}
+        assert list(curve.index) == list(range(1, min(curve.idxmin() + 50, 1400) + 1))
+        assert rmse(rows["forecast"], rows["sales"]) == pytest.approx(curve.min())
+        n_train = ((table["store_id"] == store) & (table["role"] == "train")).sum()
+        assert set(own[own["feature"].isna()].groupby("tree_no")["n_rows"].sum()) == {n_train}
+
+
 @runs(forecast_steps.fit_tweedie_trees)
 def test_the_learning_curve_marks_its_lowest_validation_error(result):
     assert set(result["store_id"]) == set(STORES) and result["n_leaves"].between(1, 4).all()
@@ -104,7 +140,7 @@ def test_importance_finds_the_planted_weekend_and_price_effects(result):
     assert set(result[result["rank"] == 1]["feature"]) <= {"tm_dw", "tm_w_end", "sell_price"}
 
 
-@runs(partial(training.tune_learner, candidates=[replace(QUICK, rate=1e-6), QUICK]))
+@runs(partial(training.tune_learner, candidates=[replace(QUICK, rate=1e-6, rounds=2, max_bins=8), QUICK]))
 def test_tuning_prefers_a_learner_that_learns(result, table):
     best = result.set_index("store_id")
     assert sorted(best.index) == sorted(STORES) and set(best["rate"]) == {QUICK.rate}

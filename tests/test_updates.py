@@ -1,15 +1,21 @@
+from dataclasses import replace
+from unittest.mock import Mock
+
 import pytest
 
 from shelfcast.columns import DAY_KEY
 from shelfcast.operators.encodings import target_encodings
+from shelfcast.operators.grid import base_grid, label_codes
 from shelfcast.operators.history import feature_table, lags, rolling
 from shelfcast.operators.panel import released_panel
+from shelfcast.operators.prices import price_statistics
 from shelfcast.operators.reports import updated_panel, with_report_tracking
 from shelfcast.plans import updates
+from shelfcast.plans.price_updates import LiveGrid
 from shelfcast.session import checkpoint
 from shelfcast.sources.table import BY_PERIOD, Table
 from tests.small_chain import HAS_BLANKS, LAST_DAY, STARTS_IN_HORIZON, UNKNOWN
-from tests.support import assert_same_rows, reports_of, rows_of
+from tests.support import assert_same_rows, files_under, reports_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +56,7 @@ def rewritten_periods(table):
 
 def test_reports_merge_in_any_order_and_more_than_once(spark, tmp_path, observed, reports, stored):
     panel = stored("panel", with_report_tracking(observed))
-    quarantine = Table(spark, f"{tmp_path}/unmatched")
+    quarantine = Table(spark, f"{tmp_path}/unmatched", updates.BY_RECEIPT)
     for batch in (reports.where("report_id IN (1, 4, 7)"), reports.where("report_id IN (2, 3)"), reports):
         updates.merge_reports(panel, batch, quarantine)
         assert rows_of(panel.read().where("report_id < 5"), "report_id", "sales") == [(1, 50), (4, -2)]
@@ -93,3 +99,45 @@ def test_reports_that_match_nothing_change_nothing(observed, reports, stored):
     changed = updates.merge_reports(panel, reports.where("report_id >= 7"))
     updates.update_history_features(table, panel, changed, LAST_DAY, lags([1]))
     assert rewritten_periods(panel) == rewritten_periods(table) == []
+
+
+def test_one_report_rewrites_one_bucket_survives_a_stop_and_is_written_once(
+    data, reports, tmp_path, monkeypatch
+):
+    live, batch = updates.LiveTables(data, str(tmp_path)), reports.where("report_id IN (1, 7)")
+    live.create(history=True)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(updates, "update_history_features", Mock(side_effect=InterruptedError))
+        live.apply(batch)
+    assert live.apply(batch) == 400
+    assert_same_rows(live.history.read(), feature_table(live.panel.read(), LAST_DAY))
+    (cell,), n_buckets = rewritten_periods(live.panel), updates.LIVE_LAYOUT.n_buckets
+    assert rewritten_periods(live.history) == [cell, cell + n_buckets]
+
+    written = files_under(tmp_path)
+    assert live.apply(batch) == 400 and files_under(tmp_path) == written
+
+
+def test_price_files_update_the_grid_as_a_rebuild_would(spark, data, tmp_path):
+    def delivery(name, *lines):
+        rows = [(name, *line) for line in enumerate(["store_id,item_id,wm_yr_wk,sell_price", *lines], 1)]
+        return spark.createDataFrame(rows, "file_name string, line_no int, line_text string")
+
+    def assert_equals_a_rebuild():
+        merged = replace(data, prices=live.prices.read().select(*data.prices.columns))
+        assert_same_rows(live.grid.read(), base_grid(merged, price_statistics(merged.prices), label_codes(merged)))
+
+    live = LiveGrid(data, str(tmp_path), n_buckets=4)
+    live.create()
+    correction = delivery("b.csv", "NR_1,RICE,11610,9.5", "not a price")
+    live.apply(correction)
+    assert len(rewritten_periods(live.grid)) == len(rewritten_periods(live.statistics)) == 1
+    assert_equals_a_rebuild()
+    written = files_under(tmp_path)
+    live.apply(correction)
+    assert files_under(tmp_path) == written and live.quarantine.read().count() == 1
+
+    live.apply(delivery("a.csv", "NR_1,RICE,11610,0.5", "NR_2,SALT,11540,1.0"))
+    assert_equals_a_rebuild()
+    rice = live.grid.read().where("id = 'RICE_NR_1' AND wm_yr_wk = 11610")
+    assert set(rows_of(rice, "sell_price", "release")) == {(9.5, 12)}
