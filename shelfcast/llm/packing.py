@@ -4,18 +4,17 @@ A document is cut only where it overflows a sequence. Spark counts the pieces by
 to that histogram, and each piece finds its sequence from its rank among the pieces of its size.
 """
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfcast.llm.frames import stored
 from shelfcast.llm.packing_plan import Pattern, plan_packing
-from shelfcast.llm.words import WordwiseEncoder, offsets_of, text_slices
+from shelfcast.llm.token_ids import TextEncoder
+from shelfcast.llm.words import TOKENISED_BYTES, offsets_of, text_slices
 
 # The pieces of one size are ranked in this many separate groups, however many there are.
 RANK_GROUPS = 1024
@@ -33,12 +32,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     unsigned 32-bit ids. Every row is a document, whether its id is null or repeated. A null or empty
     ``text`` has just the end id. Other columns are ignored.
     """
-    definition = Tokenizer.from_file(tokenizer_file).to_str()
+    encoder = TextEncoder(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], TOKENISED_BYTES):
                 yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end_id, max_tokens)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -94,35 +92,6 @@ def packed_sequences(packed: DataFrame, pad_id: int, max_tokens: int = 2048) ->
     )
 
 
-def _encoder(definition: str) -> WordwiseEncoder:
-    """Plain byte-level tokenizers encode word by word; any other kind gets whole texts."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_wordwise = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-    )
-
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), 2048):
-            for encoding in tokenizer.encode_batch_fast(words[start : start + 2048], add_special_tokens=False):
-                yield encoding.ids
-
-    return WordwiseEncoder(_after_words if is_wordwise else lambda data: np.empty(0, int), encode_words)
-
-
-def _after_words(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible ASCII character. No byte-level token spans that."""
-    before, after = data[:-1], data[1:]
-    return np.flatnonzero(((after == 0x20) | (after == 0x0A)) & (before > 0x20) & (before < 0x7F)) + 1
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, max_tokens: int) -> pa.RecordBatch:
     ends = ids.offsets.to_numpy()
     tokens = np.insert(ids.values.to_numpy(), ends[1:], end_id).astype("<u4")

@@ -1,8 +1,7 @@
 """Cutting Arrow batches of texts into words, inside tasks and without a Python object per word."""
 
 import string
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +11,6 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 # Tokenising takes larger slices, because it handles each distinct word of a slice only once.
 TOKENISED_BYTES = 16 << 20
-REMEMBERED_BYTES = 64 << 20
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -85,44 +83,3 @@ def encode_by_word(
     words = words.dictionary_encode()
     ids = encode_words(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
-
-
-class WordwiseEncoder:
-    """Tokenises texts by encoding each distinct word once, with a bounded memory of earlier words.
-
-    ``word_starts`` maps UTF-8 bytes to positions that no token can straddle, and ``encode_words``
-    maps sorted distinct words to their token ids.
-    """
-
-    def __init__(
-        self,
-        word_starts: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-    ):
-        self._word_starts, self._encode_words = word_starts, encode_words
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. A null text has none."""
-        raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        data, text_offsets = b"".join(raw), offsets_of([len(text) for text in raw])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[self._word_starts(np.frombuffer(data, np.uint8))] = is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
-
-    def _ids_of(self, words: list[str]) -> pa.ListArray:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = sorted(word for word in words if word not in known)
-        for word, ids in zip(new, self._encode_words(new), strict=True):
-            known[word] = array("i", ids).tobytes()
-        self._known_bytes += 140 * len(new) + 3 * sum(map(len, new))
-        packed = [known[word] for word in words]
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))

@@ -13,6 +13,7 @@ from tests.llm.support import documents, prose
 from tests.support import data_folder, rows_of
 
 ODD_TEXTS = [None, "", " ", "a  b   c\n\n d \n", "it's  's\té  x　 \x1c y", "a<|endoftext|> b", "😀 中文 "]
+ODD_TEXTS += ["~ ~~ ~", "да  нет é à \x85 x", f"short {'long' * 400} short", " " * 900 + "x"]
 
 
 def assert_gapless(pieces, max_tokens: int):
