@@ -49,6 +49,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
+# Classes such as has-sidebar or tag-social describe an element without saying what it is.
+DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]*")
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -191,6 +193,8 @@ class _Reader:
         is_plain = tag in PARAGRAPHS or tag in WRAPPERS and not words
         container = path if is_article or not (is_plain or self._n_open["article"]) else parent.container
         furniture = (*parent.furniture, path) if is_furniture and is_new_path else parent.furniture
+        if (parent.tag, tag) == ("header", "h1") and self._n_open["article"]:
+            furniture = furniture[:-1]
         in_article = parent.in_article or is_article or tag == "main"
         self._push(_Element(tag, path, container, furniture, in_article, parent.is_unseen or is_hidden))
 
@@ -211,4 +215,4 @@ def _labels(attributes: str) -> tuple[list[str], bool]:
     attrs = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
     is_hidden = "hidden" in attrs or bool(INVISIBLE_STYLE.search(attrs.get("style") or ""))
-    return [word.lower() for word in NAME_WORDS.findall(names)], is_hidden
+    return [word.lower() for word in NAME_WORDS.findall(DESCRIPTIVE_NAME.sub("", names))], is_hidden

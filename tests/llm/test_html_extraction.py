@@ -29,6 +29,10 @@ CASES = {
         f"<aside><p>{NOISE}</aside><form>Sign up.<input></form><footer>{NOISE}</footer>",
         ["Title", A, "Part", "one", "two", "Said.", f"{B} link."],
     ),
+    "headline in the article's header": (
+        f"<div class='page has-sidebar'><article class=tag-social><header><h1>Title</h1>By me</header><p>{A}",
+        ["Title", A],
+    ),
     "unnamed boxes": (
         f"<div class=q>{MENU}</div><div class=r><div class=s><h2>Head</h2><p>{A}<p>{B}<p>{C}<p>End.</div>"
         "<div class=t><p>Buy this now.<p>Also this.</div></div><div class=u>All ours, 2020.</div>",
@@ -42,6 +46,7 @@ CASES = {
     "tiny article": (f"<div class=x>Buy one, get one.</div><article><h1>Hi</h1><p>Yes.</article>", ["Hi", "Yes."]),
     "tied paths": ("<div class=a>Same, here.</div><div class=b>Same, here.</div>", ["Same, here."] * 2),
     "broken markup": (f"</div><p><b>{A}<br><p>{B}</i></b><![x]><p>1 < 2<a href='", [A, B, "1 < 2"]),
+    "hostile markup": (f"<p>a&#{'9' * 9000};b" + "<a <!" * 50_000, ["a\ufffdb"]),
     "very deep": ("<div>" * 5000 + "Deep.", ["Deep."]),
     "very long": (f"<p>{A}</p>" * 5000, [A] * 5000),
 }
