@@ -98,11 +98,23 @@ def released_series(
 
 def series_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Unpack series into days, each with its calendar row and its week's values, if packed."""
-    days = unpack_days(series).join(F.broadcast(calendar), "d")
-    if "weeks" not in series.columns:
-        return days
-    with_week = days.withColumn("week", F.try_element_at("weeks", "wm_yr_wk"))
-    return with_week.select("*", "week.*").drop("weeks", "week")
+    if "weeks" in series.columns:
+        series = _series_weeks(series, calendar)
+    return unpack_days(series).join(F.broadcast(calendar), "d")
+
+
+def _series_weeks(series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Cut packed series into weeks, so that the map is searched once a week and no day carries it."""
+    spans = calendar.groupBy("wm_yr_wk").agg(F.min("d").alias("from_day"), F.max("d").alias("to_day"))
+    start = "greatest(span.from_day, first_day)"
+    weeks = f"""transform(filter(spans, span -> span.to_day >= first_day), span -> struct(
+        {start}, slice(units, {start} - first_day + 1, span.to_day - {start} + 1), weeks[span.wm_yr_wk]))"""
+    kept = series.drop("first_day", "units", "weeks").columns
+    return (
+        series.withColumn("spans", spans.select(F.sort_array(F.collect_list(F.struct("*")))).scalar())
+        .selectExpr(*kept, f"inline_outer({weeks}) AS (first_day, units, week)")
+        .select(*kept, "first_day", "units", "week.*")
+    )
 
 
 def drop_prerelease(days: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Rolling statistics and lags over daily series that have no gaps.
 
 Spark adds up a sliding frame anew for every row, so a 180-day window would cost 180 steps per
-row. Here sums and counts are differences of running totals, which are exact for whole numbers.
-Maxima and deviations slide only over short tiles, and longer windows are put together from them.
+row. Here sums, counts and deviations come from differences of running totals, which are exact for
+whole numbers. Maxima slide only over short tiles, and longer windows are put together from them.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.flags import all_present, is_zero
 
-FROM_TILES = ("fraction_mean", "std", "max")
-STATISTICS = ("lag", "mean", "zeros", "diff_mean", *FROM_TILES)
+FROM_TILES = ("fraction_mean", "max")
+STATISTICS = ("lag", "mean", "std", "zeros", "diff_mean", *FROM_TILES)
 ALLOW_PARTIAL = ("zeros", "diff_mean")
 
 
@@ -145,19 +145,21 @@ class _Windows:
         return f"IF({usable} >= {max(feature.min_days, 1)}, {result}, NULL)"
 
     def _deviation(self, feature: Rolling) -> str:
-        """Variance within tiles plus variance between them; exactly 0 for equal values.
+        """From running totals over the high and low 16 bits of each count.
 
-        A running total of squares would be cheaper, but one huge count would then blur every
-        later window of its series.
+        A running total of whole squares would lose digits to one huge count, and so blur every later
+        window of its series. The products of the halves stay exact, and equal counts give exactly 0.
         """
-        variances = self._tiles("var_pop", feature)
-        summed = " + ".join(variances)
-        if len(variances) > 1:
-            newest, *older = self._tiles("avg", feature)
-            gaps = [f"({mean} - {newest})" for mean in older]
-            squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), " + ".join(gaps)
-            summed += f" + ({squares} - ({total}) * ({total}) / {len(variances)})"
-        return f"sqrt(({summed}) * try_divide({feature.days // len(variances)}, {feature.days - 1}))"
+        days = feature.days
+        halves = {"high": "double(floor(nvl(_value, 0) / 65536))", "low": "pmod(nvl(_value, 0), 65536)"}
+        totals = {name: self._total(name, half, feature) for name, half in halves.items()}
+
+        def spread(first: str, second: str) -> str:
+            products = self._total(f"{first}_by_{second}", f"{halves[first]} * {halves[second]}", feature)
+            return f"({days} * {products} - {totals[first]} * {totals[second]})"
+
+        squares = f"{2**32} * {spread('high', 'high')} + {2**17} * {spread('high', 'low')} + {spread('low', 'low')}"
+        return f"sqrt(try_divide(greatest({squares}, 0), {days * (days - 1)}))"
 
     def _tiles(self, function: str, feature: Rolling) -> list[str]:
         """The function over each copy of the shortest wanted window that divides this one."""
