@@ -42,9 +42,13 @@ def build_index(docs: DataFrame, segment_bytes: int = 16 << 20) -> SearchIndex:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfilled = []
         for batch in batches:
-            for rows in text_slices(batch["text"], segment_bytes):
-                yield build_segment(batch["doc_id"][rows], batch["text"][rows])
+            batch = pa.concat_batches([*unfilled, batch])
+            *full, last = text_slices(batch["text"], segment_bytes)
+            yield from (build_segment(*batch[rows].columns) for rows in full)
+            unfilled = [batch[last]]
+        yield from (build_segment(*batch.columns) for batch in unfilled)
 
     segments = _texts(docs, "doc_id").mapInArrow(index, SEGMENT_SCHEMA)
     segments = stored(segments, "segments", maxRecordsPerFile="4")

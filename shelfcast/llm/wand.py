@@ -23,11 +23,13 @@ SEGMENT_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<string>, doc_counts array<long>,"
     " postings binary, frequencies binary"
 )
-BLOCK_DOCS = 8
+BLOCK_DOCS = 16
+# A list is long if it holds at least one in this many documents.
+LONG_LIST_SPACING = 16
 
 # The pivot is set where the bounds reach this share of the threshold. An earlier pivot than necessary
 # is just as exact, and leaves the block maxima enough margin to rule most documents out.
-PIVOT_SHARE = 0.4
+PIVOT_SHARE = 0.7
 
 # Term scores are multiples of this, so that their sums are exact and ties don't depend on the order.
 SCORE_UNIT = 2.0**-28
@@ -67,33 +69,18 @@ def build_segment(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(row)
 
 
-class _Lists:
-    """For each term, a list of positions with a value at each."""
-
-    def __init__(self, terms: np.ndarray, positions: np.ndarray, values: np.ndarray, n_positions: int):
-        self.offsets = offsets_of(np.bincount(terms))
-        self.positions, self.values, self.n_positions = positions, values, n_positions
-
-    def totals(self, terms: np.ndarray) -> np.ndarray:
-        """The sum of these terms' values at every position."""
-        if not len(terms):
-            return np.zeros(self.n_positions)
-        spans = list(map(slice, self.offsets[terms].tolist(), self.offsets[terms + 1].tolist()))
-        positions = np.concatenate([self.positions[span] for span in spans])
-        return np.bincount(positions, np.concatenate([self.values[span] for span in spans]), self.n_positions)
-
-
 class Segment:
-    """A stored segment, scored with the statistics of the whole corpus for one batch of queries."""
+    """A stored segment, scored with the statistics of the whole corpus for one batch of queries.
+
+    A short list is cheaper to read than to skip, so only long ones go before the pivot. They are
+    unpacked to one score per document, which makes a seek a single lookup.
+    """
 
     def __init__(self, row: pa.StructScalar, queries: QueryBatch, mean_length: float, bm25: Bm25):
         self.doc_ids, lengths, counts = (row[n].values.to_numpy() for n in ("doc_ids", "lengths", "doc_counts"))
         asked = pc.index_in(row["terms"].values, queries.vocabulary).fill_null(-1).to_numpy()
         is_asked = np.repeat(asked >= 0, counts)
         asked, counts = asked[asked >= 0], counts[asked >= 0]
-        self.term_of = np.full(len(queries.vocabulary), -1)
-        self.term_of[asked] = np.arange(len(asked))
-
         docs = np.frombuffer(row["postings"].as_buffer(), "<u2")[is_asked]
         frequencies = np.frombuffer(row["frequencies"].as_buffer(), "<u4")[is_asked]
         damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
@@ -101,47 +88,51 @@ class Segment:
         scores *= frequencies / (frequencies + damping[docs])
         scores = np.ceil(scores / SCORE_UNIT) * SCORE_UNIT
 
-        terms = np.repeat(np.arange(len(asked)), counts)
-        self._keys = terms << 16 | docs
-        self._postings = _Lists(terms, docs, scores, len(lengths))
-        self._list_maxima = np.maximum.reduceat(scores, self._postings.offsets[:-1])
-        blocks = run_starts(self._keys // BLOCK_DOCS)
-        maxima = np.maximum.reduceat(scores, blocks)
-        n_blocks = -(-len(lengths) // BLOCK_DOCS)
-        self._block_maxima = _Lists(terms[blocks], docs[blocks] // BLOCK_DOCS, maxima, n_blocks)
+        # Lists are numbered long ones first and then by upper bound, so sorting a query's lists orders them.
+        offsets, is_long = offsets_of(counts), counts * LONG_LIST_SPACING >= len(lengths)
+        maxima = np.maximum.reduceat(scores, offsets[:-1])
+        order = np.lexsort((maxima, ~is_long))
+        self._list_maxima, self._list_of = maxima[order], np.full(len(queries.vocabulary), len(order))
+        self._list_of[asked[order]] = np.arange(len(order))
+        spans = list(map(slice, offsets[order].tolist(), offsets[order + 1].tolist()))
+        self._docs, self._scores = ([values[span].tobytes() for span in spans] for values in (docs, scores))
+
+        n_long, n_blocks = np.count_nonzero(is_long), -(-len(lengths) // BLOCK_DOCS)
+        self._unpacked = np.zeros((n_long, n_blocks * BLOCK_DOCS))
+        for unpacked, span in zip(self._unpacked, spans):
+            unpacked[docs[span]] = scores[span]
+        self._block_maxima = self._unpacked.reshape(n_long, n_blocks, BLOCK_DOCS).max(axis=2)
 
     def contenders(self, codes: np.ndarray, threshold: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the documents that the bounds could not rule out."""
-        terms = self.term_of[codes]
-        terms = terms[terms >= 0]
-        terms = terms[np.argsort(self._list_maxima[terms])]
-        reach = np.cumsum(self._list_maxima[terms])
-        if not len(terms) or reach[-1] < threshold:
+        lists = np.sort(self._list_of[codes])
+        n_long, n_present = lists.searchsorted((len(self._unpacked), len(self._list_maxima)))
+        reach = self._list_maxima[lists[:n_present]].cumsum()
+        if not n_present or reach[-1] < threshold:
             return self.doc_ids[:0], np.empty(0)
-        threshold = threshold or self._opening_threshold(terms, k)
-        pivot = np.searchsorted(reach, PIVOT_SHARE * threshold)
-
-        known = self._postings.totals(terms[pivot:])
-        at_most = known + np.repeat(self._block_maxima.totals(terms[:pivot]), BLOCK_DOCS)[: len(known)]
-        docs = np.flatnonzero((known > 0) & (at_most >= threshold))
-        return self.doc_ids[docs], known[docs] + self._seek(terms[:pivot], docs)
-
-    def _opening_threshold(self, terms: np.ndarray, k: int) -> float:
-        """A score that ``k`` documents reach: the least of those that do best on the weightiest terms."""
-        if len(self.doc_ids) <= k:
-            return 0.0
-        half = len(terms) // 2
-        known = self._postings.totals(terms[half:])
-        docs = np.sort(np.argpartition(known, -k)[-k:])
-        return float((known[docs] + self._seek(terms[:half], docs)).min())
-
-    def _seek(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What these terms add to these documents. For many documents, reading the lists is cheaper."""
-        if 32 * len(docs) > len(self.doc_ids):
-            return self._postings.totals(terms)[docs]
-        wanted = terms[:, None] << 16 | docs
-        found = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        return (self._postings.values[found] * (self._keys[found] == wanted)).sum(axis=0)
+        known = self._read(lists[n_long:n_present])
+        if not threshold and len(self.doc_ids) > k:
+            promising = np.argpartition(known, -k)[-k:]
+            threshold = (known[promising] + self._seek(lists[:n_long], promising)).min()
+        pivot = reach[:n_long].searchsorted(PIVOT_SHARE * threshold)
+
+        known += self._read(lists[pivot:n_long])
+        needed = np.maximum(threshold - self._block_maxima[lists[:pivot]].sum(axis=0), SCORE_UNIT)
+        docs = np.flatnonzero(known.reshape(-1, BLOCK_DOCS) >= needed[:, None])
+        return self.doc_ids[docs], known[docs] + self._seek(lists[:pivot], docs)
+
+    def _read(self, lists: np.ndarray) -> np.ndarray:
+        """What these lists add to every document."""
+        numbers, totals = lists.tolist(), np.zeros(self._unpacked.shape[1])
+        docs, scores = (b"".join([packed[no] for no in numbers]) for packed in (self._docs, self._scores))
+        np.add.at(totals, np.frombuffer(docs, "<u2").astype(np.intp), np.frombuffer(scores))
+        return totals
+
+    def _seek(self, long_lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What these lists add to these documents. For many documents, reading the lists is cheaper."""
+        if 8 * len(docs) > len(self.doc_ids):
+            return self._read(long_lists)[docs]
+        return self._unpacked.take(long_lists[:, None] * self._unpacked.shape[1] + docs).sum(axis=0)
 
 
 class ShardSearch:
