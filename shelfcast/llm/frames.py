@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import new_folder, shuffle_partitions
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The most 64-bit words in a broadcast Bloom filter: enough for tens of millions of keys.
 MAX_FILTER_WORDS = 1 << 21
 
 
+def prepare_for_long_texts(spark: SparkSession) -> None:
+    """Hand texts to Python in smaller batches, unless told otherwise. This doesn't change any result.
+
+    Several copies of a batch are alive at once outside the heap, where Spark doesn't account for them.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "6m")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare_for_long_texts(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

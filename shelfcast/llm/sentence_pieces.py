@@ -2,11 +2,14 @@
 
 Each task cuts its texts into marked words, segments the distinct ones by shared-prefix Viterbi, and
 puts the ids back in text order. Nothing is shuffled, so a frequent word costs one lookup per batch.
+Decoding is a table lookup in built-in Spark functions.
 """
 
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfcast.llm.viterbi import PrefixViterbi
-from shelfcast.llm.words import TOKENISED_BYTES, encode_by_word, offsets_of, text_slices
+from shelfcast.llm.words import TOKENISED_BYTES, encode_by_word, remembering, text_slices
 
 WORD_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -39,9 +42,10 @@ class PieceModel:
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _Codec(self.serialized)
+            encode_words = remembering(codec.encode_words)
             for texts in batches:
                 for rows in text_slices(texts, TOKENISED_BYTES):
-                    yield encode_by_word(codec.mark_words(texts[rows]), _word_starts, codec.encode_words)
+                    yield encode_by_word(codec.mark_words(texts[rows]), codec.word_starts, encode_words)
 
         return encode(text.cast("string"))
 
@@ -51,15 +55,12 @@ class PieceModel:
         Control ids give nothing, null or foreign ids the mark for unknown text, and broken UTF-8 the
         replacement character. As in SentencePiece, a literal word mark (U+2581) comes back as a space.
         """
-
-        @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(self.serialized)
-            for lists in batches:
-                for start in range(0, len(lists), 512):
-                    yield codec.decode(lists[start : start + 512])
-
-        return decode(ids)
+        codec = _Codec(self.serialized)
+        # Pieces are joined as hex digits, since a single byte of a character is no valid string.
+        table = F.split(F.lit(",".join(surface.hex() for surface in codec.surfaces)), ",")
+        pieces = F.transform(ids, lambda number: F.get(table, number))
+        text = F.make_valid_utf8(F.unhex(F.array_join(pieces, "", UNKNOWN_TEXT.encode().hex())).cast("string"))
+        return F.coalesce(F.regexp_replace(text, "^ ", "") if codec.opens_with_mark else text, F.lit(""))
 
 
 class _Codec:
@@ -82,8 +83,7 @@ class _Codec:
                 self._ids[piece] = number
         if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self._ids):
             raise ValueError("the model has pieces that span words")
-        self._surfaces = pa.array(surfaces, pa.binary())
-        self._opening = b" " if model.normalize("a").startswith(WORD_MARK) else b""
+        self.surfaces, self.opens_with_mark = surfaces, model.normalize("a").startswith(WORD_MARK)
 
         # BPE models store the order of their merges as whole numbers; unigram models, log probabilities.
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
@@ -92,6 +92,22 @@ class _Codec:
     def mark_words(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._model.normalize(text) if text else "" for text in texts.to_pylist()])
 
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Where a run of word marks begins, and where no piece joins two characters, as at punctuation."""
+        first, second, third = WORD_MARK.encode()
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        borders = np.flatnonzero(self._never_joined[data[:-1], data[1:]]) + 1
+        return np.concatenate([marks[np.diff(marks, prepend=-4) > 3], borders])
+
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """By two adjacent bytes. Without byte pieces, any two may lie in one run of unknown text."""
+        never = np.full((256, 256), bool(self._byte_ids))
+        never[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            never[pair] = False
+        return never
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
         ids, offsets = array("i"), array("i", [0])
@@ -112,18 +128,3 @@ class _Codec:
             elif ids[-1:] != [self._model.unk_id()]:
                 ids.append(self._model.unk_id())
         return ids
-
-    def decode(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
-        texts = [raw.removeprefix(self._opening).decode(errors="replace") for raw in joined.to_pylist()]
-        return pa.array(texts, pa.string())
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a run of word marks begins."""
-    first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-    return marks[np.diff(marks, prepend=-4) > 3]

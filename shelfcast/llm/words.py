@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 # Tokenising takes larger slices, because it handles each distinct word of a slice only once.
-TOKENISED_BYTES = 16 << 20
+TOKENISED_BYTES = 8 << 20
+REMEMBERED_BYTES = 16 << 20
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -83,3 +84,20 @@ def encode_by_word(
     words = words.dictionary_encode()
     ids = encode_words(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+
+
+def remembering(encode_words: Callable[[pa.Array], pa.ListArray]) -> Callable[[pa.Array], pa.ListArray]:
+    """``encode_words`` with a bounded memory of the first words that it meets, which include the common ones."""
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        nonlocal known, known_ids
+        place = pc.index_in(words, known).fill_null(-1).to_numpy()
+        new = words.filter(place < 0)
+        ids = pa.concat_arrays([known_ids, encode_words(new)])
+        found = ids.take(np.where(place < 0, len(known) + np.cumsum(place < 0) - 1, place))
+        if known.nbytes + ids.nbytes < REMEMBERED_BYTES:
+            known, known_ids = pa.concat_arrays([known, new]), ids
+        return found
+
+    return encode
