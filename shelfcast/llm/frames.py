@@ -48,10 +48,10 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.coalesce(shuffle_partitions(rows.sparkSession)), keys, how)
 
 
-def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``keys``, and few others, found without a shuffle.
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split off all rows whose ``key`` is in ``keys``, and few others, from the rest.
 
-    This spares a join the shuffling of wide rows that it would discard. The Bloom filter has a bounded
+    This spares a join the shuffling of wide rows that have no partner. The Bloom filter has a bounded
     size; with more keys than it suits, it only lets more rows through. ``keys`` is read twice.
     """
     n_words = min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
@@ -59,7 +59,7 @@ def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {shift} & 63))" for shift in (0, 6, 12)))
     bloom = keys.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
     passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
 def in_tiles(rows: DataFrame, key: str, is_guest: Column, home_blocks: Column, guest_blocks: Column):

@@ -265,7 +265,8 @@ def _confirmed_links(groups: DataFrame, docs: DataFrame, settings: ChosenPath) -
     guest_slots = F.sum(F.col("slots") * F.col("is_guest").cast("int"))
     sizes = groups.groupBy("anchor").agg((F.sum("slots") - guest_slots).alias("home"), guest_slots.alias("guests"))
     tiles = _tiles(join_totals(groups, sizes, "anchor"), "anchor", F.col("home"), F.col("guests"), settings)
-    texts = likely_among(docs, groups, "doc_id").join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
+    wanted, _ = likely_among(docs, groups, "doc_id")
+    texts = wanted.join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
     texts = texts.repartition("tile").sortWithinPartitions("tile", F.expr("doc_id != anchor"), "doc_id", "version")
     return checkpoint(texts.mapInArrow(partial(_confirm_tiles, settings=settings), "doc_id long, root long"))
 

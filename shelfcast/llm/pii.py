@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import pii_labelers
-from shelfcast.llm.frames import let, stored
+from shelfcast.llm.frames import let, likely_among, stored
 from shelfcast.llm.pii_labelers import PATTERNS, Pattern
 from shelfcast.llm.weak_supervision import fit_weak_classifier
-from shelfcast.session import MAX_BROADCAST_ROWS
 
 CONTEXT_CHARS = 32
 
@@ -28,29 +27,23 @@ def with_pii_spans(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     international phone numbers are base spans and always count. Other candidates need a probability
     above ``threshold``, and must not lie within another span. A null or empty ``text`` has no spans.
     """
-    keyed = docs.drop("pii_spans").select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key"),
-        F.xxhash64("text").alias("text_key"),
-        F.struct("*").alias("row"),
-    )
-    candidates = stored(_voted(_candidates(keyed)), "pii-candidates")
-    classifier = fit_weak_classifier(candidates, "kind", [*pii_labelers.votes()], [*pii_labelers.traits()])
-    scored = candidates.withColumn("probability", classifier.probability())
-    accepted = scored.where(F.col("is_base") | (F.col("probability") > threshold))
-
-    spans = _spans_by_text(accepted)
-    spans = spans.hint("broadcast" if accepted.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
-    return keyed.join(spans, TEXT_KEY, "left").select("row.*", F.coalesce("spans", F.array()).alias("pii_spans"))
+    keyed = _keyed(docs.drop("pii_spans"))
+    found = keyed.join(_spans(keyed, threshold), TEXT_KEY, "left")
+    return found.select("row.*", F.coalesce("spans", F.array()).alias("pii_spans"))
 
 
 def redact_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every row, with each span of its ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Texts without spans, null ones included, and all other columns stay exactly as they are.
+    Texts without spans, null ones included, and all other columns stay exactly as they are. Hardly any
+    of those texts is shuffled.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    clean = redacted(F.col("text").cast("string"), F.col("pii_spans"))
-    return with_pii_spans(rows, threshold).select(F.inline(F.array(F.col("original").withField("text", clean))))
+    keyed = _keyed(docs)
+    spans = stored(_spans(keyed, threshold), "pii-spans")
+    suspect, clean = likely_among(keyed, spans, "text_key")
+    changed = F.col("row").withField("text", redacted(F.col("row.text").cast("string"), F.col("spans")))
+    treated = suspect.join(spans, TEXT_KEY, "left").select(changed.alias("row"))
+    return treated.select("row.*").union(clean.select("row.*"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -68,6 +61,19 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(text.cast("binary"), rebuilt)).otherwise(text)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return docs.select(id_key, F.xxhash64("text"), F.struct("*")).toDF(*TEXT_KEY, "row")
+
+
+def _spans(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Propose, vote, learn and decide: the ``spans`` of each text that has any."""
+    candidates = stored(_voted(_candidates(keyed)), "pii-candidates")
+    classifier = fit_weak_classifier(candidates, "kind", [*pii_labelers.votes()], [*pii_labelers.traits()])
+    scored = candidates.withColumn("probability", classifier.probability())
+    return _spans_by_text(scored.where(F.col("is_base") | (F.col("probability") > threshold)))
+
+
 def _candidates(keyed: DataFrame) -> DataFrame:
     """Each match with its context and place. The gaps between matches give both."""
     text = F.col("row.text").cast("string")

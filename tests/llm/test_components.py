@@ -32,6 +32,6 @@ def test_tiles_bring_every_home_row_together_with_every_other_row(spark):
 
 def test_an_overfull_bloom_filter_loses_no_row(spark, monkeypatch):
     rows, keys = spark.range(5000), spark.range(0, 5000, 10)
-    assert 500 <= frames.likely_among(rows, keys, "id").count() < 700
+    assert 500 <= frames.likely_among(rows, keys, "id")[0].count() < 700
     monkeypatch.setattr(frames, "MAX_FILTER_WORDS", 8)
-    assert keys.subtract(frames.likely_among(rows, keys, "id")).isEmpty()
+    assert keys.subtract(frames.likely_among(rows, keys, "id")[0]).isEmpty()
