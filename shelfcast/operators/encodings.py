@@ -57,6 +57,7 @@ def target_encodings(
     )
     if earlier is not None:
         rows = rows.unionByName(earlier.selectExpr("id", "0 AS d", *keys, *TALLIES))
+    n_series = max(rows.select("id").distinct().count() if n_series is None else n_series, 1)
     rows = _with_tiles(rows, rows_per_tile, n_series)
 
     # A store and item is a single series, which the calendar bounds; it needs no tiles.
@@ -66,7 +67,8 @@ def target_encodings(
     # In this order related groupings are neighbours, and each sort finds long runs in place.
     shared = sorted(set(groupings) - set(single), reverse=True)
     if shared:
-        tiles = rows.unionByName(_opening_rows(rows, shared), allowMissingColumns=True)
+        openings = _opening_rows(rows, shared, spans_days=rows_per_tile >= 2 * n_series)
+        tiles = rows.unionByName(openings, allowMissingColumns=True)
         means = [
             _running_mean(grouping, ["tile", *grouping], counts=f"nvl(opens, {no}) = {no}")
             for no, grouping in enumerate(shared)
@@ -85,14 +87,13 @@ def _running_mean(grouping: Grouping, within: list[str], counts: str = "true") -
     return f"try_divide({units}, {counted}) AS {encoding_name(grouping)}"
 
 
-def _with_tiles(rows: DataFrame, rows_per_tile: int, n_series: int | None) -> DataFrame:
+def _with_tiles(rows: DataFrame, rows_per_tile: int, n_series: int) -> DataFrame:
     """Number the tiles: a few days each or, where one day is too large, a day's range of ids."""
-    ids = rows.select("id").distinct()
-    n_series = max(ids.count() if n_series is None else n_series, 1)
     if n_series <= rows_per_tile:
         days = min(rows_per_tile // n_series, MAX_DAYS_PER_TILE)
         return rows.withColumn("tile", F.expr(f"d DIV {days}"))
     n_ranges = math.ceil(n_series / rows_per_tile)
+    ids = rows.select("id").distinct()
     ranges = ids.repartitionByRange(n_ranges, "id").withColumn("range_no", F.spark_partition_id())
     # The checkpoint pins the ranges, which Spark draws from a sample.
     return rows.join(checkpoint(ranges).hint("shuffle_hash"), "id").withColumn(
@@ -100,10 +101,11 @@ def _with_tiles(rows: DataFrame, rows_per_tile: int, n_series: int | None) -> Da
     )
 
 
-def _opening_rows(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+def _opening_rows(rows: DataFrame, groupings: Sequence[Grouping], spans_days: bool) -> DataFrame:
     """For each tile and each group in it, a row with the group's totals over all earlier tiles.
 
-    ``opens`` is the number of the row's grouping. The row has no day, so it sorts first.
+    ``opens`` is the number of the row's grouping. The row has no day, so it sorts first. Where
+    a tile spans several days, each series' days are summed before they are dealt to its groups.
     """
     keys = _key_columns(groupings)
     sums = [F.sum(name).alias(name) for name in TALLIES]
@@ -114,13 +116,8 @@ def _opening_rows(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
         )
         for no, grouping in enumerate(groupings)
     ]
-    totals = (
-        rows.groupBy("tile", "id", *keys)
-        .agg(*sums)
-        .select("tile", *TALLIES, F.inline(F.array(*groups)))
-        .groupBy("tile", "opens", *keys)
-        .agg(*sums)
-    )
+    series = rows.groupBy("tile", "id", *keys).agg(*sums) if spans_days else rows
+    totals = series.select("tile", *TALLIES, F.inline(F.array(*groups))).groupBy("tile", "opens", *keys).agg(*sums)
     in_order = Window.partitionBy("opens", *keys).orderBy("tile")
     earlier_tiles = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return totals.withColumns({name: F.sum(name).over(earlier_tiles) for name in TALLIES})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR_KEY
 from shelfcast.operators.prices import price_statistics, with_promotion_flags
+from shelfcast.session import checkpoint
 from shelfcast.sources.table import Table, by_hash
 from shelfcast.streaming.feeds import StreamJob
 
@@ -13,8 +14,8 @@ def current_promotions(prices: DataFrame, root: str, n_buckets: int = 32) -> Str
     """Keep the statistics and promotion flags of each store and item's newest week.
 
     The stream's state is each pair's set of weekly prices, one entry per week. A set ignores
-    copies and order, and a batch emits only the pairs that it touched. It rewrites their
-    buckets of the result, so raise ``n_buckets`` with the size of the chain.
+    copies and order, and a batch emits only the pairs that it touched. Those that changed
+    rewrite their buckets of the result, so raise ``n_buckets`` with the size of the chain.
     """
     result = Table(prices.sparkSession, f"{root}/result", by_hash(n_buckets, *PAIR_KEY))
     histories = prices.groupBy(*PAIR_KEY).agg(
@@ -25,6 +26,7 @@ def current_promotions(prices: DataFrame, root: str, n_buckets: int = 32) -> Str
         flagged = with_promotion_flags(price_statistics(touched.select(*PAIR_KEY, F.inline("weeks"))))
         next_week = F.lead("wm_yr_wk").over(Window.partitionBy(*PAIR_KEY).orderBy("wm_yr_wk"))
         newest = flagged.withColumn("next_week", next_week).where("next_week IS NULL")
-        result.replace_keys(touched.select(*PAIR_KEY), newest.drop("next_week"))
+        changed = checkpoint(result.lacking(newest.drop("next_week")))
+        result.replace_keys(changed.select(*PAIR_KEY), changed)
 
     return StreamJob(histories, update, result, root)

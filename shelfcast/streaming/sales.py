@@ -139,9 +139,10 @@ def _daily_summary(
         if result.exists() and not partitions:
             return
         known = received.read(partitions).unionByName(news) if received.exists() else news
-        fresh = summarise(known.join(news.select(*group), group, "left_semi"), partitions)
+        touched = news.select(*group).distinct()
+        fresh = summarise(known.join(touched, group, "left_semi"), partitions)
         if result.exists():
-            fresh = result.read(partitions).join(news.select(*group), group, "left_anti").unionByName(fresh)
+            fresh = result.read(partitions).join(touched, group, "left_anti").unionByName(fresh)
         result.replace(partitions, fresh)
         received.replace(partitions, known)
 
