@@ -1,6 +1,6 @@
 """Ready-to-run queries, each a function of a session and the folder of Parquet source tables.
 
-Whatever a query stores goes to a new folder under ``spark.checkpoint.dir``; call the jobs in
-``shelfcast.plans`` to choose the location. The ``*_SQL`` constants state the same results in
+Whatever a query stores goes to a new folder under ``spark.checkpoint.dir``, unless it takes an
+``output`` and is given one. The ``*_SQL`` constants state the same results in
 plain DuckDB SQL, and the tests hold each query to its statement.
 """

@@ -84,7 +84,7 @@ class Table:
         return self._manifest() is not None
 
     def paths(self) -> list[str]:
-        """The folders that hold the current rows. All others under the root may be expired."""
+        """The folders that hold the current rows. Older versions' other folders may be expired."""
         return [f"{self.folder.path}/{name}" for name in self._current()["folders"].values()]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
