@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import let
+from shelfcast.session import checkpoint
+
+STRETCH_KEY = ["conv_id", "stretch"]
+PART_KEY = [*STRETCH_KEY, "cut"]
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256):
-    """Format rows of ``(conv_id, turn, role, text)``, one row per ``part_turns`` turn numbers.
+    """Format rows of ``(conv_id, turn, role, text)``, in parts of at most ``part_turns`` turns.
 
     Returns ``conv_id``, ``part`` (from 0) of ``n_parts``, the part's ``segments`` (``role``, ``kind``,
     ``text``, ``loss``) and their joined ``text``, ``n_out_of_order`` for the turns that the machine does
@@ -83,10 +87,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
     stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1))
     turns = turns.where("conv_id IS NOT NULL").select("conv_id", stretch.alias("stretch"), turn.alias("turn"))
-    stretches = turns.groupBy("conv_id", "stretch")
+    by_part = _cut_crowded(turns, part_turns).groupBy(*PART_KEY)
 
-    in_order = Window.partitionBy("conv_id").orderBy("stretch")
-    exits = stretches.agg(F.max(F.col("turn").dropFields("text"))["role"].alias("exit_state"))
+    in_order = Window.partitionBy("conv_id").orderBy("stretch", "cut")
+    exits = by_part.agg(F.max(F.col("turn").dropFields("text"))["role"].alias("exit_state"))
     states = exits.withColumns(
         {
             "entry_state": F.lag("exit_state").over(in_order),
@@ -94,9 +98,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
             "n_parts": F.count("*").over(Window.partitionBy("conv_id")),
         }
     )
-    parts = stretches.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = by_part.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     is_last = F.col("part") == F.col("n_parts") - 1
-    formatted = parts.join(states.hint("shuffle_hash"), ["conv_id", "stretch"]).select(
+    formatted = parts.join(states.hint("shuffle_hash"), PART_KEY).select(
         "conv_id",
         "part",
         "n_parts",
@@ -127,6 +131,17 @@ def learned_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> C
     return F.array_join(F.transform(under_loss, lambda segment: template.unescape(segment["text"])), "")
 
 
+def _cut_crowded(turns: DataFrame, part_turns: int) -> DataFrame:
+    """A stretch of turn numbers is one part, unless repeated numbers overfill it: then it is sorted and cut."""
+    crowded = checkpoint(turns.groupBy(*STRETCH_KEY).count().where(F.col("count") > part_turns))
+    whole = turns.withColumn("cut", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return whole
+    ordered = turns.join(crowded, STRETCH_KEY, "left_semi").orderBy(*STRETCH_KEY, "turn")
+    cut = checkpoint(ordered.withColumn("cut", F.expr(f"monotonically_increasing_id() DIV {part_turns}")))
+    return whole.join(crowded, STRETCH_KEY, "left_anti").unionByName(cut)
+
+
 def _segments(turn: Column, template: ChatTemplate) -> Column:
     role = turn["role"]
     texts = {

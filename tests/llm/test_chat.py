@@ -43,6 +43,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     bits = ["<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<", "\\", "|im_start|>", "\n", "$1", "é😀", "user"]
     turns = [(no, draw.choice(["user", "assistant"]), "".join(draw.choices(bits, k=no % 9))) for no in range(-5, 700)]
     turns += [(700, "", "a"), (700, "a\n<|im_end|> +", ""), *[(701, "assistant", "x" * 500_000)] * 2, (None, "", "")]
+    turns += [(None, "user", f"tie {no // 3:03}") for no in range(900)]
     rows = [(1, turn, role or None, text or None) for turn, role, text in draw.sample(turns, len(turns))]
     formatted = format_chats(turns_of(spark, [*rows, (None, 0, "user", "no conversation")]))
 
