@@ -13,7 +13,7 @@ PAGE_SCHEMA = (
 )
 
 # As in browsers, elements nested deeper than this are read as siblings. Their text is kept.
-MAX_DEPTH = 256
+MAX_DEPTH = 100
 
 # HTML elements by what they mean for text: never shown as prose, one paragraph each, wrappers of
 # paragraphs, parts of the site around an article, and the remaining ones that break a line.
@@ -146,7 +146,7 @@ class _Reader:
             return
         is_code = self._n_open["pre"] or self._n_open["code"]
         is_unseen = is_hidden or tag in UNSEEN or is_furniture and not is_code
-        if is_unseen or tag in ("a", "code") or self._n_open[tag]:
+        if is_unseen or tag == "code" or tag == "a" and "href" in attributes.lower() or self._n_open[tag]:
             parent = self._open[-1]
             self._push(_Element(tag, *parent[1:-1], parent.is_unseen or is_unseen))
 
@@ -186,7 +186,7 @@ class _Reader:
             self._pop()
         parent = self._open[-1]
         is_named = words and (is_furniture or tag not in PARAGRAPHS)
-        step = f"{tag}.{'-'.join(words)}/" if is_named else f"{tag}/"
+        step = f"{tag}{'!' if is_furniture else '.'}{'-'.join(words):.40}/" if is_named else f"{tag}/"
         is_new_path = len(self._open) <= MAX_DEPTH
         path = parent.path + step if is_new_path else parent.path
         is_article = tag == "article" and not is_furniture

@@ -5,7 +5,7 @@ threshold. Cursors move a segment at a time instead of a document at a time, so
 stepping. The three tests are the usual ones:
 
 1. Add up the lists' upper bounds until they reach the threshold. That list is the pivot, and a document
-   that occurs only in lists before it is never looked at. Without a pivot the segment is skipped.
+   that occurs only in lists before it is never scored. Without a pivot the segment is skipped.
 2. Bound each remaining document by the maxima of its block in the lists before the pivot.
 3. Seek into those lists only for the documents whose bound still reaches the threshold.
 """

@@ -45,7 +45,7 @@ CASES = {
     "page inside a form": (f"<form><div><h1>Head</h1><p>{A}</div><footer>Bye.</footer></form>", ["Head", A]),
     "tiny article": (f"<div class=x>Buy one, get one.</div><article><h1>Hi</h1><p>Yes.</article>", ["Hi", "Yes."]),
     "tied paths": ("<div class=a>Same, here.</div><div class=b>Same, here.</div>", ["Same, here."] * 2),
-    "broken markup": (f"</div><p><b>{A}<br><p>{B}</i></b><![x]><p>1 < 2<a href='", [A, B, "1 < 2"]),
+    "broken markup": (f"</div><a name=top><p><b>{A}<br><p>{B}</i></b><![x]><p>1 < 2<a href='", [A, B, "1 < 2"]),
     "hostile markup": (f"<p>a&#{'9' * 9000};b" + "<a <!" * 50_000, ["a\ufffdb"]),
     "very deep": ("<div>" * 5000 + "Deep.", ["Deep."]),
     "very long": (f"<p>{A}</p>" * 5000, [A] * 5000),
