@@ -47,6 +47,7 @@ PATTERNS = (
         needs=r"[\[(](?i:at)[\])]",
     ),
     Pattern("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){3,7}+\p{XDigit}{1,4}+(?![\w:])", needs=r":\p{XDigit}"),
+    Pattern("card", r"[0-9](?<![0-9]{2})[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
     Pattern("phone", r"(?=[(0-9])(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     Pattern("ssn", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     Pattern("secret", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++"),

@@ -58,6 +58,7 @@ def test_personal_data_is_redacted_and_the_rest_left_alone(spark):
     changed = {
         "é😀 ann@mail.example.com, 10.1.2.3 or +1 (555) 010-2030!": "é😀 [EMAIL], [IP] or [PHONE]!",
         "Card 4242 4242 4242 4242.": "Card [CARD].",
+        "10.1.2.200 4242424242424242 12 27": "[IP] [CARD] 12 27",
         "Call (555) 010-2030 or write to bo [at] mail [dot] org": "Call [PHONE] or write to [EMAIL]",
         f'token = "{key}"': 'token = "[SECRET]"',
         "Dear Maria Ribera, your SSN 219-09-9999": "Dear [NAME], your SSN [SSN]",
