@@ -22,19 +22,21 @@ from shelfcast.llm.frames import in_tiles, join_totals, stored
 from shelfcast.session import spread
 
 TILE_KEY = ["space", "cell", "low_block", "high_block"]
+MAX_PIVOTS = 2048
+COSINES_AT_ONCE = 1 << 20
 
 # Distances come from square roots of rounded cosines, so boundaries are widened by this much.
 DISTANCE_SLACK = 1e-6
 
 
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, max_pivots: int = 2048, block_rows: int = 1024
+    vectors: DataFrame, threshold: float = 0.93, n_pivots: int | None = None, block_rows: int = 8192
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each ``vec_id`` of ``vectors``.
 
     Rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, is at least ``threshold``. ``component_id`` is the smallest id reachable by links, and is
-    ``kept``. ``max_pivots`` and ``block_rows`` bound memory and don't change the result.
+    ``kept``. ``n_pivots`` and ``block_rows`` size the cells and tiles, and don't change the result.
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, links
     with nothing, and neither do vectors of different lengths. Of rows that share an id, the greatest by
@@ -46,7 +48,7 @@ def embedding_duplicates(
     copies = rows.where("space IS NOT NULL").groupBy("space", "embedding")
     originals = stored(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "originals")
 
-    cells = _cells(_pivots(originals, max_pivots), radius=math.sqrt(2 - 2 * threshold))
+    cells = _cells(_pivots(originals, n_pivots), radius=math.sqrt(2 - 2 * threshold))
     tiles = _tiles(stored(originals.withColumn("cells", cells), "cells"), block_rows)
     joined = spread(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(
         lambda tile: _join_tile(tile, threshold), "id long, n_links long, root long"
@@ -75,9 +77,12 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", F.when(is_usable, space).alias("space"), "embedding")
 
 
-def _pivots(originals: DataFrame, max_pivots: int) -> dict[str, np.ndarray]:
-    """Randomly drawn unit vectors by space, so that larger spaces get more cells."""
-    wanted = min(max_pivots, math.isqrt(originals.count()) // 2)
+def _pivots(originals: DataFrame, n_pivots: int | None) -> dict[str, np.ndarray]:
+    """Randomly drawn unit vectors by space, so that larger spaces get more cells.
+
+    More cells mean fewer comparisons but more copies, so their number grows only as a square root.
+    """
+    wanted = min(n_pivots or math.isqrt(originals.count()) // 8 + 1, MAX_PIVOTS)
     drawn = originals.orderBy(F.xxhash64("id"), "id").limit(wanted).select("space", "embedding")
     by_space = {}
     for space, embedding in drawn.collect():
@@ -145,13 +150,14 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
     points = _scaled_rows(tile["embedding"].combine_chunks())
     squares = np.einsum("ij,ij->i", points, points)
-    linked = points[low] @ points[high].T / np.sqrt(np.outer(squares[low], squares[high])) >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
-    left, right = low[left], high[right]
-
-    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = ids[local_roots(len(ids), left, right)]
-    return pa.table({"id": ids, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
+    n_links, roots, others = np.zeros(len(ids)), np.arange(len(ids)), points[high].T
+    for rows in np.array_split(low, len(low) * len(high) // COSINES_AT_ONCE + 1):
+        linked = points[rows] @ others / np.sqrt(np.outer(squares[rows], squares[high])) >= threshold
+        left, right = np.nonzero(linked & (rows[:, None] < high) if low_block == high_block else linked)
+        left, right = rows[left], high[right]
+        n_links += np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        roots = local_roots(len(ids), roots[left], roots[right])[roots]
+    return pa.table({"id": ids, "n_links": n_links.astype(np.int64), "root": ids[roots]}).filter(n_links > 0)
 
 
 def _scaled_rows(embeddings: pa.Array) -> np.ndarray:

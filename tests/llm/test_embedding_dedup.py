@@ -3,7 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
-from shelfcast.llm import queries
+from shelfcast.llm import embedding_dedup, queries
 from shelfcast.llm.embedding_dedup import cells_in_reach, embedding_duplicates
 from shelfcast.llm.frames import read_table
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], threshold: float = 0.93) -> list[tuple]:
     return sorted((vec_id, ends[vec_id], root, vec_id == root) for vec_id, root in roots.items())
 
 
-def test_links_across_cells_and_tiles_equal_those_of_all_pairs(spark):
+def test_links_across_cells_and_tiles_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "COSINES_AT_ONCE", 300)
     random = np.random.default_rng(5)
     vectors = [(vector, no % 2) for no, vector in enumerate(random.normal(size=(500, 5)).tolist())]
     vectors += [(vector, 1) for vector in (1 + random.normal(size=(150, 5)) / 8).tolist()]
@@ -36,7 +37,7 @@ def test_links_across_cells_and_tiles_equal_those_of_all_pairs(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1e300, 0.0], [1e-300, 0.0]]
     rows = [(vec_id, *row) for vec_id, row in enumerate(vectors + [(vector, 1) for vector in odd * 2])]
     table = with_clashing_columns(spark.createDataFrame([*rows, rows[3], (None, [1.0, 0.0], 1)], SCHEMA))
-    assert rows_of(embedding_duplicates(table, block_rows=40)) == brute_force(rows)
+    assert rows_of(embedding_duplicates(table, n_pivots=14, block_rows=40)) == brute_force(rows)
 
 
 def test_the_given_embeddings_are_linked_as_by_comparing_all_pairs(spark):
