@@ -5,8 +5,8 @@ branches its documents by their tokens there. Similar documents tend to stay tog
 compared exhaustively, and enough independent trees are grown to reach a target recall.
 
 Only the groups are wanted, so documents that are known to be connected are not compared again. Equal
-sets enter the trees once, and each document is first tried against the hub of its nodes. That leaves a
-group of near copies, however large, with linear work.
+sets enter the trees once, and each document is first tried against the hub of its nodes. Near copies
+that resemble their hub then take linear work, however many there are.
 """
 
 import math
@@ -119,12 +119,17 @@ def near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
-    """One row of each group of ``near_duplicates``, with all its columns. Rows without an id stay."""
-    kept = near_duplicates(docs, settings).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("version")))
-    survivors = rows.join(kept, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
-    return survivors.select("row.*").union(docs.where("doc_id IS NULL"))
+    """One row of each group of ``near_duplicates``, with all its columns. Rows without an id stay.
+
+    Only rows whose id may be dropped or repeated are shuffled.
+    """
+    dropped = checkpoint(near_duplicates(docs, settings).where("NOT kept").select("doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    suspect, sure = likely_among(rows, checkpoint(dropped.union(repeated)), "doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text").desc()))
+    standing = suspect.withColumn("place", place).where("place = 1").join(dropped, "doc_id", "left_anti")
+    return sure.select("row.*").union(standing.select("row.*")).union(docs.where("doc_id IS NULL"))
 
 
 def _sketches(docs: DataFrame, settings: ChosenPath) -> DataFrame:
