@@ -8,6 +8,8 @@ from tests.small_chain import SmallChain, write_small_chain
 
 # The tests run many tiny jobs, none long enough to repay the optimising compiler.
 QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Just under a heap region: a page of exactly 2 MB would take up two of them.
+PAGE_SIZE = "2000k"
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,7 @@ def spark():
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", QUICK_WARM_UP)
         .config("spark.sql.shuffle.partitions", "3")
-        .config("spark.buffer.pageSize", "2m")
+        .config("spark.buffer.pageSize", PAGE_SIZE)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
