@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.frames import let
 from shelfcast.session import checkpoint
 
-STRETCH_KEY = ["conv_id", "stretch"]
-PART_KEY = [*STRETCH_KEY, "cut"]
+PART_KEY = ["conv_id", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     turns = turns.where("conv_id IS NOT NULL").select("conv_id", stretch.alias("stretch"), turn.alias("turn"))
     by_part = _cut_crowded(turns, part_turns).groupBy(*PART_KEY)
 
-    in_order = Window.partitionBy("conv_id").orderBy("stretch", "cut")
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
     exits = by_part.agg(F.max(F.col("turn").dropFields("text"))["role"].alias("exit_state"))
     states = exits.withColumns(
         {
@@ -133,13 +132,16 @@ def learned_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 def _cut_crowded(turns: DataFrame, part_turns: int) -> DataFrame:
     """A stretch of turn numbers is one part, unless repeated numbers overfill it: then it is sorted and cut."""
-    crowded = checkpoint(turns.groupBy(*STRETCH_KEY).count().where(F.col("count") > part_turns))
-    whole = turns.withColumn("cut", F.lit(0).cast("long"))
+    crowded = checkpoint(turns.groupBy(*PART_KEY).count().where(F.col("count") > part_turns))
     if crowded.isEmpty():
-        return whole
-    ordered = turns.join(crowded, STRETCH_KEY, "left_semi").orderBy(*STRETCH_KEY, "turn")
-    cut = checkpoint(ordered.withColumn("cut", F.expr(f"monotonically_increasing_id() DIV {part_turns}")))
-    return whole.join(crowded, STRETCH_KEY, "left_anti").unionByName(cut)
+        return turns
+
+    def cut(rows: DataFrame, number: str) -> DataFrame:
+        return rows.withColumn("stretch", F.expr(f"struct(stretch, {number} AS cut)"))
+
+    ordered = turns.join(crowded, PART_KEY, "left_semi").orderBy(*PART_KEY, "turn")
+    in_parts = checkpoint(cut(ordered, f"monotonically_increasing_id() DIV {part_turns}"))
+    return cut(turns.join(crowded, PART_KEY, "left_anti"), "0L").unionByName(in_parts)
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:
