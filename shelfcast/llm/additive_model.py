@@ -48,7 +48,9 @@ class AdditiveModel:
         return _logistic(log_odds)
 
 
-def fit_additive(rows: np.ndarray, labels: np.ndarray, settings: AdditiveSettings = AdditiveSettings()):
+def fit_additive(
+    rows: np.ndarray, labels: np.ndarray, settings: AdditiveSettings = AdditiveSettings()
+) -> AdditiveModel:
     """Fit to labels of 0 and 1. Unless both occur, the model is their smoothed share, 0.5 without any."""
     positives = float(labels.sum())
     intercept = float(np.log((positives + 1) / (len(labels) - positives + 1)))

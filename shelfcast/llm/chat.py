@@ -68,7 +68,7 @@ class ChatTemplate:
         return F.regexp_replace(text, "|".join(added), "")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256):
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)``, in parts of at most ``part_turns`` turns.
 
     Returns ``conv_id``, ``part`` (from 0) of ``n_parts``, the part's ``segments`` (``role``, ``kind``,

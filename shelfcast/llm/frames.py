@@ -62,7 +62,7 @@ def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame,
     return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
-def in_tiles(rows: DataFrame, key: str, is_guest: Column, home_blocks: Column, guest_blocks: Column):
+def in_tiles(rows: DataFrame, key: str, is_guest: Column, home_blocks: Column, guest_blocks: Column) -> DataFrame:
     """Split the pairs of each group over tiles of two blocks, so that no task holds a whole group.
 
     Rows are dealt by the hash of ``key`` into blocks. Every home block meets itself and each other

@@ -236,7 +236,7 @@ def _likely_groups(leaves: DataFrame, originals: DataFrame, settings: ChosenPath
     return tiles.sortWithinPartitions("tile").mapInArrow(screen, schema)
 
 
-def _tiles(members: DataFrame, key: str, home_slots: Column, guest_slots: Column, settings: ChosenPath):
+def _tiles(members: DataFrame, key: str, home_slots: Column, guest_slots: Column, settings: ChosenPath) -> DataFrame:
     """The members of each ``key`` in tiles of bounded size; guests need not meet each other."""
     home_blocks, guest_blocks = (F.ceil(slots / settings.leaf_slots) for slots in (home_slots, guest_slots))
     guest_blocks = F.when(guest_blocks > 1, guest_blocks).otherwise(0)

@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     return docs.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, token_ids binary")
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 512, max_depth: int = 3):
+def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 512, max_depth: int = 3) -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there. Both count from 0 without gaps.
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` of 1 to ``max_tokens``; its other columns are

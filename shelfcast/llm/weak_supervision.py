@@ -34,7 +34,9 @@ class WeakClassifier:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_weak_classifier(candidates: DataFrame, kind: str, labelers: Sequence[str], traits: Sequence[str]):
+def fit_weak_classifier(
+    candidates: DataFrame, kind: str, labelers: Sequence[str], traits: Sequence[str]
+) -> WeakClassifier:
     """Estimate the labelers' accuracy by EM, then fit a logistic model to the labels that this implies.
 
     The ``labelers`` columns hold votes of -1, 0 or 1. ``kind`` and ``traits`` must take few values.
