@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY, RUN_KEY
-from shelfcast.functions.metrics import rmse
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.history import HISTORY_FEATURES, newest_features
 from shelfcast.operators.reports import REPORT_ORDER, latest_reports
@@ -24,12 +23,14 @@ from shelfcast.sources.table import Partitioning, Table, by_hash
 from shelfcast.streaming.feeds import N_BUCKETS, StreamJob
 
 COUNT_COLUMNS = [*DAY_KEY, *REPORT_ORDER, "sales"]
+# Weeks take turns in 32 slots, so that stray day numbers can't add folders.
+WEEK_SLOT = "pmod(d DIV 7, 32)"
 
 
 def latest_sales(reports: DataFrame, root: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep the count that holds for each series and day, and how many reports it has had."""
 
-    def latest(received: DataFrame, _partitions: list[int]) -> DataFrame:
+    def latest(received: DataFrame) -> DataFrame:
         return latest_reports(received, F.count("*").alias("n_reports"))
 
     return _daily_summary(reports.select(*COUNT_COLUMNS, "store_id"), "id", latest, root, n_buckets)
@@ -40,7 +41,7 @@ def item_daily_mean(
 ) -> StreamJob:
     """Keep each item's reported units and mean sales per day, for known series and days."""
 
-    def means(received: DataFrame, _partitions: list[int]) -> DataFrame:
+    def means(received: DataFrame) -> DataFrame:
         return (
             _current_counts(received, "item_id")
             .groupBy("item_id", "d")
@@ -56,27 +57,34 @@ def item_daily_mean(
 def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep each stored run's RMSE per store and day against the counts reported for its series.
 
-    The forecasts are copied by week and store when the job starts, so a batch reads only its own.
+    Errors are summed per bucket of series, and the result adds up these sums. A report therefore has
+    only its own bucket and week compared anew, however large its store. The forecasts are copied into
+    the same layout when the job starts.
     """
-    predicted = Table(reports.sparkSession, f"{root}/forecasts", _by_week_and("store_id", n_buckets))
+    spark, by_series = reports.sparkSession, _by_week_and("id", n_buckets)
+    predicted, received = (Table(spark, f"{root}/{name}", by_series) for name in ("forecasts", "received"))
+    sums = Table(spark, f"{root}/sums", Partitioning(by_series.column))
+    result = Table(spark, f"{root}/result", Partitioning("week", WEEK_SLOT))
     predicted.write(distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales"))
-
-    def errors(received: DataFrame, partitions: list[int]) -> DataFrame:
-        counts = _current_counts(received, "store_id").withColumnRenamed("sales", "actual").dropna()
-        return (
-            predicted.read(partitions)
-            .join(counts, [*DAY_KEY, "store_id"])
-            .groupBy(*RUN_KEY, "store_id", "d")
-            .agg(
-                F.count("*").alias("n_pairs"),
-                F.sum("actual").alias("actual_units"),
-                rmse("sales", "actual").alias("rmse"),
-            )
+    group = [*RUN_KEY, "store_id", "d"]
+
+    def refresh(known: DataFrame, _news: DataFrame, slots: list[int]) -> None:
+        counts = _current_counts(known).withColumnRenamed("sales", "actual").dropna()
+        pairs = by_series.assign(predicted.read(slots).join(counts, DAY_KEY))
+        squares = F.sum((F.col("sales") - F.col("actual")) ** 2).alias("squares")
+        totals = F.count("*").alias("n_pairs"), F.sum("actual").alias("actual_units"), squares
+        sums.replace(slots, pairs.groupBy(by_series.column, *group).agg(*totals))
+
+        weeks = {slot // n_buckets for slot in slots}
+        of_weeks = sums.read(slot for slot in sums.partitions() if slot // n_buckets in weeks)
+        errors = of_weeks.groupBy(*group).agg(
+            F.sum("n_pairs").alias("n_pairs"),
+            F.sum("actual_units").alias("actual_units"),
+            F.sqrt(F.sum("squares") / F.sum("n_pairs")).alias("rmse"),
         )
+        result.replace(weeks, errors)
 
-    stores = checkpoint(forecasts.select("id", "store_id").distinct())
-    of_stores = reports.select(*COUNT_COLUMNS).join(stores.hint("merge"), "id")
-    return _daily_summary(of_stores, "store_id", errors, root, n_buckets)
+    return _following_news(reports.select(*COUNT_COLUMNS), refresh, received, result, root)
 
 
 def scoring_features(
@@ -110,40 +118,54 @@ def _newest_near(panel: Table, series: DataFrame, day: int, features: Sequence[R
 
 
 def _by_week_and(key: str, n_buckets: int) -> Partitioning:
-    """Weeks take turns in 32 slots, so that stray day numbers can't add folders."""
-    return Partitioning("slot", f"pmod(d DIV 7, 32) * {n_buckets} + pmod(hash({key}), {n_buckets})")
+    return Partitioning("slot", f"{WEEK_SLOT} * {n_buckets} + pmod(hash({key}), {n_buckets})")
 
 
-def _current_counts(received: DataFrame, key: str) -> DataFrame:
-    return received.groupBy(key, *DAY_KEY).agg(F.max_by("sales", F.struct(*REPORT_ORDER)).alias("sales"))
+def _current_counts(received: DataFrame, *keys: str) -> DataFrame:
+    return received.groupBy(*keys, *DAY_KEY).agg(F.max_by("sales", F.struct(*REPORT_ORDER)).alias("sales"))
 
 
 def _daily_summary(
     reports: DataFrame,
     key: str,
-    summarise: Callable[[DataFrame, list[int]], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame],
     root: str,
     n_buckets: int,
 ) -> StreamJob:
-    """Store each report once, and summarise anew each ``key`` and day that gets a new one.
-
-    The result is written before the reports, so that a batch which stops between the two is still new.
-    """
+    """Summarise anew each ``key`` and day that gets a new report."""
     received = Table(reports.sparkSession, f"{root}/received", _by_week_and(key, n_buckets))
     result = Table(reports.sparkSession, f"{root}/result", _by_week_and(key, n_buckets))
     group = [key, "d"]
 
+    def refresh(known: DataFrame, news: DataFrame, slots: list[int]) -> None:
+        touched = news.select(*group).distinct()
+        fresh = summarise(known.join(touched, group, "left_semi"))
+        if result.exists():
+            fresh = result.read(slots).join(touched, group, "left_anti").unionByName(fresh)
+        result.replace(slots, fresh)
+
+    return _following_news(reports, refresh, received, result, root)
+
+
+def _following_news(
+    reports: DataFrame,
+    refresh: Callable[[DataFrame, DataFrame, list[int]], None],
+    received: Table,
+    result: Table,
+    root: str,
+) -> StreamJob:
+    """Store each report once. ``refresh`` gets all reports of the touched slots, the new ones, and the slots.
+
+    The result is written before the reports, so that a batch which stops between the two is still new.
+    """
+
     def update(batch: DataFrame) -> None:
         news = checkpoint(received.lacking(batch))
-        partitions = received.partitions_of(news)
-        if result.exists() and not partitions:
+        slots = received.partitions_of(news)
+        if result.exists() and not slots:
             return
-        known = received.read(partitions).unionByName(news) if received.exists() else news
-        touched = news.select(*group).distinct()
-        fresh = summarise(known.join(touched, group, "left_semi"), partitions)
-        if result.exists():
-            fresh = result.read(partitions).join(touched, group, "left_anti").unionByName(fresh)
-        result.replace(partitions, fresh)
-        received.replace(partitions, known)
+        known = received.read(slots).unionByName(news) if received.exists() else news
+        refresh(known, news, slots)
+        received.replace(slots, known)
 
     return StreamJob(reports, update, result, root)

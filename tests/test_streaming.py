@@ -91,6 +91,22 @@ def test_a_withdrawn_count_removes_its_error_row(spark, deliver):
     assert rows_of(errors, "d", "n_pairs", "rmse") == [(1, 1, 3.0)]
 
 
+def test_a_stores_error_is_corrected_from_one_bucket_of_its_series(spark, tmp_path, deliver):
+    runs = [(f"s{no}", "S", "stores", 0, 1, 4.0) for no in range(40)]
+    forecasts = spark.createDataFrame(runs, as_ddl(SOURCE_TABLES["past_forecasts"]))
+
+    def job(reports, root):
+        return sales.forecast_error(reports, forecasts, root)
+
+    assert deliver(job, reports_of(spark, (50, "unknown", 9, 5, 8))).isEmpty()
+    errors = deliver(job, reports_of(spark, *((no, f"s{no}", 1, 5, 8) for no in range(40))))
+    assert rows_of(errors, "n_pairs", "actual_units", "rmse") == [(40, 200, 1.0)]
+    errors = deliver(job, reports_of(spark, (99, "s3", 1, 15, 9)))
+    assert rows_of(errors, "n_pairs", "actual_units", "rmse") == [(40, 210, 2.0)]
+    versions = sorted(path.split("/")[-2] for path in Table(spark, f"{tmp_path}/sums").paths())
+    assert versions == ["version=2"] * 3 + ["version=3"]
+
+
 def test_scoring_features_follow_the_newest_count(spark, tmp_path, deliver):
     history = {"a": [1.0, 3.0, *[None] * 300], "b": [None, 8.0], "quiet": [2.0, 2.0]}
     days = [(name, *day) for name, values in history.items() for day in enumerate(values, 1)]
