@@ -38,7 +38,7 @@ def _mismatched_keys(data: RetailData, template: DataFrame) -> DataFrame:
 def _lost_days(data: RetailData) -> DataFrame:
     series = released_series(data, weekly=distinct_prices(data.prices))
     return (
-        series_days(spread(series, "id"), data.calendar.select("d", "wm_yr_wk"))
+        series_days(spread(series, "id", n_series=data.n_series), data.calendar.select("d", "wm_yr_wk"))
         .withColumns(
             {
                 "released": F.expr("wm_yr_wk >= release_week"),

@@ -73,7 +73,7 @@ def target_encodings(
             _running_mean(grouping, ["tile", *grouping], counts=f"nvl(opens, {no}) = {no}")
             for no, grouping in enumerate(shared)
         ]
-        rows = spread(tiles, "tile").selectExpr("*", *means).where("opens IS NULL")
+        rows = spread(tiles, "tile", n_series=n_series).selectExpr("*", *means).where("opens IS NULL")
     return rows.where("d > 0").select(*DAY_KEY, *map(encoding_name, groupings))
 
 

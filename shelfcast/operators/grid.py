@@ -69,14 +69,14 @@ def base_grid(
     """
     wanted = data if only is None else replace(data, sales=data.sales.join(only, PAIR_KEY, "left_semi"))
     series = checkpoint(encode(released_series(wanted, weekly=statistics), codes, HIERARCHY))
-    n_partitions = shuffle_partitions(series.sparkSession)
+    n_partitions = shuffle_partitions(series.sparkSession, wanted.n_series)
     return _grid_rows(series.repartitionByRange(n_partitions, "store_id", "id"), data)
 
 
 def text_grid(data: RetailData, first_day: int = 1) -> DataFrame:
     """The grid from ``first_day`` on, with its hierarchy left as text and partitioned by id."""
     series = released_series(data, first_day, price_statistics(data.prices))
-    return _grid_rows(spread(series, "id"), data)
+    return _grid_rows(spread(series, "id", n_series=data.n_series), data)
 
 
 def _grid_rows(series: DataFrame, data: RetailData) -> DataFrame:

@@ -43,7 +43,7 @@ def to_long(sales: DataFrame, first_day: int = 1, last_day: int | None = None) -
     """One row per series and observed day in the range, null cells included."""
     observed = max(day_columns(sales.columns))
     last_day = observed if last_day is None else min(last_day, observed)
-    return unpack_days(spread(pack_days(sales, first_day, last_day), "id"))
+    return unpack_days(spread(pack_days(sales, first_day, last_day), "id", n_series=sales.count()))
 
 
 def future_rows(series: DataFrame, timeline: Timeline) -> DataFrame:
@@ -134,7 +134,7 @@ def released_panel(
     series = released_series(data, first_day, weekly)
     if reused:
         series = checkpoint(series)
-    days = series_days(spread(series, "id"), data.calendar.select("d", "wm_yr_wk"))
+    days = series_days(spread(series, "id", n_series=data.n_series), data.calendar.select("d", "wm_yr_wk"))
     leading = [*SERIES_COLUMNS, "d", "wm_yr_wk", "release_week", "sales"]
     return drop_prerelease(days).select(
         *leading, *[name for name in days.columns if name not in leading]

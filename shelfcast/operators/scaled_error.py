@@ -70,7 +70,7 @@ def weighted_scaled_error(forecasts: DataFrame, data: RetailData) -> DataFrame:
 def _days_with_sales(data: RetailData) -> DataFrame:
     weekly = pack_weeks(distinct_prices(data.prices), data.calendar)
     series = checkpoint(join_on_pair(pack_days(data.sales, 1, data.timeline.last_day), weekly))
-    days = series_days(spread(series, "id"), data.calendar.select("d", "wm_yr_wk"))
+    days = series_days(spread(series, "id", n_series=data.n_series), data.calendar.select("d", "wm_yr_wk"))
     return days.where("sales != 0").selectExpr(
         *HIERARCHY, "d", "sales", "sales * nvl(sell_price, 0) AS revenue"
     )

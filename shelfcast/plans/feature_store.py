@@ -47,7 +47,7 @@ class FeatureStore:
             "label_codes": lambda: grid.label_codes(data),
             "base_grid": lambda: grid.base_grid(data, *self.get_all(["price_statistics", "label_codes"])),
             "history_features": lambda: history.feature_table(self._panel(), data.timeline.last_day),
-            "target_encodings": lambda: encodings.target_encodings(self._panel(), n_series=data.sales.count()),
+            "target_encodings": lambda: encodings.target_encodings(self._panel(), n_series=data.n_series),
             "item_level_features": lambda: levels.item_level_features(self._panel()),
             "promotion_flags": lambda: prices.promotion_table(
                 self.get("price_statistics"), data.series, data.calendar

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 MAX_BROADCAST_ROWS = 100_000
+# With five years of days, a task then sorts about two million rows.
+SERIES_PER_TASK = 1000
 
 Result = TypeVar("Result")
 
@@ -68,16 +71,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession, n_series: int = 0) -> int:
+    """The session's number of partitions, or more if the days of ``n_series`` would overfill these."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_series / SERIES_PER_TASK))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, n_series: int = 0) -> DataFrame:
     """Hash-partition rows that are about to grow or to cost far more than their size suggests.
 
     The explicit count stops adaptive execution from merging the partitions again.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession, n_series), *keys)
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:

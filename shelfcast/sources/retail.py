@@ -1,6 +1,7 @@
 """The source tables of a retail chain."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +75,7 @@ class RetailData:
     def series(self) -> DataFrame:
         """Each id with its hierarchy, read without the day columns."""
         return self.sales.select(*SERIES_COLUMNS)
+
+    @cached_property
+    def n_series(self) -> int:
+        return self.sales.count()

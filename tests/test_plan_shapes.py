@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfcast import session
 from shelfcast.operators import history
 from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.encodings import target_encodings
@@ -36,6 +37,13 @@ def test_daily_rows_are_never_shuffled_for_their_features(data, plan_of):
         assert "Exchange" not in after_unpacking and after_unpacking.count("Sort [") == 1
 
 
+def test_more_series_get_more_partitions(data, monkeypatch):
+    monkeypatch.setattr(session, "SERIES_PER_TASK", 1)
+    assert data.n_series > session.shuffle_partitions(data.sales.sparkSession)
+    for table in (released_panel(data), text_grid(data)):
+        assert table.rdd.getNumPartitions() == data.n_series
+
+
 def test_only_the_wanted_day_columns_are_read(data, plan_of):
     plan = plan_of(released_panel(data, first_day=LAST_DAY - 2), "formatted")
     assert set(re.findall(r"\bd_(\d+):int", plan)) == {str(LAST_DAY - back) for back in range(3)}
