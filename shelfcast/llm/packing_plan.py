@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A plan that leaves more than this share of its windows empty is worth a second fit.
+TOLERATED_PADDING = 0.002
+
 
 class Pattern(NamedTuple):
     """``repeats`` windows, each with ``sizes[s]`` pieces of size ``s``."""
@@ -23,10 +26,31 @@ def plan_packing(histogram: np.ndarray, max_depth: int = 3) -> list[Pattern]:
 
     Repeat counts of the combinations of up to ``max_depth`` sizes that fill a window are fitted to the
     histogram and rounded. The pieces that this leaves over are packed greedily, at any depth.
+
+    A very common size, as of a much copied text, dominates the squares and uses up the partners of all
+    others. So a wasteful plan is fitted again with such peaks left to the greedy step, and the better wins.
     """
     window = len(histogram) - 1
     combinations = np.array(list(exact_fills(window, max_depth, window)))
-    repeats = solve_repeats(combinations, histogram)
+    plan = _rounded(combinations, solve_repeats(combinations, histogram), histogram)
+    if histogram @ np.arange(window + 1) >= (1 - TOLERATED_PADDING) * window * _n_windows(plan):
+        return plan
+    levelled = _rounded(combinations, solve_repeats(combinations, _without_peaks(histogram)), histogram)
+    return min(plan, levelled, key=_n_windows)
+
+
+def _n_windows(plan: list[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in plan)
+
+
+def _without_peaks(histogram: np.ndarray) -> np.ndarray:
+    """Each count, but no more than twice the median of those around it."""
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(histogram, 4, mode="reflect"), 9)
+    return np.minimum(histogram, 2 * np.median(around, axis=1))
+
+
+def _rounded(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """Whole repeats of the combinations as far as the pieces last, and then the rest packed greedily."""
     left, patterns = [int(count) for count in histogram], []
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         sizes = Counter(size for size in combinations[index].tolist() if size)

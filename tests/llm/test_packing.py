@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries
 from shelfcast.llm.frames import read_table
-from shelfcast.llm.packing import pack_documents, packed_sequences, token_pieces
+from shelfcast.llm.packing import pack_documents, pack_pieces, packed_sequences, token_pieces
 from shelfcast.llm.packing_plan import exact_fills, plan_packing, solve_repeats
 from tests.llm.support import documents, prose
 from tests.support import data_folder, rows_of
@@ -45,6 +45,14 @@ def test_a_plan_uses_each_piece_once(scale):
     assert [used[size] for size in range(65)] == list(histogram)
 
 
+@pytest.mark.parametrize("common", [4, 8, 16])
+def test_a_very_common_size_leaves_the_others_their_partners(common):
+    histogram = np.append(0, np.full(64, 100))
+    histogram[common] += 20_000
+    n_windows = sum(repeats for _, repeats in plan_packing(histogram))
+    assert histogram @ np.arange(65) > 0.995 * 64 * n_windows
+
+
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
     path = queries.tokenizer_file(name)
@@ -73,6 +81,12 @@ def test_sequences_give_back_every_document(spark):
     assert found == Counter((key, *id_at) for key, text in rows for id_at in enumerate([*encode(text or "").ids, 1]))
 
 
+def test_pieces_of_one_very_common_length_get_the_same_places_however_they_are_partitioned(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "IF(id % 3 = 0, id % 64 + 1, 16) AS length")
+    few, many = (sorted(pack_pieces(pieces.repartition(n), 64).collect()) for n in (1, 5))
+    assert few == many and len(few) == 3000 and assert_gapless(few, 64) > 0.99
+
+
 def test_the_given_documents_are_packed_with_little_padding(spark):
     folder = data_folder("sf0.01")
     encode = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER)).encode
