@@ -16,9 +16,6 @@ from shelfcast.llm.packing_plan import Pattern, plan_packing
 from shelfcast.llm.token_ids import TextEncoder
 from shelfcast.llm.words import TOKENISED_BYTES, offsets_of, text_slices
 
-# The pieces of one size are ranked in this many separate groups, however many there are.
-RANK_GROUPS = 1024
-
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = 2048) -> DataFrame:
     """The ``token_pieces`` of the documents, each with the place that ``pack_pieces`` gives it."""
@@ -57,18 +54,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 512, m
 
     size = F.ceil(F.col("length") * n_sizes / max_tokens)
     misfit = F.raise_error(f"the length of a piece must be 1 to {max_tokens}")
-    sized = numbered.select("piece_no", "piece.doc_id", "piece.start", "piece.length").withColumns(
-        {
-            "size": F.when(F.col("length").between(1, max_tokens), size).otherwise(misfit),
-            "group": F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)),
-        }
-    )
+    sized = numbered.select("piece_no", "piece.doc_id", "piece.start", "piece.length")
+    sized = sized.withColumn("size", F.when(F.col("length").between(1, max_tokens), size).otherwise(misfit))
     histogram = np.zeros(n_sizes + 1, np.int64)
     for row in sized.groupBy("size").count().collect():
         histogram[row["size"]] = row["count"]
     slots = _slots(pieces.sparkSession, plan_packing(histogram, max_depth))
 
-    placed = _ranked(sized).join(F.broadcast(slots), "size").where("first_rank <= rank AND rank < end_rank")
+    placed = _ranked(sized, histogram).join(F.broadcast(slots), "size").where("first_rank <= rank AND rank < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div each"))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     offset = F.sum("length").over(so_far) - F.col("length")
@@ -107,8 +100,13 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, max_tokens: int)
     )
 
 
-def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0: within a group, after all those of the earlier groups."""
+def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each size from 0: within a group, after all those of the earlier groups.
+
+    A size has as many groups as a group has pieces, so neither window grows faster than a square root.
+    """
+    n_groups = F.lit(np.ceil(np.sqrt(histogram)).astype(np.int64))[F.col("size").cast("int")]
+    sized = sized.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), n_groups))
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("group")) - F.col("count")
     groups = sized.groupBy("size", "group").count().select("size", "group", earlier.alias("earlier"))
     in_group = Window.partitionBy("size", "group").orderBy("doc_id", "start", "length", "piece_no")
