@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.session import new_folder, shuffle_partitions
@@ -11,6 +11,7 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The most 64-bit words in a broadcast Bloom filter: enough for tens of millions of keys.
 MAX_FILTER_WORDS = 1 << 21
+N_SALTS = 64
 
 
 def prepare_for_long_texts(spark: SparkSession) -> None:
@@ -48,6 +49,17 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.coalesce(shuffle_partitions(rows.sparkSession)), keys, how)
 
 
+def with_group_sums(rows: DataFrame, key: str, member: str, **terms: Column) -> DataFrame:
+    """Add to each row the sum of each of ``terms`` over its ``key``, leaving a hot key spread over tasks.
+
+    Rows are salted by ``member``, and only the partial sums of a key's salts ever meet.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(member), F.lit(N_SALTS)))
+    parts = salted.groupBy(key, "salt").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    sums = parts.withColumns({name: F.sum(name).over(Window.partitionBy(key)) for name in terms})
+    return salted.join(sums.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, split off all rows whose ``key`` is in ``keys``, and few others, from the rest.
 

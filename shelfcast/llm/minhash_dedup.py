@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.frames import in_tiles, join_totals, likely_among, stored
+from shelfcast.llm.frames import in_tiles, join_totals, likely_among, stored, with_group_sums
 from shelfcast.llm.shingles import (
     N_MINHASHES,
     MinHasher,
@@ -37,6 +37,8 @@ from shelfcast.llm.shingles import (
 from shelfcast.session import checkpoint
 
 SHINGLES_PER_SLOT = 1024
+# Each block of guests costs a copy of its hosts. At this many times their size, a larger one saves little.
+GUESTS_PER_HOST = 32
 
 
 @dataclass(frozen=True)
@@ -238,7 +240,8 @@ def _likely_groups(leaves: DataFrame, originals: DataFrame, settings: ChosenPath
 
 def _tiles(members: DataFrame, key: str, home_slots: Column, guest_slots: Column, settings: ChosenPath) -> DataFrame:
     """The members of each ``key`` in tiles of bounded size; guests need not meet each other."""
-    home_blocks, guest_blocks = (F.ceil(slots / settings.leaf_slots) for slots in (home_slots, guest_slots))
+    home_blocks = F.ceil(home_slots / settings.leaf_slots)
+    guest_blocks = F.ceil(guest_slots / F.least(GUESTS_PER_HOST * home_slots, F.lit(settings.leaf_slots)))
     guest_blocks = F.when(guest_blocks > 1, guest_blocks).otherwise(0)
     tiles = in_tiles(members, "doc_id", F.col("is_guest"), home_blocks, guest_blocks)
     return tiles.withColumn("tile", F.xxhash64(key, "low_block", "high_block"))
@@ -267,9 +270,9 @@ def _confirmed_links(groups: DataFrame, docs: DataFrame, settings: ChosenPath) -
     tree, and a tile returns fewer links than it has members.
     """
     groups = checkpoint(groups.distinct())
-    guest_slots = F.sum(F.col("slots") * F.col("is_guest").cast("int"))
-    sizes = groups.groupBy("anchor").agg((F.sum("slots") - guest_slots).alias("home"), guest_slots.alias("guests"))
-    tiles = _tiles(join_totals(groups, sizes, "anchor"), "anchor", F.col("home"), F.col("guests"), settings)
+    guest_slots = F.col("slots") * F.col("is_guest").cast("int")
+    sized = with_group_sums(groups, "anchor", "doc_id", home=F.col("slots") - guest_slots, guests=guest_slots)
+    tiles = _tiles(sized, "anchor", F.col("home"), F.col("guests"), settings)
     wanted, _ = likely_among(docs, groups, "doc_id")
     texts = wanted.join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
     texts = texts.repartition("tile").sortWithinPartitions("tile", F.expr("doc_id != anchor"), "doc_id", "version")

@@ -35,3 +35,18 @@ def test_an_overfull_bloom_filter_loses_no_row(spark, monkeypatch):
     assert 500 <= frames.likely_among(rows, keys, "id")[0].count() < 700
     monkeypatch.setattr(frames, "MAX_FILTER_WORDS", 8)
     assert keys.subtract(frames.likely_among(rows, keys, "id")[0]).isEmpty()
+
+
+def test_group_sums_leave_a_hot_key_spread_over_tasks(spark):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2990, -1).otherwise(F.col("id")))
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        summed = frames.with_group_sums(rows, "key", "id", n=F.lit(1), total=F.col("id"))
+        summed = summed.withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset(coalescing)
+    ids = summed.groupby("key")["id"]
+    assert sorted(summed["id"]) == list(range(3000))
+    assert summed["n"].equals(ids.transform("size")) and summed["total"].equals(ids.transform("sum"))
+    assert summed["task"].value_counts().max() < 1800
