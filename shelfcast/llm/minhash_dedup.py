@@ -130,7 +130,8 @@ def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -
     repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
     suspect, sure = likely_among(rows, checkpoint(dropped.union(repeated)), "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text").desc()))
-    standing = suspect.withColumn("place", place).where("place = 1").join(dropped, "doc_id", "left_anti")
+    standing = suspect.withColumn("place", place).where("place = 1")
+    standing = standing.join(dropped.hint("merge"), "doc_id", "left_anti")
     return sure.select("row.*").union(standing.select("row.*")).union(docs.where("doc_id IS NULL"))
 
 

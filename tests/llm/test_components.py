@@ -50,3 +50,9 @@ def test_group_sums_leave_a_hot_key_spread_over_tasks(spark):
     assert sorted(summed["id"]) == list(range(3000))
     assert summed["n"].equals(ids.transform("size")) and summed["total"].equals(ids.transform("sum"))
     assert summed["task"].value_counts().max() < 1800
+
+
+def test_exploded_rows_are_not_broadcast_to_their_totals(spark, capsys):
+    rows = spark.range(10).selectExpr("explode(sequence(1, 1000000)) AS node")
+    frames.join_totals(rows, rows.groupBy("node").count(), "node").explain()
+    assert "Broadcast" not in capsys.readouterr().out
