@@ -7,6 +7,9 @@ compared exhaustively, and enough independent trees are grown to reach a target
 Only the groups are wanted, so documents that are known to be connected are not compared again. Equal
 sets enter the trees once, and each document is first tried against the hub of its nodes. Near copies
 that resemble their hub then take linear work, however many there are.
+
+The joins name their strategy. Both sides grow with the corpus, and Spark would judge them by the size
+of their compressed files and gather them on one machine for a broadcast.
 """
 
 import math
@@ -108,11 +111,11 @@ def near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Dat
     in_leaves = _confirmed_links(_likely_groups(leaves, originals, settings), docs, settings)
 
     components = connected_components(to_hubs.union(in_leaves)).withColumnRenamed("id", "doc_id")
-    of_sets = originals.join(components, "doc_id", "left").select(
+    of_sets = originals.join(components.hint("merge"), "doc_id", "left").select(
         "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sketches.join(of_sets, "fingerprint", "left").select(
+    return sketches.join(of_sets.hint("merge"), "fingerprint", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -192,7 +195,7 @@ def _hub_groups(members: DataFrame, settings: ChosenPath) -> DataFrame:
     A node's hub is the member with the most company over all its nodes: the most typical near copy.
     """
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    hubs = members.join(company, "doc_id").groupBy("node")
+    hubs = members.join(company.hint("merge"), "doc_id").groupBy("node")
     top = F.struct("company", F.col("doc_id").alias("anchor"), F.col("slots").alias("hub_slots"))
     met = join_totals(members, hubs.agg(F.max(top).alias("hub")), "node").where("doc_id != hub.anchor")
     often = met.groupBy("doc_id", "slots", "hub").count().where(F.col("count") >= settings.n_trees / 3)
@@ -207,7 +210,7 @@ def _leaves(members: DataFrame, links: DataFrame, originals: DataFrame, settings
     Members with one ``root`` are already connected. A node's largest such set is its core; only the
     others need comparing, so they alone make it crowded, and a node without any is finished.
     """
-    members = members.join(links, "doc_id", "left")
+    members = members.join(links.hint("merge"), "doc_id", "left")
     members = members.select("node", "doc_id", "slots", F.coalesce("root", "doc_id").alias("root"))
     leaves = []
     for depth in range(settings.levels_per_pass, settings.max_depth + 1, settings.levels_per_pass):
@@ -221,16 +224,20 @@ def _leaves(members: DataFrame, links: DataFrame, originals: DataFrame, settings
         crowded = unfinished.where(is_crowded).drop("core", "others")
         if crowded.isEmpty():
             break
-        members = _descend(crowded.join(originals.select("doc_id", "signature"), "doc_id"), settings)
+        members = _descend(_with_signatures(crowded, originals), settings)
     return reduce(DataFrame.unionByName, leaves)
 
 
+def _with_signatures(members: DataFrame, originals: DataFrame) -> DataFrame:
+    return members.join(originals.select("doc_id", "signature").hint("merge"), "doc_id")
+
+
 def _likely_groups(leaves: DataFrame, originals: DataFrame, settings: ChosenPath) -> DataFrame:
     """Compare all signatures within each leaf, and gather the documents that look alike.
 
     A group's ``anchor`` is its commonest root, so that the many leaves which find it agree on a name.
     """
-    members = leaves.join(originals.select("doc_id", "signature"), "doc_id")
+    members = _with_signatures(leaves, originals)
     members = members.withColumn("is_guest", F.col("root") == F.col("core.root"))
     tiles = _tiles(members, "node", F.col("others"), F.col("core.slots"), settings)
     tiles = tiles.select("tile", "doc_id", "root", "slots", "signature").repartition("tile")
@@ -275,7 +282,7 @@ def _confirmed_links(groups: DataFrame, docs: DataFrame, settings: ChosenPath) -
     sized = with_group_sums(groups, "anchor", "doc_id", home=F.col("slots") - guest_slots, guests=guest_slots)
     tiles = _tiles(sized, "anchor", F.col("home"), F.col("guests"), settings)
     wanted, _ = likely_among(docs, groups, "doc_id")
-    texts = wanted.join(tiles.select("tile", "anchor", "doc_id"), "doc_id")
+    texts = wanted.join(tiles.select("tile", "anchor", "doc_id").hint("merge"), "doc_id")
     texts = texts.repartition("tile").sortWithinPartitions("tile", F.expr("doc_id != anchor"), "doc_id", "version")
     return checkpoint(texts.mapInArrow(partial(_confirm_tiles, settings=settings), "doc_id long, root long"))
 

@@ -72,3 +72,15 @@ def result(results):
     """The rows of the test's only query, in pandas."""
     (only,) = results
     return only.to_pandas()
+
+
+@pytest.fixture
+def checkpointed_plans(monkeypatch, capsys):
+    """Given a module, a function that returns the plans of all that it has checkpointed since."""
+
+    def watch(module):
+        checkpoint = module.checkpoint
+        monkeypatch.setattr(module, "checkpoint", lambda df: df.explain() or checkpoint(df))
+        return lambda: capsys.readouterr().out
+
+    return watch
