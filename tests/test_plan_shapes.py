@@ -66,3 +66,8 @@ def test_refreshes_and_accuracy_do_not_scan_their_sources_again(spark, plan_of):
     assert "FileScan" not in plan_of(refresh_rolling_mean(spark, folder))
     tables = (read_source(spark, folder, name) for name in ("past_forecasts", "unit_sales"))
     assert plan_of(forecast_accuracy(*tables)).count("FileScan") == 1
+
+
+def test_encodings_shuffle_whole_series_and_no_daily_rows(data, plan_of):
+    after_unpacking = plan_of(target_encodings(released_panel(data))).split("Generate")[0]
+    assert "Sort" not in after_unpacking and "Exchange" not in after_unpacking
