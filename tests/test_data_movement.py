@@ -1,9 +1,35 @@
 """Daily rows are neither gathered for a broadcast nor shuffled and stored more often than needed."""
 
+import pytest
+
 from shelfcast.plans import updates
+from shelfcast.plans.feature_store import FeatureStore
+from shelfcast.sources.table import Table
 from tests.support import files_under, reports_of
 
 
+@pytest.fixture(scope="module")
+def features(data, tmp_path_factory):
+    features = FeatureStore(data, str(tmp_path_factory.mktemp("features")))
+    features.build(["base_grid"])
+    return features
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of the last write to each table, by the name of its folder."""
+    plans, commit = {}, Table._commit
+
+    def explained(table, df, kept):
+        capsys.readouterr()
+        df.explain()
+        plans[table.folder.path.rsplit("/", 1)[1]] = capsys.readouterr().out
+        commit(table, df, kept)
+
+    monkeypatch.setattr(Table, "_commit", explained)
+    return plans
+
+
 def joins_in(plans, kind):
     return [line for line in plans.splitlines() if kind in line]
 
@@ -14,3 +40,9 @@ def test_reports_meet_a_panel_of_one_file_per_cell_without_broadcasting_it(spark
     assert sum(path.suffix == ".parquet" for path in files_under(tmp_path)) == len(live.panel.partitions())
     updates.merge_reports(live.panel, reports_of(spark, (1, "RICE_NR_1", 400, 50, 9)))
     assert joins_in(plans(), "BroadcastHashJoin [id") == []
+
+
+def test_item_features_are_not_shuffled_by_day(features, written_plans):
+    features.build(["item_level_features"])
+    shuffles = joins_in(written_plans["item_level_features"], "Exchange")
+    assert shuffles and all("hashpartitioning(item_id" in line and ", d#" not in line for line in shuffles)
