@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast.plans import updates
 from shelfcast.plans.feature_store import FeatureStore
-from shelfcast.sources.table import Table
+from shelfcast.sources.table import BY_STORE, Table
 from tests.support import files_under, reports_of
 
 
@@ -46,3 +46,10 @@ def test_item_features_are_not_shuffled_by_day(features, written_plans):
     features.build(["item_level_features"])
     shuffles = joins_in(written_plans["item_level_features"], "Exchange")
     assert shuffles and all("hashpartitioning(item_id" in line and ", d#" not in line for line in shuffles)
+
+
+def test_a_table_read_apart_gives_no_task_two_stores(spark, tmp_path):
+    table = Table(spark, str(tmp_path), BY_STORE)
+    table.write(spark.range(0, 80, 1, 1).selectExpr("id", "int(id % 40) AS store_id"))
+    found = table.read_apart().selectExpr("spark_partition_id() AS task", "store_id").collect()
+    assert len(found) == 80 and len(set(found)) == len({row.task for row in found}) == 40
