@@ -2,9 +2,13 @@
 
 import pytest
 
+from shelfcast.learning import bins
+from shelfcast.learning.blocks import Blocking
+from shelfcast.learning.settings import BoostSettings, ModelSpec
 from shelfcast.plans import updates
 from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.sources.table import BY_STORE, Table
+from shelfcast.timeline import Timeline
 from tests.support import files_under, reports_of
 
 
@@ -53,3 +57,11 @@ def test_a_table_read_apart_gives_no_task_two_stores(spark, tmp_path):
     table.write(spark.range(0, 80, 1, 1).selectExpr("id", "int(id % 40) AS store_id"))
     found = table.read_apart().selectExpr("spark_partition_id() AS task", "store_id").collect()
     assert len(found) == 80 and len(set(found)) == len({row.task for row in found}) == 40
+
+
+def test_blocks_are_kept_compressed_and_those_without_a_series_are_left_out(spark):
+    rows = spark.range(20_000).selectExpr("'a' AS store", "int(id) + 1 AS d", "1.0D AS sales", "id % 3 AS x", "'s' id")
+    blocking = Blocking.measure(rows, ["store"], rows_per_block=10_000)
+    blocks, edges = bins.binned_blocks(rows, blocking, [ModelSpec(BoostSettings(), ("x",))], Timeline(20_000), 2)
+    (block,) = blocks.collect()
+    assert block.n_blocks == 2 and edges.count() == 1 and len(block.arrays) < 15 * 20_000
