@@ -65,3 +65,10 @@ def test_blocks_are_kept_compressed_and_those_without_a_series_are_left_out(spar
     blocks, edges = bins.binned_blocks(rows, blocking, [ModelSpec(BoostSettings(), ("x",))], Timeline(20_000), 2)
     (block,) = blocks.collect()
     assert block.n_blocks == 2 and edges.count() == 1 and len(block.arrays) < 15 * 20_000
+
+
+def test_many_full_segments_are_binned_and_fitted_in_as_many_tasks(spark):
+    rows = spark.range(120).selectExpr("id % 12 AS store", "int(id DIV 12) + 1 AS d", "1.0D sales", "1 x", "'s' id")
+    blocking = Blocking.measure(rows, ["store"], rows_per_block=10)
+    blocks, _ = bins.binned_blocks(rows, blocking, [ModelSpec(BoostSettings(), ("x",))], Timeline(50), 2)
+    assert blocks.rdd.getNumPartitions() == blocks.count() == 12
