@@ -5,8 +5,9 @@ import pytest
 from shelfcast.learning import bins
 from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import BoostSettings, ModelSpec
+from shelfcast.operators import training_tables
 from shelfcast.plans import updates
-from shelfcast.plans.feature_store import FeatureStore
+from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.timeline import Timeline
 from tests.support import files_under, reports_of
@@ -72,3 +73,15 @@ def test_many_full_segments_are_binned_and_fitted_in_as_many_tasks(spark):
     blocking = Blocking.measure(rows, ["store"], rows_per_block=10)
     blocks, _ = bins.binned_blocks(rows, blocking, [ModelSpec(BoostSettings(), ("x",))], Timeline(50), 2)
     assert blocks.rdd.getNumPartitions() == blocks.count() == 12
+
+
+def assert_only_the_grid_moves(joined, capsys):
+    joined.explain()
+    (exchange,) = joins_in(capsys.readouterr().out, "Exchange")
+    assert "hashpartitioning(id#" in exchange and ", d#" not in exchange
+
+
+def test_the_direct_training_table_leaves_stored_features_in_place(spark, features, data, capsys):
+    grid, *tables = features.get_all(["base_grid", *SALES_FEATURES])
+    assert_only_the_grid_moves(training_tables.direct_training_table(grid, tables, data.timeline, 14), capsys)
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("shelfcast")]
