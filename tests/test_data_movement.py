@@ -85,3 +85,8 @@ def test_the_direct_training_table_leaves_stored_features_in_place(spark, featur
     grid, *tables = features.get_all(["base_grid", *SALES_FEATURES])
     assert_only_the_grid_moves(training_tables.direct_training_table(grid, tables, data.timeline, 14), capsys)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("shelfcast")]
+
+
+def test_delayed_features_stay_in_place(features, capsys):
+    grid, *tables = features.get_all(["base_grid", *SALES_FEATURES])
+    assert_only_the_grid_moves(training_tables.with_delayed(grid, tables, 14), capsys)
