@@ -90,3 +90,9 @@ def test_the_direct_training_table_leaves_stored_features_in_place(spark, featur
 def test_delayed_features_stay_in_place(features, capsys):
     grid, *tables = features.get_all(["base_grid", *SALES_FEATURES])
     assert_only_the_grid_moves(training_tables.with_delayed(grid, tables, 14), capsys)
+
+
+def test_a_later_reader_finds_the_buckets_of_stored_features(spark, features, capsys):
+    features.build(SALES_FEATURES)
+    tables = [Table(spark, f"{features.root}/{name}").read() for name in SALES_FEATURES]
+    assert_only_the_grid_moves(training_tables.assemble(features.get("base_grid"), *tables), capsys)
