@@ -1,12 +1,15 @@
 """Daily rows are neither gathered for a broadcast nor shuffled and stored more often than needed."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from shelfcast.learning import bins
 from shelfcast.learning.blocks import Blocking
-from shelfcast.learning.settings import BoostSettings, ModelSpec
+from shelfcast.learning.settings import QUICK, BoostSettings, ModelSpec
 from shelfcast.operators import training_tables
-from shelfcast.plans import updates
+from shelfcast.operators.grid import text_grid
+from shelfcast.plans import recursive, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.timeline import Timeline
@@ -96,3 +99,12 @@ def test_a_later_reader_finds_the_buckets_of_stored_features(spark, features, ca
     features.build(SALES_FEATURES)
     tables = [Table(spark, f"{features.root}/{name}").read() for name in SALES_FEATURES]
     assert_only_the_grid_moves(training_tables.assemble(features.get("base_grid"), *tables), capsys)
+
+
+def test_a_backtest_stores_its_training_rows_by_column_and_unshuffled(data, written_plans, monkeypatch):
+    monkeypatch.setattr(recursive, "fit_on_table", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        recursive.backtest(text_grid(data), data.timeline, [data.timeline.last_day - 28], QUICK)
+    (plan,) = written_plans.values()
+    after_unpacking = plan.split("Generate posexplode")[0]
+    assert "Window" in after_unpacking and "Exchange" not in after_unpacking
