@@ -111,7 +111,7 @@ def _newest_near(panel: Table, series: DataFrame, day: int, features: Sequence[R
     recent_day = day - reach(features)
     recent = read_series(panel, series, recent_day - reach(features))
     found = checkpoint(day_range(newest_features(recent, features), recent_day))
-    dormant = series.join(found, "id", "left_anti")
+    dormant = series.join(found.hint("merge"), "id", "left_anti")
     if dormant.isEmpty():
         return found
     return found.unionByName(newest_features(read_series(panel, dormant), features))

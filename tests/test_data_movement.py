@@ -7,7 +7,7 @@ import pytest
 from shelfcast.learning import bins
 from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import QUICK, BoostSettings, ModelSpec
-from shelfcast.operators import training_tables
+from shelfcast.operators import history, training_tables
 from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
@@ -108,3 +108,8 @@ def test_a_backtest_stores_its_training_rows_by_column_and_unshuffled(data, writ
     (plan,) = written_plans.values()
     after_unpacking = plan.split("Generate posexplode")[0]
     assert "Window" in after_unpacking and "Exchange" not in after_unpacking
+
+
+def test_newest_features_broadcast_neither_the_stored_panel_nor_its_series(features, capsys):
+    history.newest_features(features.get("base_grid")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
