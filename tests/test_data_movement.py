@@ -13,7 +13,7 @@ from shelfcast.plans import recursive, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.timeline import Timeline
-from tests.support import files_under, reports_of
+from tests.support import assert_same_rows, files_under, reports_of
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +113,14 @@ def test_a_backtest_stores_its_training_rows_by_column_and_unshuffled(data, writ
 def test_newest_features_broadcast_neither_the_stored_panel_nor_its_series(features, capsys):
     history.newest_features(features.get("base_grid")).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_buckets_take_turns_when_many_series_change(spark, data, tmp_path, monkeypatch):
+    live, lags, last_day = updates.LiveTables(data, str(tmp_path)), history.lags([1]), data.timeline.last_day
+    live.create()
+    live.history.write(history.feature_table(live.panel.read(), last_day, lags).where("d != 400"))
+    monkeypatch.setattr(updates, "MAX_BROADCAST_ROWS", 2 * data.n_series)
+    changed = data.series.selectExpr("id", "400 AS d")
+    updates.update_history_features(live.history, live.panel, changed, last_day, lags)
+    assert (tmp_path / "history_features" / "version=3").is_dir()
+    assert_same_rows(live.history.read(), history.feature_table(live.panel.read(), last_day, lags))
