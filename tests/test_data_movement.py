@@ -9,7 +9,7 @@ from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import QUICK, BoostSettings, ModelSpec
 from shelfcast.operators import history, training_tables
 from shelfcast.operators.grid import text_grid
-from shelfcast.plans import recursive, updates
+from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.timeline import Timeline
@@ -124,3 +124,12 @@ def test_buckets_take_turns_when_many_series_change(spark, data, tmp_path, monke
     updates.update_history_features(live.history, live.panel, changed, last_day, lags)
     assert (tmp_path / "history_features" / "version=3").is_dir()
     assert_same_rows(live.history.read(), history.feature_table(live.panel.read(), last_day, lags))
+
+
+def test_tuning_stores_its_rows_by_column_and_joins_them_by_series(data, written_plans, monkeypatch):
+    monkeypatch.setattr(tuning, "fit_trees", Mock(side_effect=InterruptedError))
+    table = training_tables.recursive_training_table(text_grid(data), data.timeline)
+    with pytest.raises(InterruptedError):
+        tuning.score_candidates(table, training_tables.optional_inputs(data), data.timeline, [QUICK])
+    (plan,) = written_plans.values()
+    assert not [line for line in joins_in(plan, "hashpartitioning(id#") if ", d#" in line]
