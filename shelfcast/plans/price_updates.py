@@ -1,6 +1,7 @@
 """Carrying delivered price corrections through to the stored statistics, codes and grid."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,8 @@ class LiveGrid:
         self.prices = Table(self.spark, f"{root}/prices", by_hash(n_buckets, *PAIR_KEY))
         self.statistics = Table(self.spark, f"{root}/price_statistics", by_hash(n_buckets, *PAIR_KEY))
         self.codes = Table(self.spark, f"{root}/label_codes")
-        self.grid = Table(self.spark, f"{root}/base_grid", by_hash(n_buckets, "id"))
+        self.grid = Table(self.spark, f"{root}/base_grid", replace(by_hash(n_buckets, "id"), rebalance=False))
+        self._grid_rows = partial(grid.base_grid, n_buckets=n_buckets)
         self.quarantine = Table(self.spark, f"{root}/price_quarantine", by_hash(n_buckets, "file_name"))
 
     def create(self) -> None:
@@ -34,7 +36,7 @@ class LiveGrid:
         self.prices.write_if_absent(lambda: ingest.with_line_tracking(self.data.prices))
         self.statistics.write_if_absent(lambda: price_statistics(self.data.prices))
         self.codes.write_if_absent(lambda: grid.label_codes(self.data))
-        self.grid.write_if_absent(lambda: grid.base_grid(self.data, self.statistics.read(), self.codes.read()))
+        self.grid.write_if_absent(lambda: self._grid_rows(self.data, self.statistics.read(), self.codes.read()))
 
     def apply(self, delivery: DataFrame | str) -> None:
         """Take in price files, in any order and any number of times; bad lines go to the quarantine.
@@ -65,7 +67,7 @@ class LiveGrid:
         if codes.subtract(self.codes.read()).isEmpty() and grid.first_week(before) == grid.first_week(after):
             series = self.data.series.join(repriced, PAIR_KEY, "left_semi").select("id")
             changed = self.statistics.read(self.statistics.partitions_of(repriced))
-            self.grid.replace_keys(series, grid.base_grid(after, changed, codes, only=repriced))
+            self.grid.replace_keys(series, self._grid_rows(after, changed, codes, only=repriced))
         else:
-            self.grid.write(grid.base_grid(after, statistics, codes))
+            self.grid.write(self._grid_rows(after, statistics, codes))
             self.codes.write(codes)

@@ -11,6 +11,7 @@ from shelfcast.operators import history, training_tables
 from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
+from shelfcast.plans.price_updates import LiveGrid
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.timeline import Timeline
 from tests.support import assert_same_rows, files_under, reports_of
@@ -133,3 +134,10 @@ def test_tuning_stores_its_rows_by_column_and_joins_them_by_series(data, written
         tuning.score_candidates(table, training_tables.optional_inputs(data), data.timeline, [QUICK])
     (plan,) = written_plans.values()
     assert not [line for line in joins_in(plan, "hashpartitioning(id#") if ", d#" in line]
+
+
+def test_a_live_grid_deals_whole_series_to_its_buckets(data, tmp_path, written_plans):
+    live = LiveGrid(data, str(tmp_path), n_buckets=4)
+    live.create()
+    assert not live.grid.partitioning.rebalance and joins_in(written_plans["base_grid"], "hashpartitioning(id#")
+    assert sum(path.suffix == ".parquet" for path in files_under(tmp_path / "base_grid")) == len(live.grid.partitions())
