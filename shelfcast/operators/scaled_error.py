@@ -1,6 +1,7 @@
 """The revenue-weighted root mean squared scaled error, at every level of the hierarchy."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from shelfcast.columns import HIERARCHY, RUN_KEY
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.panel import join_on_pair, pack_days, pack_weeks, series_days
 from shelfcast.operators.prices import distinct_prices
-from shelfcast.session import broadcast_if_small, checkpoint, spread
+from shelfcast.session import broadcast_if_small, checkpoint, shuffle_partitions
 from shelfcast.sources.retail import RetailData
 
 LEVELS = {
@@ -41,10 +42,17 @@ def weighted_scaled_error(forecasts: DataFrame, data: RetailData) -> DataFrame:
     runs = checkpoint(forecasts.select(*RUN_KEY).distinct())
     n_runs = runs.count()
     origins = runs.select(F.collect_set("origin_d")).scalar()
-    sold = _days_with_sales(data)
+    weekly = pack_weeks(distinct_prices(data.prices), data.calendar)
+    series = checkpoint(join_on_pair(pack_days(data.sales, 1, data.timeline.last_day), weekly))
+    n_partitions = shuffle_partitions(series.sparkSession, data.n_series)
+    sold = _days_with_sales(series.repartition(n_partitions, "item_id"), data)
+    by_shelf = _days_with_sales(series.repartitionByRange(n_partitions, "store_id", "dept_id", "id"), data)
 
-    history = _sum_by_level(sold, ["d"], ["sales", "revenue"]).withColumn("origins", origins)
-    groups = _scales_and_weights(history, horizon).join(broadcast_if_small(runs, n_runs), "origin_d")
+    scales = [
+        _scales_and_weights(history.withColumn("origins", origins), horizon)
+        for history in _sums_by_level(sold, by_shelf, ["d"], ["sales", "revenue"])
+    ]
+    groups = reduce(DataFrame.unionByName, scales).join(broadcast_if_small(runs, n_runs), "origin_d")
 
     in_horizon = F.expr(f"d - origin_d BETWEEN 1 AND {horizon}")
     run_days = runs.withColumn("d", F.expr(f"explode(sequence(origin_d + 1, origin_d + {horizon}))"))
@@ -52,8 +60,9 @@ def weighted_scaled_error(forecasts: DataFrame, data: RetailData) -> DataFrame:
     predicted = distinct_forecasts(forecasts.where(in_horizon)).join(data.series.hint("merge"), "id")
     actual = sold.join(broadcast_if_small(run_days, n_runs * horizon), "d")
     misses = predicted.selectExpr(*cell, "sales AS miss").union(actual.selectExpr(*cell, "-sales"))
+    by_item = misses.repartition(n_partitions, "item_id")
     errors = (
-        _sum_by_level(misses, [*RUN_KEY, "d"], ["miss"])
+        reduce(DataFrame.unionByName, _sums_by_level(by_item, misses, [*RUN_KEY, "d"], ["miss"]))
         .groupBy(*GROUP, *RUN_KEY)
         .agg(F.expr(f"sum(miss * miss) / {horizon}").alias("mean_square"))
     )
@@ -67,25 +76,27 @@ def weighted_scaled_error(forecasts: DataFrame, data: RetailData) -> DataFrame:
     )
 
 
-def _days_with_sales(data: RetailData) -> DataFrame:
-    weekly = pack_weeks(distinct_prices(data.prices), data.calendar)
-    series = checkpoint(join_on_pair(pack_days(data.sales, 1, data.timeline.last_day), weekly))
-    days = series_days(spread(series, "id", n_series=data.n_series), data.calendar.select("d", "wm_yr_wk"))
+def _days_with_sales(series: DataFrame, data: RetailData) -> DataFrame:
+    days = series_days(series, data.calendar.select("d", "wm_yr_wk"))
     return days.where("sales != 0").selectExpr(
         *HIERARCHY, "d", "sales", "sales * nvl(sell_price, 0) AS revenue"
     )
 
 
-def _sum_by_level(cells: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sum per group of every level. Levels above the item start from one shared subtotal."""
+def _sums_by_level(by_item: DataFrame, cells: DataFrame, keys: list[str], measures: list[str]) -> list[DataFrame]:
+    """Sums per group of the levels with an item, and of those above it, from two layouts of the same rows.
+
+    The former are about as many as the rows, and need no shuffle as ``by_item`` is partitioned by item.
+    The latter start from one shared subtotal of ``cells``.
+    """
     sums = [F.sum(name).alias(name) for name in measures]
     above_item = [name for name in HIERARCHY if name != "item_id"]
     subtotals = cells.groupBy(*above_item, *keys).agg(*sums)
     fine = {name: columns for name, columns in LEVELS.items() if "item_id" in columns}
     coarse = {name: columns for name, columns in LEVELS.items() if name not in fine}
     kept = [*keys, *measures]
-    stacked = _per_level(cells, fine, kept).unionByName(_per_level(subtotals, coarse, kept))
-    return stacked.groupBy(*GROUP, *keys).agg(*sums)
+    of_items = _per_level(by_item, fine, [*kept, "item_id"]).withColumn("product", F.col("item_id"))
+    return [rows.groupBy(*GROUP, *keys).agg(*sums) for rows in (of_items, _per_level(subtotals, coarse, kept))]
 
 
 def _per_level(cells: DataFrame, levels: Mapping[str, Sequence[str]], kept: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.encodings import target_encodings
 from shelfcast.operators.grid import text_grid
 from shelfcast.operators.panel import released_panel
+from shelfcast.operators.scaled_error import weighted_scaled_error
 from shelfcast.operators.training_tables import recursive_training_table
 from shelfcast.queries.updates import refresh_rolling_mean
 from shelfcast.sources.retail import read_source
@@ -71,3 +72,9 @@ def test_refreshes_and_accuracy_do_not_scan_their_sources_again(spark, plan_of):
 def test_encodings_shuffle_whole_series_and_no_daily_rows(data, plan_of):
     after_unpacking = plan_of(target_encodings(released_panel(data))).split("Generate")[0]
     assert "Sort" not in after_unpacking and "Exchange" not in after_unpacking
+
+
+def test_item_levels_are_scaled_where_their_series_are_unpacked(data, plan_of):
+    run = data.series.selectExpr("id", "'stores' AS forecaster", "300 AS origin_d", "301 AS d", "1.0D AS sales")
+    item_levels = plan_of(weighted_scaled_error(run, data)).split("Window", 1)[1].split("Generate posexplode")[0]
+    assert "HashAggregate" in item_levels and "Exchange" not in item_levels
