@@ -141,3 +141,7 @@ def test_a_live_grid_deals_whole_series_to_its_buckets(data, tmp_path, written_p
     live.create()
     assert not live.grid.partitioning.rebalance and joins_in(written_plans["base_grid"], "hashpartitioning(id#")
     assert sum(path.suffix == ".parquet" for path in files_under(tmp_path / "base_grid")) == len(live.grid.partitions())
+
+
+def test_a_task_with_few_stores_writes_them_without_sorting(spark, data):
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
