@@ -59,18 +59,25 @@ def forecast_error(reports: DataFrame, forecasts: DataFrame, root: str, n_bucket
 
     Errors are summed per bucket of series, and the result adds up these sums. A report therefore has
     only its own bucket and week compared anew, however large its store. The forecasts are copied into
-    the same layout when the job starts.
+    the same layout when the job starts, as one row per series and week, which is cheaper to shuffle.
     """
     spark, by_series = reports.sparkSession, _by_week_and("id", n_buckets)
     predicted, received = (Table(spark, f"{root}/{name}", by_series) for name in ("forecasts", "received"))
     sums = Table(spark, f"{root}/sums", Partitioning(by_series.column))
     result = Table(spark, f"{root}/result", Partitioning("week", WEEK_SLOT))
-    predicted.write(distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales"))
-    group = [*RUN_KEY, "store_id", "d"]
+    group, week = [*RUN_KEY, "store_id", "d"], F.expr("d - d % 7").alias("d")
+    known_forecasts = distinct_forecasts(forecasts, [*RUN_KEY, "store_id"]).dropna(subset="sales")
+    predicted.write(known_forecasts.groupBy("id", week).agg(F.collect_list(F.struct(*group, "sales")).alias("days")))
 
     def refresh(known: DataFrame, _news: DataFrame, slots: list[int]) -> None:
-        counts = _current_counts(known).withColumnRenamed("sales", "actual").dropna()
-        pairs = by_series.assign(predicted.read(slots).join(counts, DAY_KEY))
+        by_day = F.map_from_entries(F.collect_list(F.struct("d", "sales"))).alias("counts")
+        counts = _current_counts(known).dropna().groupBy("id", week).agg(by_day)
+        pairs = (
+            by_series.assign(predicted.read(slots).join(counts.hint("merge"), DAY_KEY))
+            .select(by_series.column, "counts", F.inline("days"))
+            .withColumn("actual", F.expr("counts[d]"))
+            .dropna(subset="actual")
+        )
         squares = F.sum((F.col("sales") - F.col("actual")) ** 2).alias("squares")
         totals = F.count("*").alias("n_pairs"), F.sum("actual").alias("actual_units"), squares
         sums.replace(slots, pairs.groupBy(by_series.column, *group).agg(*totals))

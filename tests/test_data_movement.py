@@ -13,6 +13,7 @@ from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.plans.price_updates import LiveGrid
 from shelfcast.sources.table import BY_STORE, Table
+from shelfcast.streaming.sales import forecast_error
 from shelfcast.timeline import Timeline
 from tests.support import assert_same_rows, files_under, reports_of
 
@@ -145,3 +146,11 @@ def test_a_live_grid_deals_whole_series_to_its_buckets(data, tmp_path, written_p
 
 def test_a_task_with_few_stores_writes_them_without_sorting(spark, data):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+
+
+def test_streamed_errors_keep_one_row_of_forecasts_per_series_and_week(spark, tmp_path):
+    run = spark.range(14, 42).selectExpr(
+        "int(id) AS d", "'a' AS id", "'s' AS store_id", "'stores' AS forecaster", "13 AS origin_d", "1.0D AS sales"
+    )
+    forecast_error(reports_of(spark), run, str(tmp_path))
+    assert Table(spark, f"{tmp_path}/forecasts").read().count() == 4
