@@ -77,7 +77,8 @@ def test_encodings_shuffle_whole_series_and_no_daily_rows(data, plan_of):
 def test_item_levels_are_scaled_where_their_series_are_unpacked(data, plan_of):
     run = data.series.selectExpr("id", "'stores' AS forecaster", "300 AS origin_d", "301 AS d", "1.0D AS sales")
     item_levels = plan_of(weighted_scaled_error(run, data)).split("Window", 1)[1].split("Generate posexplode")[0]
-    assert "HashAggregate" in item_levels and "Exchange" not in item_levels
+    # The one exchange belongs to the subquery that lists the origins.
+    assert "HashAggregate" in item_levels and set(re.findall(r"Exchange (\w+)", item_levels)) == {"SinglePartition"}
 
 
 def test_cutting_a_series_into_weeks_does_not_copy_it_for_each(data, plan_of):
