@@ -1,5 +1,7 @@
 """Daily rows are neither gathered for a broadcast nor shuffled and stored more often than needed."""
 
+import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,6 +14,7 @@ from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.plans.price_updates import LiveGrid
+from shelfcast.session import DROP_SHUFFLES, checkpoint, run_together
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.streaming.sales import forecast_error
 from shelfcast.timeline import Timeline
@@ -154,3 +157,32 @@ def test_streamed_errors_keep_one_row_of_forecasts_per_series_and_week(spark, tm
     )
     forecast_error(reports_of(spark), run, str(tmp_path))
     assert Table(spark, f"{tmp_path}/forecasts").read().count() == 4
+
+
+def test_a_checkpoint_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, shuffled = shuffle_files(), spark.range(1000).repartition(3, "id")
+    kept, deadline = checkpoint(shuffled), time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert len(kept.collect()) == 1000 and spark.conf.get(DROP_SHUFFLES) == "false"
+
+
+def test_fits_side_by_side_take_turns_at_binning(spark, monkeypatch):
+    rows = spark.range(10).selectExpr("'a' AS store", "int(id) + 1 AS d", "1.0D AS sales", "1 AS x", "'s' AS id")
+    blocking, specs, events = Blocking.measure(rows, ["store"], 10), [ModelSpec(BoostSettings(), ("x",))], []
+
+    def watched(df):
+        if "arrays" in df.columns:
+            events.append("begin")
+            time.sleep(1)
+            events.append("end")
+        return df
+
+    monkeypatch.setattr(bins, "checkpoint", watched)
+    run_together(spark, lambda _: bins.binned_blocks(rows, blocking, specs, Timeline(50), 2), ["one", "other"])
+    assert events == ["begin", "end"] * 2
