@@ -186,3 +186,12 @@ def test_fits_side_by_side_take_turns_at_binning(spark, monkeypatch):
     monkeypatch.setattr(bins, "checkpoint", watched)
     run_together(spark, lambda _: bins.binned_blocks(rows, blocking, specs, Timeline(50), 2), ["one", "other"])
     assert events == ["begin", "end"] * 2
+
+
+def test_segmentations_share_their_rows_without_a_second_copy_of_the_features(features, data, capsys):
+    grid, shared, *tables = features.get_all(["base_grid", "direct_rows", *SALES_FEATURES])
+    assert shared.columns == grid.columns
+    rows = features.assembled_history()
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(rows, training_tables.assemble(grid.where(f"d <= {data.timeline.last_day}"), *tables))
