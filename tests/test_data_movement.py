@@ -14,6 +14,7 @@ from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
 from shelfcast.plans.price_updates import LiveGrid
+from shelfcast.queries import feature_steps
 from shelfcast.session import DROP_SHUFFLES, checkpoint, run_together
 from shelfcast.sources.table import BY_STORE, Table
 from shelfcast.streaming.sales import forecast_error
@@ -195,3 +196,9 @@ def test_segmentations_share_their_rows_without_a_second_copy_of_the_features(fe
     rows.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same_rows(rows, training_tables.assemble(grid.where(f"d <= {data.timeline.last_day}"), *tables))
+
+
+def test_a_grid_stored_by_series_meets_its_features_without_a_shuffle(spark, chain, capsys):
+    feature_steps.join_features(spark, chain.folder).explain()
+    plan = capsys.readouterr().out
+    assert len(joins_in(plan, "SortMergeJoin")) == 2 and "Exchange" not in plan
