@@ -202,3 +202,8 @@ def test_a_grid_stored_by_series_meets_its_features_without_a_shuffle(spark, cha
     feature_steps.join_features(spark, chain.folder).explain()
     plan = capsys.readouterr().out
     assert len(joins_in(plan, "SortMergeJoin")) == 2 and "Exchange" not in plan
+
+
+def test_features_are_built_and_delayed_where_the_series_of_the_grid_lie(spark, chain, written_plans, capsys):
+    feature_steps.horizon_shift(spark, chain.folder).explain()
+    assert "Exchange" not in capsys.readouterr().out + written_plans["history_features"]
