@@ -4,11 +4,14 @@ import time
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from shelfcast.functions.packed import compressed, compressed_matrix, decompressed_matrix
 from shelfcast.learning import bins
 from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import QUICK, BoostSettings, ModelSpec
+from shelfcast.learning.trees import opened_block
 from shelfcast.operators import history, training_tables
 from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, tuning, updates
@@ -207,3 +210,21 @@ def test_a_grid_stored_by_series_meets_its_features_without_a_shuffle(spark, cha
 def test_features_are_built_and_delayed_where_the_series_of_the_grid_lie(spark, chain, written_plans, capsys):
     feature_steps.horizon_shift(spark, chain.folder).explain()
     assert "Exchange" not in capsys.readouterr().out + written_plans["history_features"]
+
+
+def test_model_inputs_travel_smaller_than_their_compressed_doubles_and_lose_no_bit():
+    counts = np.random.default_rng(0).poisson(2, (20, 2000)).astype("f8")
+    inputs = np.concatenate([counts / 7, counts[:3].cumsum(axis=1) / np.arange(1, 2001), np.zeros((1, 2000))])
+    inputs[[0, 21], 5:11] = np.nan, np.inf, -np.inf, -0.0, 5e-324, -1e308
+    for matrix in (inputs, inputs[:20], inputs[20:23], inputs[23:], inputs[:, :1], inputs.T):
+        assert decompressed_matrix(compressed_matrix(matrix)).tobytes() == matrix.tobytes()
+    assert len(compressed_matrix(inputs)) < 0.7 * len(compressed(inputs))
+
+
+def test_blocks_are_stored_without_row_hashes_and_open_with_those_of_their_keys(spark):
+    rows = spark.range(2000).selectExpr("'a' AS store", "int(id % 500) + 1 AS d", "1.0D sales", "1 x", "id DIV 500 id")
+    blocking = Blocking.measure(rows, ["store"], rows_per_block=2000)
+    blocks, _ = bins.binned_blocks(rows, blocking, [ModelSpec(BoostSettings(), ("x",))], Timeline(500), 2)
+    (block,) = blocks.collect()
+    hashes = [row_hash for (row_hash,) in rows.selectExpr("xxhash64(id, d)").collect()]
+    assert len(block.arrays) < 4 * 2000 and sorted(opened_block(block.arrays)["row_hash"].view("i8")) == sorted(hashes)
