@@ -13,6 +13,7 @@ from shelfcast.learning.blocks import Blocking
 from shelfcast.learning.settings import QUICK, BoostSettings, ModelSpec
 from shelfcast.learning.trees import opened_block
 from shelfcast.operators import history, training_tables
+from shelfcast.operators.encodings import target_encodings
 from shelfcast.operators.grid import text_grid
 from shelfcast.plans import recursive, tuning, updates
 from shelfcast.plans.feature_store import SALES_FEATURES, FeatureStore
@@ -228,3 +229,11 @@ def test_blocks_are_stored_without_row_hashes_and_open_with_those_of_their_keys(
     (block,) = blocks.collect()
     hashes = [row_hash for (row_hash,) in rows.selectExpr("xxhash64(id, d)").collect()]
     assert len(block.arrays) < 4 * 2000 and sorted(opened_block(block.arrays)["row_hash"].view("i8")) == sorted(hashes)
+
+
+def test_live_encodings_of_few_series_take_one_file_per_period(data, tmp_path):
+    live = updates.LiveTables(data, str(tmp_path))
+    live.create(encodings=True)
+    for table in (live.encodings, live.totals):
+        assert len(table.read().inputFiles()) == len(table.partitions()) > 1
+    assert_same_rows(live.encodings.read(), target_encodings(live.panel.read()))
