@@ -237,3 +237,14 @@ def test_live_encodings_of_few_series_take_one_file_per_period(data, tmp_path):
     for table in (live.encodings, live.totals):
         assert len(table.read().inputFiles()) == len(table.partitions()) > 1
     assert_same_rows(live.encodings.read(), target_encodings(live.panel.read()))
+
+
+def test_forecasts_are_written_back_where_the_next_features_are_built(features, data, monkeypatch, capsys):
+    def constant(rows, models, by, keep):
+        rows.explain()
+        return rows.selectExpr(*keep, "1.0D AS forecast")
+
+    monkeypatch.setattr(recursive, "predict", constant)
+    recursive.forecast_recursively(features.get("base_grid"), None, data.timeline)
+    moves = joins_in(capsys.readouterr().out.split("== Physical Plan ==")[-1], "Exchange")
+    assert len(moves) == 2 and all("hashpartitioning(id#" in line and "store_id#" not in line for line in moves)
