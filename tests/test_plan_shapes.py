@@ -83,3 +83,8 @@ def test_item_levels_are_scaled_where_their_series_are_unpacked(data, plan_of):
 
 def test_cutting_a_series_into_weeks_does_not_copy_it_for_each(data, plan_of):
     assert "slice(units" not in plan_of(text_grid(data))
+
+
+def test_weeks_before_release_are_dropped_before_they_are_unpacked(data, plan_of):
+    (cut,) = [line for line in plan_of(text_grid(data)).splitlines() if "Generate inline" in line]
+    assert "wm_yr_wk >= release_week" in cut
