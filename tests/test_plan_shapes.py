@@ -88,3 +88,8 @@ def test_cutting_a_series_into_weeks_does_not_copy_it_for_each(data, plan_of):
 def test_weeks_before_release_are_dropped_before_they_are_unpacked(data, plan_of):
     (cut,) = [line for line in plan_of(text_grid(data)).splitlines() if "Generate inline" in line]
     assert "wm_yr_wk >= release_week" in cut
+
+
+def test_only_the_shortest_maximum_slides(data, plan_of):
+    plan = plan_of(history.feature_table(released_panel(data), LAST_DAY, history.rolling("max")))
+    assert set(re.findall(r"RowFrame, -(\d+), currentrow", plan)) == {"6"}
